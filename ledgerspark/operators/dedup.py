@@ -46,7 +46,7 @@ def new_transfers(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
     turns the anti-join into a broadcast join when that side is small at run time.
     """
     keys = stored_keys.select(*KEY)
-    return batch.join(keys, on=KEY, how="left_anti")
+    return batch.join(keys, on=KEY, how="left_anti").select(*batch.columns)
 
 
 def packed_key() -> F.Column:

@@ -3,6 +3,7 @@ the bookkeeping around them (checkpoint, chain tip, retries, progress, counts)."
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -42,7 +43,8 @@ def ingest_logs(
     topic: str = TRANSFER_TOPIC,
 ) -> IngestResult:
     """Filter, keep one copy per log, validate, quarantine, keep the first log per key and
-    append the keys not stored yet.
+    append the keys not stored yet. Quarantined logs go to ``<quarantine_path>/run_id=<id>``
+    (overwritten on retry, so a replayed run never duplicates them).
 
     ``logs`` is in text-landing form, optionally with a ``_src`` tie-break column. The
     validated events are checkpointed once, so the quarantine write and the append share
@@ -61,7 +63,8 @@ def ingest_logs(
         )
         .checkpoint(eager=True)
     )
-    decode.quarantine(checked).write.mode("append").parquet(quarantine_path)
+    run_id = run_id or uuid.uuid4().hex
+    decode.quarantine(checked).write.mode("overwrite").parquet(f"{quarantine_path}/run_id={run_id}")
     batch = dedup.dedup_first_transfer(decode.decode_valid(checked))
     appended = store.append(batch, clock, run_id=run_id, block_range=block_range)
     counts = seen.get

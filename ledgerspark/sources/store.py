@@ -36,6 +36,7 @@ STORED = StructType(list(schemas.TRANSFERS.fields) + [StructField("era", StringT
 PROGRESS = StructType(
     [
         StructField("run_id", StringType()),
+        StructField("phase", StringType()),
         StructField("from_block", LongType()),
         StructField("to_block", LongType()),
         StructField("rows_appended", LongType()),
@@ -171,6 +172,14 @@ class TransferStore:
         offset = max(0, self.max_transfer_id() + 1 - (lo << LOG_INDEX_BITS))
         return stamp_transfers(fresh, clock, offset)
 
+    def appended(self) -> DataFrame:
+        """Rows appended under ``path`` (the base excluded)."""
+        return self._appended().select(*schemas.TRANSFER_COLUMNS)
+
+    def _phases(self, run_id: str) -> set[str]:
+        rows = self.progress().where(F.col("run_id") == run_id).select("phase").distinct().collect()
+        return {r[0] for r in rows}
+
     def append(
         self,
         batch: DataFrame,
@@ -178,32 +187,46 @@ class TransferStore:
         run_id: str | None = None,
         block_range: tuple[int, int] | None = None,
     ) -> DataFrame:
-        """Append the not-yet-stored keys of ``batch`` and return the appended rows.
+        """Append the not-yet-stored keys of ``batch`` and return the rows of this run.
+
+        Two recorded phases make a run safe to retry under the same ``run_id``:
 
-        The batch is checkpointed first, so its decode runs once. The new rows are written
-        to a staging folder and read back, so the append and the returned rows are the same
-        materialised data (a retried task cannot pick different ids). Progress is recorded
-        only after the data is written; a crash replays the range and the anti-join fills
-        in what is missing.
+        * ``staged``: the new rows (anti-joined against stored keys, ids and clock stamped)
+          are written to ``_staging/<run_id>`` and read back, so the append and the returned
+          rows are the same materialised data and lineage is cut;
+        * ``appended``: the staged rows not yet stored are written to the era folders.
+
+        A retry after ``staged`` reuses the staged rows instead of recomputing them (which
+        would find them stored and return nothing); a retry after ``appended`` only returns
+        them. Progress is recorded only after the data it describes is written.
         """
         run_id = run_id or uuid.uuid4().hex
         staging = f"{self.path}/_staging/{run_id}"
-        batch = batch.checkpoint(eager=True)
-        lo, hi = block_bounds(batch)
-        self.new_rows(batch, clock, lo, hi).write.mode("overwrite").parquet(staging)
+        phases = self._phases(run_id)
+        if "staged" not in phases:
+            batch = batch.checkpoint(eager=True)
+            lo, hi = block_bounds(batch)
+            self.new_rows(batch, clock, lo, hi).write.mode("overwrite").parquet(staging)
+            staged = self.spark.read.schema(schemas.TRANSFERS).parquet(staging)
+            stats = staged.agg(F.count(F.lit(1)), F.max("transfer_id")).first()
+            top = max(stats[1] if stats[1] is not None else -1, self.max_transfer_id())
+            if block_range is not None:
+                lo, hi = block_range
+            self.record_progress(run_id, "staged", lo, hi, int(stats[0]), top)
         staged = self.spark.read.schema(schemas.TRANSFERS).parquet(staging)
-        stats = staged.agg(F.count(F.lit(1)), F.max("transfer_id")).first()
-        n, top = int(stats[0]), stats[1]
+        if "appended" in phases:
+            return staged
+        first = self.progress().where((F.col("run_id") == run_id) & (F.col("phase") == "staged")).first()
+        n = int(first["rows_appended"])
         if n:
-            write_era_partitioned(staged, self.path, mode="append", rows_per_file=ROWS_PER_FILE, n_rows=n)
-        if block_range is not None:
-            lo, hi = block_range
-        top = max(top if top is not None else -1, self.max_transfer_id())
-        self.record_progress(run_id, lo, hi, n, top)
+            lo, hi = block_bounds(staged)
+            missing = new_transfers(staged, restrict_to_blocks(self.read_blocks(lo, hi), lo, hi))
+            write_era_partitioned(missing, self.path, mode="append", rows_per_file=ROWS_PER_FILE, n_rows=n)
+        self.record_progress(run_id, "appended", first["from_block"], first["to_block"], n, first["max_transfer_id"])
         return staged
 
-    def record_progress(self, run_id: str, lo: int | None, hi: int | None, rows: int, max_id: int) -> None:
-        row = [(run_id, lo, hi, int(rows), int(max_id), datetime.now(timezone.utc))]
+    def record_progress(self, run_id: str, phase: str, lo: int | None, hi: int | None, rows: int, max_id: int) -> None:
+        row = [(run_id, phase, lo, hi, int(rows), int(max_id), datetime.now(timezone.utc))]
         self.spark.createDataFrame(row, PROGRESS).coalesce(1).write.mode("append").parquet(f"{self.path}/_progress")
 
 
