@@ -63,3 +63,14 @@ def same_rows(spark_rows: list[tuple], duck_rows: list[tuple], ordered: bool = F
         if x != y:
             return False, f"first difference at row {i}: spark {x} vs sql {y}"
     return True, ""
+
+
+def explain_text(df) -> str:
+    """The formatted physical plan of ``df`` as text."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
