@@ -133,9 +133,10 @@ def fit_forest(
     seed: int = RANDOM_STATE,
     feature_cols=FEATURES,
     key: str = "wallet_address",
+    n: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Fit the forest; returns the node table (a DataFrame) and psi."""
-    n = scaled.count()
+    n = scaled.count() if n is None else n
     if n == 0:
         raise ValueError("cannot fit an isolation forest on no rows")
     psi = sample_size(n, max_samples)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import FEATURES
+from . import quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 # percentile_approx accuracy: relative rank error is about 1 / accuracy.
@@ -32,52 +33,56 @@ def _per_feature(stats: DataFrame, fields: list[tuple[str, str]], features=FEATU
     return stats.select(F.inline(F.array(*rows)))
 
 
-def feature_summary(features: DataFrame, feature_cols=FEATURES) -> DataFrame:
+def feature_summary(features: DataFrame, feature_cols=FEATURES, in_task_limit: int = quantiles.IN_TASK_LIMIT) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max of each feature.
 
-    One global aggregate computes all features together; partial aggregates are built per
-    task and merged once.
+    One global aggregate computes the moments of all features (partial aggregates per task,
+    merged once); the quartiles come from ``quantiles.exact_quantiles``.
     """
     aggs = []
     for f in feature_cols:
-        q = _quartiles(f, approx=False)
         aggs += [
             F.count(F.col(f)).alias(f"{f}__count"),
             F.avg(f).alias(f"{f}__mean"),
             F.stddev_samp(f).alias(f"{f}__std"),
             F.min(f).cast("double").alias(f"{f}__min"),
-            q.alias(f"{f}__q"),
             F.max(f).cast("double").alias(f"{f}__max"),
         ]
-    wide = features.agg(*aggs)
+    wide = features.agg(*aggs).checkpoint(eager=True)
+    profiles = max(int(wide.first()[f"{f}__count"]) for f in feature_cols)
+    qv = quantiles.exact_quantiles(features, list(feature_cols), QUARTILES, n=profiles, limit=in_task_limit)
     for f in feature_cols:
-        wide = (
-            wide.withColumn(f"{f}__p25", F.col(f"{f}__q")[0])
-            .withColumn(f"{f}__p50", F.col(f"{f}__q")[1])
-            .withColumn(f"{f}__p75", F.col(f"{f}__q")[2])
-        )
+        for name, v in zip(("p25", "p50", "p75"), qv[f]):
+            wide = wide.withColumn(f"{f}__{name}", F.lit(v).cast("double"))
     names = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
-    return _per_feature(wide, [(n, "") for n in names], feature_cols)
+    return _per_feature(wide, [(name, "") for name in names], feature_cols)
 
 
-def robust_scaler_fit(features: DataFrame, approx: bool = False, feature_cols=FEATURES) -> DataFrame:
+def robust_scaler_fit(
+    features: DataFrame,
+    approx: bool = False,
+    feature_cols=FEATURES,
+    n: int | None = None,
+    in_task_limit: int = quantiles.IN_TASK_LIMIT,
+) -> DataFrame:
     """Per feature: q25, median, q75 and scale = q75 - q25 (a zero range becomes 1).
 
-    ``approx=True`` uses ``percentile_approx`` (bounded memory per task) for profile tables
-    too large for exact quantiles.
+    Exact quantiles are computed in one aggregate for up to ``in_task_limit`` profiles and
+    by distributed ranking beyond. ``approx=True`` uses ``percentile_approx`` instead.
+    The result is three rows built from the fitted values.
     """
-    wide = features.agg(*[_quartiles(f, approx).alias(f"{f}__q") for f in feature_cols])
+    spark = features.sparkSession
+    if approx:
+        row = features.agg(*[_quartiles(f, approx=True).alias(f) for f in feature_cols]).first()
+        values = {f: (list(row[f]) if row[f] is not None else [None] * 3) for f in feature_cols}
+    else:
+        values = quantiles.exact_quantiles(features, list(feature_cols), QUARTILES, n=n, limit=in_task_limit)
+    rows = []
     for f in feature_cols:
-        q = F.col(f"{f}__q")
-        q25, med, q75 = q[0].cast("double"), q[1].cast("double"), q[2].cast("double")
-        rng = q75 - q25
-        wide = (
-            wide.withColumn(f"{f}__q25", q25)
-            .withColumn(f"{f}__median", med)
-            .withColumn(f"{f}__q75", q75)
-            .withColumn(f"{f}__scale", F.when(rng == 0, F.lit(1.0)).otherwise(rng))
-        )
-    return _per_feature(wide, [(n, "") for n in ["q25", "median", "q75", "scale"]], feature_cols)
+        q25, med, q75 = [None if v is None else float(v) for v in values[f]]
+        scale = None if q25 is None else (1.0 if q75 - q25 == 0 else q75 - q25)
+        rows.append((f, q25, med, q75, scale))
+    return spark.createDataFrame(rows, "feature string, q25 double, median double, q75 double, scale double")
 
 
 def scaler_params(stats: DataFrame) -> dict[str, tuple[float, float]]:

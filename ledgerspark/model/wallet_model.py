@@ -33,7 +33,7 @@ from ..config import (
     RANDOM_STATE,
 )
 from . import forest as iforest
-from . import scaler
+from . import quantiles, scaler
 
 DECISION = StructType(
     [
@@ -162,13 +162,16 @@ class Training:
 
 
 def threshold_of(scores: DataFrame, contamination: float = CONTAMINATION, approx: bool = False) -> DataFrame:
-    """One row: the contamination quantile of the scores, profile count and flagged count."""
+    """One row: the contamination quantile of the scores, profile count and flagged count.
+
+    The exact quantile is computed in one task for small score tables and by distributed
+    ranking for large ones (``model.quantiles``).
+    """
     if approx:
         q = F.percentile_approx("risk_score", contamination, scaler.APPROX_ACCURACY)
+        threshold = scores.agg(q.cast("double").alias("threshold")).first()["threshold"]
     else:
-        q = F.percentile(F.col("risk_score"), F.lit(contamination))
-    t = scores.agg(q.cast("double").alias("threshold"), F.count(F.lit(1)).alias("profiles"))
-    threshold = t.first()["threshold"]
+        threshold = quantiles.exact_quantiles(scores, ["risk_score"], [contamination])["risk_score"][0]
     return scores.agg(
         F.lit(threshold).cast("double").alias("threshold"),
         F.count(F.lit(1)).alias("profiles"),
@@ -184,16 +187,18 @@ def train(
     n_trees: int = N_ESTIMATORS,
     max_samples: int = MAX_SAMPLES,
     seed: int = RANDOM_STATE,
+    n: int | None = None,
 ) -> Training:
     """Fit scaler, forest and threshold on a feature matrix (wallet_address + FEATURES).
 
     ``features`` should be checkpointed by the caller: it is read for the scaler, the
     sample and the training scores.
     """
-    stats = scaler.robust_scaler_fit(features)
+    n = features.count() if n is None else n
+    stats = scaler.robust_scaler_fit(features, n=n)
     params = scaler.scaler_params(stats)
     scaled = scaler.robust_scale(features, params)
-    nodes_df, psi = iforest.fit_forest(scaled, n_trees, max_samples, seed)
+    nodes_df, psi = iforest.fit_forest(scaled, n_trees, max_samples, seed, n=n)
     nodes_df = nodes_df.checkpoint(eager=True)
     forest = iforest.Forest.from_nodes(nodes_df.toPandas(), psi)
     scores = scaled.select(

@@ -23,14 +23,20 @@ def normalize_byte_logs(byte_logs: DataFrame) -> DataFrame:
     )
 
 
-def first_copy_per_log(logs: DataFrame) -> DataFrame:
+def first_copy_per_log(logs: DataFrame, by_block: bool = True) -> DataFrame:
     """One row per (block_number, log_index): the copy that landed first.
 
     Copies with equal landing time are identical, so the choice among them does not matter;
     when a ``_src`` column is present (see ``union_landings``) the text landing wins a tie.
-    ``row_number() == 1`` plans as a WindowGroupLimit, which drops repeats before the shuffle.
+
+    With ``by_block`` the logs are hash-partitioned on block_number alone. That one shuffle
+    also satisfies the later per-(block_number, transaction_hash) deduplication, so the
+    decode chain shuffles the logs once. A block's logs are bounded by the chain's block
+    size, so partitioning by block cannot concentrate an unbounded share of rows.
     """
     order = ["landed_at", "_src"] if "_src" in logs.columns else ["landed_at"]
+    if by_block:
+        logs = logs.repartition("block_number")
     w = Window.partitionBy("block_number", "log_index").orderBy(*order)
     out = logs.withColumn("_copy", F.row_number().over(w)).where("_copy = 1").drop("_copy")
     return out.drop("_src") if "_src" in logs.columns else out

@@ -60,16 +60,19 @@ def ingest_logs(
             F.count(F.lit(1)).alias("transfer_events"),
             F.count_if(F.col("reject_reason").isNull()).alias("decoded"),
             F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+            F.min("block_number").alias("lo"),
+            F.max("block_number").alias("hi"),
         )
         .checkpoint(eager=True)
     )
+    counts = seen.get
     run_id = run_id or uuid.uuid4().hex
     decode.quarantine(checked).write.mode("overwrite").parquet(f"{quarantine_path}/run_id={run_id}")
     batch = dedup.dedup_first_transfer(decode.decode_valid(checked))
-    appended = store.append(batch, clock, run_id=run_id, block_range=block_range)
-    counts = seen.get
-    inserted = appended.count()
-    return IngestResult(appended, int(counts["transfer_events"]), int(counts["decoded"]), int(counts["rejected"]), inserted)
+    appended = store.append(batch, clock, run_id=run_id, block_range=block_range, bounds=(counts["lo"], counts["hi"]))
+    return IngestResult(
+        appended.rows, int(counts["transfer_events"]), int(counts["decoded"]), int(counts["rejected"]), appended.count
+    )
 
 
 def _store_for(spark: SparkSession, root: str, store_path: str | None, work: str) -> TransferStore:

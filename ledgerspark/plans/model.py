@@ -92,9 +92,10 @@ def train_wallet_model(
     clock = resolve_clock(spark, clock)
     model_root = model_root or run_dir(spark, "models")
     features = training_features(spark, root)
-    if features.count() < minimum:
+    n = features.count()
+    if n < minimum:
         return spark.createDataFrame([], MODEL_METADATA)
-    run = train(spark, features, clock)
+    run = train(spark, features, clock, n=n)
     path = run.model.save(spark, model_root, run.stats, run.nodes, run.metadata)
     return spark.read.schema(MODEL_METADATA).json(f"{path}/metadata")
 

@@ -14,7 +14,9 @@ and keys in the base are never appended again.
 
 from __future__ import annotations
 
+import os
 import uuid
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,7 +85,9 @@ def write_era_partitioned(
     with_era = rows.select(*schemas.TRANSFER_COLUMNS, era_label(F.col("block_number")).alias("era"))
     if rows_per_file:
         n = rows.count() if n_rows is None else n_rows
-        with_era = with_era.repartitionByRange(max(1, -(-n // rows_per_file)), "block_number")
+        files = max(1, -(-n // rows_per_file))
+        # One file needs no range shuffle (and no sampling job to find range bounds).
+        with_era = with_era.coalesce(1) if files == 1 else with_era.repartitionByRange(files, "block_number")
     else:
         with_era = with_era.repartitionByRange("block_number")
     (
@@ -94,6 +98,21 @@ def write_era_partitioned(
     )
 
 
+def _local_folder(path: str) -> str | None:
+    """The local file-system path of ``path``, or None for other file systems."""
+    if path.startswith("file:"):
+        return path[len("file:") :].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:") :]
+    return path if path.startswith("/") else None
+
+
+@dataclass
+class Appended:
+    """Rows of one append (as staged) and how many there are."""
+
+    rows: DataFrame
+    count: int
+
+
 class TransferStore:
     """An era-partitioned transfer table at ``path`` with an optional read-only base."""
 
@@ -104,10 +123,14 @@ class TransferStore:
         self._ensure_folders()
 
     def _ensure_folders(self) -> None:
-        """Create the table and progress folders if missing (an empty append only writes
-        a marker file), so readers never probe a missing path."""
-        empty = self.spark.createDataFrame([], STORED)
-        empty.write.mode("append").partitionBy("era").parquet(self.path)
+        """Create the table and progress folders if missing, so readers never probe a
+        missing path. Local folders are created directly; elsewhere an empty append
+        (which only writes a marker file) creates them."""
+        local = _local_folder(self.path)
+        if local is not None:
+            os.makedirs(f"{local}/_progress", exist_ok=True)
+            return
+        self.spark.createDataFrame([], STORED).write.mode("append").partitionBy("era").parquet(self.path)
         self.spark.createDataFrame([], PROGRESS).write.mode("append").parquet(f"{self.path}/_progress")
 
     # -- reading -----------------------------------------------------------------------
@@ -156,7 +179,14 @@ class TransferStore:
         return self.spark.read.schema(PROGRESS).parquet(f"{self.path}/_progress")
 
     # -- appending ---------------------------------------------------------------------
-    def new_rows(self, batch: DataFrame, clock: datetime, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    def new_rows(
+        self,
+        batch: DataFrame,
+        clock: datetime,
+        lo: int | None = None,
+        hi: int | None = None,
+        next_free_id: int | None = None,
+    ) -> DataFrame:
         """Stamped rows of ``batch`` (one decoded row per key) whose key is not stored.
 
         Stored keys are read only for the batch's block range [lo, hi] (computed when not
@@ -169,7 +199,8 @@ class TransferStore:
         if lo is None:
             return stamp_transfers(batch.where(F.lit(False)), clock)
         fresh = new_transfers(batch, restrict_to_blocks(self.read_blocks(lo, hi), lo, hi))
-        offset = max(0, self.max_transfer_id() + 1 - (lo << LOG_INDEX_BITS))
+        floor = self.max_transfer_id() + 1 if next_free_id is None else next_free_id
+        offset = max(0, floor - (lo << LOG_INDEX_BITS))
         return stamp_transfers(fresh, clock, offset)
 
     def appended(self) -> DataFrame:
@@ -186,7 +217,8 @@ class TransferStore:
         clock: datetime,
         run_id: str | None = None,
         block_range: tuple[int, int] | None = None,
-    ) -> DataFrame:
+        bounds: tuple[int | None, int | None] | None = None,
+    ) -> "Appended":
         """Append the not-yet-stored keys of ``batch`` and return the rows of this run.
 
         Two recorded phases make a run safe to retry under the same ``run_id``:
@@ -194,40 +226,48 @@ class TransferStore:
         * ``staged``: the new rows (anti-joined against stored keys, ids and clock stamped)
           are written to ``_staging/<run_id>`` and read back, so the append and the returned
           rows are the same materialised data and lineage is cut;
-        * ``appended``: the staged rows not yet stored are written to the era folders.
-
-        A retry after ``staged`` reuses the staged rows instead of recomputing them (which
-        would find them stored and return nothing); a retry after ``appended`` only returns
-        them. Progress is recorded only after the data it describes is written.
+        * ``appended``: the staged rows are written to the era folders.
+
+        A retry after ``staged`` reuses the staged rows (recomputing them would find them
+        stored and return nothing) and writes only those still missing; a retry after
+        ``appended`` only returns them. Progress is recorded only after the data it
+        describes is written. ``bounds`` may give known block bounds of ``batch`` (any
+        enclosing range works) to save a pass; ``block_range`` is the range recorded as
+        scanned, when it differs from the data's.
         """
         run_id = run_id or uuid.uuid4().hex
         staging = f"{self.path}/_staging/{run_id}"
-        phases = self._phases(run_id)
-        if "staged" not in phases:
+        done = {r["phase"]: r for r in self.progress().where(F.col("run_id") == run_id).collect()}
+        if "appended" in done:
+            return Appended(self.spark.read.schema(schemas.TRANSFERS).parquet(staging), int(done["appended"]["rows_appended"]))
+        resumed = "staged" in done
+        if resumed:
+            rec = done["staged"]
+            n, top, rec_lo, rec_hi = int(rec["rows_appended"]), rec["max_transfer_id"], rec["from_block"], rec["to_block"]
+        else:
             batch = batch.checkpoint(eager=True)
-            lo, hi = block_bounds(batch)
-            self.new_rows(batch, clock, lo, hi).write.mode("overwrite").parquet(staging)
-            staged = self.spark.read.schema(schemas.TRANSFERS).parquet(staging)
-            stats = staged.agg(F.count(F.lit(1)), F.max("transfer_id")).first()
-            top = max(stats[1] if stats[1] is not None else -1, self.max_transfer_id())
-            if block_range is not None:
-                lo, hi = block_range
-            self.record_progress(run_id, "staged", lo, hi, int(stats[0]), top)
+            lo, hi = bounds if bounds is not None else block_bounds(batch)
+            floor = self.max_transfer_id() + 1
+            self.new_rows(batch, clock, lo, hi, next_free_id=floor).write.mode("overwrite").parquet(staging)
+            stats = self.spark.read.schema(schemas.TRANSFERS).parquet(staging).agg(
+                F.count(F.lit(1)), F.max("transfer_id")
+            ).first()
+            n, top = int(stats[0]), max(stats[1] if stats[1] is not None else -1, floor - 1)
+            rec_lo, rec_hi = block_range if block_range is not None else (lo, hi)
+            self.record_progress(run_id, "staged", rec_lo, rec_hi, n, top)
         staged = self.spark.read.schema(schemas.TRANSFERS).parquet(staging)
-        if "appended" in phases:
-            return staged
-        first = self.progress().where((F.col("run_id") == run_id) & (F.col("phase") == "staged")).first()
-        n = int(first["rows_appended"])
         if n:
-            lo, hi = block_bounds(staged)
-            missing = new_transfers(staged, restrict_to_blocks(self.read_blocks(lo, hi), lo, hi))
-            write_era_partitioned(missing, self.path, mode="append", rows_per_file=ROWS_PER_FILE, n_rows=n)
-        self.record_progress(run_id, "appended", first["from_block"], first["to_block"], n, first["max_transfer_id"])
-        return staged
+            to_write = staged
+            if resumed:
+                lo, hi = block_bounds(staged)
+                to_write = new_transfers(staged, restrict_to_blocks(self.read_blocks(lo, hi), lo, hi))
+            write_era_partitioned(to_write, self.path, mode="append", rows_per_file=ROWS_PER_FILE, n_rows=n)
+        self.record_progress(run_id, "appended", rec_lo, rec_hi, n, top)
+        return Appended(staged, n)
 
     def record_progress(self, run_id: str, phase: str, lo: int | None, hi: int | None, rows: int, max_id: int) -> None:
         row = [(run_id, phase, lo, hi, int(rows), int(max_id), datetime.now(timezone.utc))]
         self.spark.createDataFrame(row, PROGRESS).coalesce(1).write.mode("append").parquet(f"{self.path}/_progress")
 
 
-__all__ = ["KEY", "STORED", "TransferStore", "era_label", "era_labels_for_range", "write_era_partitioned"]
+__all__ = ["KEY", "STORED", "Appended", "TransferStore", "era_label", "era_labels_for_range", "write_era_partitioned"]

@@ -141,3 +141,30 @@ def test_wallet_risk_statuses(spark, sf001, scratch):
             assert r["threat_alert"] == (r["ai_classification"] == "SUSPICIOUS_HIGH_VELOCITY_ANOMALY")
         else:
             assert r["risk_score"] is None and r["transaction_count"] is None
+
+
+def test_rank_quantiles_equal_in_task_quantiles(spark):
+    from ledgerspark.model import quantiles
+
+    df = spark.range(0, 3001).select(
+        ((F.col("id") * 7919) % 1009).cast("double").alias("a"),
+        F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id") / 7).alias("b"),
+        F.lit(2.5).alias("c"),
+    ).repartition(5)
+    qs = [0.05, 0.25, 0.5, 0.75, 0.999]
+    by_rank = quantiles.quantiles_by_rank(df, ["a", "b", "c"], qs)
+    in_task = quantiles.quantiles_in_task(df, ["a", "b", "c"], qs)
+    for col in ("a", "b", "c"):
+        assert by_rank[col] == pytest.approx(in_task[col], rel=1e-12, abs=1e-12)
+    empty = quantiles.quantiles_by_rank(df.where("false"), ["a"], qs)
+    assert empty["a"] == [None] * len(qs)
+
+
+def test_scaler_by_rank_matches_small_path(spark):
+    rows = [(f"w{i}", float(i % 17), float(i * i % 101), float(i % 5)) for i in range(500)]
+    df = features(spark, rows)
+    small = {r["feature"]: tuple(r)[1:] for r in scaler.robust_scaler_fit(df).collect()}
+    ranked = {r["feature"]: tuple(r)[1:] for r in scaler.robust_scaler_fit(df, in_task_limit=0).collect()}
+    assert small.keys() == ranked.keys()
+    for k in small:
+        assert small[k] == pytest.approx(ranked[k])
