@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..config import FEATURES, MIN_TRANSFERS_PER_PROFILE
 from ..functions.wallets import wallet_is_valid, wallet_lookup_form
 from ..schemas import TRANSFER_COLUMNS, USD_SUM
+from .joins import broadcast_if_small
 from .ranking import with_row_number
 
 
@@ -23,13 +24,16 @@ def validate_wallets(requests: DataFrame) -> DataFrame:
 
 
 def requested_wallets(requests: DataFrame) -> DataFrame:
-    """Distinct lower-case forms of the valid requested addresses (column ``wallet``)."""
-    return (
+    """Distinct lower-case forms of the valid requested addresses (column ``wallet``),
+    marked for broadcast when their count is within the broadcast bound, so joins with
+    the transfer table never shuffle it on a hot wallet."""
+    wallets = (
         validate_wallets(requests)
         .where("is_valid")
         .select(F.col("wallet_lower").alias("wallet"))
         .distinct()
     )
+    return broadcast_if_small(wallets)
 
 
 def _profile_aggs() -> list[F.Column]:
@@ -115,7 +119,7 @@ def request_profiles(requests: DataFrame, stored: DataFrame) -> DataFrame:
 def wallet_lookup(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Each request with its status (invalid_address, not_found, found) and profile."""
     checked = validate_wallets(requests)
-    wallets = checked.where("is_valid").select(F.col("wallet_lower").alias("wallet")).distinct()
+    wallets = requested_wallets(requests)
     profiles = _requested_sender_profiles(wallets, stored)
     joined = checked.join(profiles, checked["wallet_lower"] == profiles["wallet_address"], "left")
     status = (

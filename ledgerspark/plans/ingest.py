@@ -133,16 +133,16 @@ def incremental_ingest(
     chain tip. Returns the appended rows (none when already at the tip).
 
     The checkpoint is the highest stored block, or the end of the last recorded range when
-    that is higher, so a run over empty heights still moves ingestion forward. The scanned
+    that is higher, so a run over empty heights still moves ingestion forward; it is read
+    from the store's progress table rather than by scanning the table. The scanned
     range is recorded as progress even when it yields no rows, and per-block counts of the
     range are written next to the run's quarantine.
     """
     clock = resolve_clock(spark, clock)
     work = run_dir(spark, "incremental")
     store = _store_for(spark, root, store_path, work)
-    stored_top = ingest_stats.ingest_checkpoint(store.read(), first_block).first()["checkpoint"]
-    scanned_top = store.progress().agg(F.max("to_block")).first()[0]
-    checkpoint = max(stored_top, scanned_top) if scanned_top is not None else stored_top
+    high = store.high_block()
+    checkpoint = high if high else first_block - 1
     tip = ingest_stats.chain_tip(tables.read_fetch_attempts(spark, root)).first()["chain_tip"]
     span = ingest_stats.next_block_batch(checkpoint, tip, batch_size)
     if span is None:

@@ -162,17 +162,38 @@ class TransferStore:
             out = out.unionByName(p)
         return out
 
+    def _base_summary(self) -> tuple[int | None, int]:
+        """Greatest block and id of the read-only base, computed once per store and kept
+        as a ``base`` row of the progress table (a store's base never changes)."""
+        rows = self.progress().where(F.col("phase") == "base").limit(1).collect()
+        if rows:
+            return rows[0]["to_block"], int(rows[0]["max_transfer_id"])
+        if self.base is None:
+            return None, -1
+        top = self.base.agg(F.max("block_number"), F.max("transfer_id")).first()
+        block, tid = top[0], (-1 if top[1] is None else int(top[1]))
+        self.record_progress("base", "base", None, block, 0, tid)
+        return block, tid
+
     def max_transfer_id(self) -> int:
         """Greatest transfer_id stored, -1 when empty.
 
-        Each append records the greatest id in the progress table, so after the first
-        append this reads a handful of progress rows instead of the id column of the table.
+        Every append records the greatest id it may have used, and the base's greatest id
+        is recorded once, so this reads the small progress table, never the id column of
+        the whole table.
         """
+        self._base_summary()
         recorded = self.progress().agg(F.max("max_transfer_id")).first()[0]
-        if recorded is not None:
-            return int(recorded)
-        top = self.read().agg(F.max("transfer_id")).first()[0]
-        return -1 if top is None else int(top)
+        return -1 if recorded is None else int(recorded)
+
+    def high_block(self) -> int | None:
+        """Greatest block stored or recorded as scanned (None for an empty store).
+
+        Appended rows always lie inside a recorded range, so the progress table alone
+        answers this without scanning the table.
+        """
+        self._base_summary()
+        return self.progress().agg(F.max("to_block")).first()[0]
 
     def progress(self) -> DataFrame:
         """Recorded appends: run id, block range, rows appended, greatest id, time."""

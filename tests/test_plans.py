@@ -10,9 +10,11 @@ def test_decoding_stays_in_the_jvm(spark, sf0001):
     assert "PushedFilters: [IsNotNull(address), IsNotNull(topics)]" in plan
 
 
-def test_repeats_are_dropped_before_the_shuffle(spark, sf0001):
+def test_decode_chain_shuffles_logs_once(spark, sf0001):
     plan = explain_text(logs.dedup_first_transfer_job(spark, sf0001))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]
+    assert len(exchanges) == 1 and "hashpartitioning(block_number" in exchanges[0]
+    assert plan.count("WindowGroupLimit") >= 2
 
 
 def test_whale_alerts_are_a_top_k_not_a_sort(spark, sf0001):
@@ -31,3 +33,8 @@ def test_profiles_aggregate_partially_and_prune_columns(spark, sf0001):
     plan = explain_text(wallets.wallet_profiles_job(spark, sf0001))
     assert "partial_count" in plan and "partial_sum" in plan
     assert "ReadSchema: struct<sender_address:string,adjusted_amount:decimal(20,6)>" in plan
+
+
+def test_requested_wallets_are_broadcast(spark, sf0001):
+    plan = explain_text(wallets.wallet_activity_job(spark, sf0001))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
