@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from ..config import FEATURES, MAX_SAMPLES, N_ESTIMATORS, RANDOM_STATE
+from ..session import materialize
 
 EULER_GAMMA = 0.5772156649015329
 _U53 = float(1 << 53)
@@ -93,11 +94,11 @@ def tree_samples(
         w = Window.partitionBy("tree").orderBy("_u", key)
         return pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi).drop("_r", "_u")
 
-    sample = draw(rate).checkpoint(eager=True)
+    sample = materialize(draw(rate))
     if rate < 1.0:
         per_tree = dict(sample.groupBy("tree").count().collect())  # at most n_trees rows
         if len(per_tree) < n_trees or min(per_tree.values()) < psi:
-            sample = draw(1.0).checkpoint(eager=True)
+            sample = materialize(draw(1.0))
     return sample
 
 

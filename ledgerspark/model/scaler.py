@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import FEATURES
+from ..session import materialize
 from . import quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -48,7 +49,7 @@ def feature_summary(features: DataFrame, feature_cols=FEATURES, in_task_limit: i
             F.min(f).cast("double").alias(f"{f}__min"),
             F.max(f).cast("double").alias(f"{f}__max"),
         ]
-    wide = features.agg(*aggs).checkpoint(eager=True)
+    wide = materialize(features.agg(*aggs))
     profiles = max(int(wide.first()[f"{f}__count"]) for f in feature_cols)
     qv = quantiles.exact_quantiles(features, list(feature_cols), QUARTILES, n=profiles, limit=in_task_limit)
     for f in feature_cols:

@@ -32,6 +32,7 @@ from ..config import (
     N_ESTIMATORS,
     RANDOM_STATE,
 )
+from ..session import materialize
 from . import forest as iforest
 from . import quantiles, scaler
 
@@ -118,12 +119,12 @@ class WalletModel:
         """Write scaler, forest and decision, then the metadata that marks the version
         complete. Returns the version folder."""
         path = f"{root.rstrip('/')}/{self.version}"
-        stats.select(*SCALER.fieldNames()).coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")
-        nodes.coalesce(1).write.mode("overwrite").parquet(f"{path}/forest")
+        stats.select(*SCALER.fieldNames()).coalesce(1).write.mode("errorifexists").parquet(f"{path}/scaler")
+        nodes.coalesce(1).write.mode("errorifexists").parquet(f"{path}/forest")
         spark.createDataFrame(
             [(int(self.forest.psi), float(self.threshold), int(self.profiles), int(self.flagged))], DECISION
-        ).coalesce(1).write.mode("overwrite").parquet(f"{path}/decision")
-        metadata.coalesce(1).write.mode("overwrite").json(f"{path}/metadata")
+        ).coalesce(1).write.mode("errorifexists").parquet(f"{path}/decision")
+        metadata.coalesce(1).write.mode("errorifexists").json(f"{path}/metadata")
         return path
 
     @classmethod
@@ -199,11 +200,9 @@ def train(
     params = scaler.scaler_params(stats)
     scaled = scaler.robust_scale(features, params)
     nodes_df, psi = iforest.fit_forest(scaled, n_trees, max_samples, seed, n=n)
-    nodes_df = nodes_df.checkpoint(eager=True)
+    nodes_df = materialize(nodes_df)
     forest = iforest.Forest.from_nodes(nodes_df.toPandas(), psi)
-    scores = scaled.select(
-        "wallet_address", iforest.score_column(spark, forest).alias("risk_score")
-    ).checkpoint(eager=True)
+    scores = materialize(scaled.select("wallet_address", iforest.score_column(spark, forest).alias("risk_score")))
     decision = threshold_of(scores, contamination).first()
     model = WalletModel(
         params, forest, decision["threshold"], model_version_for(clock), int(decision["profiles"]), int(decision["flagged"])

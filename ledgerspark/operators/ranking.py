@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 _MONO_ID_PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
 def with_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (which must be total)."""
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = materialize(df.orderBy(*order))
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_pid"),

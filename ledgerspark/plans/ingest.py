@@ -9,14 +9,32 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..config import BLOCKS_PER_RUN, FIRST_BLOCK, TOKEN_CONTRACT, TRANSFER_TOPIC
 from ..operators import decode, dedup, ingest_stats, landings
-from ..session import resolve_clock, run_dir
+from ..session import materialize, resolve_clock, run_dir
+from .. import schemas
 from ..sources import tables
+from ..sources.commits import new_attempt
 from ..sources.store import STORED, TransferStore, write_era_partitioned
 
 
+QUARANTINE_READ = StructType(
+    list(schemas.QUARANTINE.fields) + [StructField("run_id", StringType()), StructField("attempt", StringType())]
+)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str, store: TransferStore) -> DataFrame:
+    """Quarantined logs of every recorded ingest run (run_id column added)."""
+    rows = spark.read.schema(QUARANTINE_READ).parquet(quarantine_path)
+    commits = store.progress().where(F.col("phase") == "quarantined").select(
+        F.col("run_id").alias("_r"), F.col("detail").alias("_a")
+    )
+    joined = rows.join(commits, (F.col("run_id") == F.col("_r")) & (F.col("attempt") == F.col("_a")), "left_semi")
+    return joined.drop("attempt")
+
+
 @dataclass
 class IngestResult:
     """Appended rows of one ingest run and its counts."""
@@ -43,8 +61,10 @@ def ingest_logs(
     topic: str = TRANSFER_TOPIC,
 ) -> IngestResult:
     """Filter, keep one copy per log, validate, quarantine, keep the first log per key and
-    append the keys not stored yet. Quarantined logs go to ``<quarantine_path>/run_id=<id>``
-    (overwritten on retry, so a replayed run never duplicates them).
+    append the keys not stored yet. Quarantined logs go to
+    ``<quarantine_path>/run_id=<id>/attempt=<attempt>``; the store's progress table records
+    the attempt, and ``read_quarantine`` shows only recorded attempts, so a retried run
+    neither duplicates nor deletes quarantined logs.
 
     ``logs`` is in text-landing form, optionally with a ``_src`` tie-break column. The
     validated events are checkpointed once, so the quarantine write and the append share
@@ -53,9 +73,8 @@ def ingest_logs(
     spark = store.spark
     events = landings.first_copy_per_log(decode.transfer_event_filter(logs, contract, topic))
     seen = Observation("ingest")
-    checked = (
-        decode.with_checks(events)
-        .observe(
+    checked = materialize(
+        decode.with_checks(events).observe(
             seen,
             F.count(F.lit(1)).alias("transfer_events"),
             F.count_if(F.col("reject_reason").isNull()).alias("decoded"),
@@ -63,11 +82,14 @@ def ingest_logs(
             F.min("block_number").alias("lo"),
             F.max("block_number").alias("hi"),
         )
-        .checkpoint(eager=True)
     )
     counts = seen.get
     run_id = run_id or uuid.uuid4().hex
-    decode.quarantine(checked).write.mode("overwrite").parquet(f"{quarantine_path}/run_id={run_id}")
+    if "quarantined" not in store.phases(run_id):
+        attempt = new_attempt()
+        rejected = decode.quarantine(checked)
+        rejected.write.mode("errorifexists").parquet(f"{quarantine_path}/run_id={run_id}/attempt={attempt}")
+        store.record_progress(run_id, "quarantined", counts["lo"], counts["hi"], int(counts["rejected"]), -1, detail=attempt)
     batch = dedup.dedup_first_transfer(decode.decode_valid(checked))
     appended = store.append(batch, clock, run_id=run_id, block_range=block_range, bounds=(counts["lo"], counts["hi"]))
     return IngestResult(
@@ -95,7 +117,7 @@ def backfill(
     spark.createDataFrame(
         [(result.transfer_events, result.decoded, result.rejected, result.duplicate, result.inserted)],
         "transfer_events long, decoded long, rejected long, duplicate long, inserted long",
-    ).coalesce(1).write.mode("overwrite").parquet(f"{work}/report")
+    ).coalesce(1).write.mode("errorifexists").parquet(f"{work}/report")
     return result
 
 
@@ -154,7 +176,7 @@ def incremental_ingest(
     result = ingest_logs(
         store, landings.union_landings(text, raw), clock, f"{work}/quarantine", run_id=f"{lo}-{hi}", block_range=span
     )
-    ingest_stats.ingest_counts(landings.merge_log_landings(text, raw)).write.mode("overwrite").parquet(f"{work}/block_counts")
+    ingest_stats.ingest_counts(landings.merge_log_landings(text, raw)).write.mode("errorifexists").parquet(f"{work}/block_counts")
     return result.appended
 
 
@@ -193,14 +215,14 @@ def next_block_batch_job(spark: SparkSession, root: str, batch_size: int = BLOCK
 def failed_blocks_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Blocks that never fetched, written as the retry list."""
     output = output or f"{run_dir(spark, 'retry')}/failed_blocks"
-    ingest_stats.failed_blocks(tables.read_fetch_attempts(spark, root)).write.mode("overwrite").parquet(output)
+    ingest_stats.failed_blocks(tables.read_fetch_attempts(spark, root)).write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)
 
 
 def ingest_progress_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Per-run progress of the fetcher, written as the progress table."""
     output = output or f"{run_dir(spark, 'progress')}/ingest_progress"
-    ingest_stats.ingest_progress(tables.read_fetch_attempts(spark, root)).write.mode("overwrite").parquet(output)
+    ingest_stats.ingest_progress(tables.read_fetch_attempts(spark, root)).write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)
 
 

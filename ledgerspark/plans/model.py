@@ -14,14 +14,14 @@ from ..model import scaler
 from ..model.wallet_model import ModelUnavailable, WalletModel, metadata_frame, threshold_of, train
 from ..operators import wallets
 from ..schemas import MODEL_METADATA
-from ..session import resolve_clock, run_dir
+from ..session import materialize, resolve_clock, run_dir
 from ..sources import tables
 
 
 def training_features(spark: SparkSession, root: str) -> DataFrame:
     """Feature matrix of the training profiles, checkpointed (read several times)."""
     profiles = wallets.wallet_profiles(tables.read_transfers(spark, root))
-    return wallets.feature_matrix(profiles).checkpoint(eager=True)
+    return materialize(wallets.feature_matrix(profiles))
 
 
 def robust_scaler_fit_job(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +73,7 @@ def model_metadata_job(spark: SparkSession, root: str, clock: datetime | None =
     profiles = wallets.wallet_profiles(tables.read_transfers(spark, root)).count()
     meta = metadata_frame(spark, profiles, clock)
     path = f"{model_root or run_dir(spark, 'models')}/{meta.first()['model_version']}/metadata"
-    meta.coalesce(1).write.mode("overwrite").json(path)
+    meta.coalesce(1).write.mode("errorifexists").json(path)
     return spark.read.schema(MODEL_METADATA).json(path)
 
 
@@ -160,7 +160,7 @@ def score_all_senders(
         F.lit(clock).cast("timestamp").alias("evaluated_at"),
     )
     output = output or f"{run_dir(spark, 'risk')}/wallet_risk"
-    risk.write.mode("overwrite").parquet(output)
+    risk.write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)
 
 

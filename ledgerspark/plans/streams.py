@@ -33,7 +33,7 @@ def stream_whale_alerts(spark: SparkSession, root: str, work: str | None = None)
         spark, root, store, f"{work}/checkpoint", f"{work}/out", file_glob=LANDING_GLOB
     )
     q.awaitTermination()
-    return streams.read_alerts(spark, f"{work}/out")
+    return streams.read_alerts(spark, f"{work}/out", store)
 
 
 def stream_ingest_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

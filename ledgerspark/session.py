@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (partition coalescing,
 # skew-join splitting and runtime broadcast decisions on measured sizes) and a RocksDB
@@ -75,3 +76,19 @@ def resolve_clock(spark: SparkSession, clock: datetime | None = None) -> datetim
     if clock.tzinfo is None:
         clock = clock.replace(tzinfo=timezone.utc)
     return clock.astimezone(timezone.utc)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the reliable checkpoint folder and return it with lineage cut.
+
+    The plan is persisted first, so writing the checkpoint reads the persisted blocks
+    instead of computing the plan a second time; the persisted copy is released once the
+    checkpoint files exist. The result keeps the plan's partitioning, and a lost executor
+    re-reads checkpoint files instead of recomputing upstream stages.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -14,7 +14,6 @@ and keys in the base are never appended again.
 
 from __future__ import annotations
 
-import os
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -24,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from .. import schemas
+from ..session import materialize
+from .commits import ensure_folder, local_folder, new_attempt
 from ..config import BLOCKS_PER_ERA, DEFAULT_ERA_LABEL, NAMED_ERAS
 from ..operators.dedup import (
     KEY,
@@ -43,6 +44,7 @@ PROGRESS = StructType(
         StructField("to_block", LongType()),
         StructField("rows_appended", LongType()),
         StructField("max_transfer_id", LongType()),
+        StructField("detail", StringType()),
         StructField("recorded_at", TimestampType()),
     ]
 )
@@ -98,13 +100,6 @@ def write_era_partitioned(
     )
 
 
-def _local_folder(path: str) -> str | None:
-    """The local file-system path of ``path``, or None for other file systems."""
-    if path.startswith("file:"):
-        return path[len("file:") :].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:") :]
-    return path if path.startswith("/") else None
-
-
 @dataclass
 class Appended:
     """Rows of one append (as staged) and how many there are."""
@@ -126,12 +121,10 @@ class TransferStore:
         """Create the table and progress folders if missing, so readers never probe a
         missing path. Local folders are created directly; elsewhere an empty append
         (which only writes a marker file) creates them."""
-        local = _local_folder(self.path)
-        if local is not None:
-            os.makedirs(f"{local}/_progress", exist_ok=True)
-            return
-        self.spark.createDataFrame([], STORED).write.mode("append").partitionBy("era").parquet(self.path)
-        self.spark.createDataFrame([], PROGRESS).write.mode("append").parquet(f"{self.path}/_progress")
+        local = local_folder(self.path)
+        if local is None:
+            self.spark.createDataFrame([], STORED).write.mode("append").partitionBy("era").parquet(self.path)
+        ensure_folder(self.spark, f"{self.path}/_progress", PROGRESS)
 
     # -- reading -----------------------------------------------------------------------
     def _appended(self) -> DataFrame:
@@ -249,6 +242,9 @@ class TransferStore:
           rows are the same materialised data and lineage is cut;
         * ``appended``: the staged rows are written to the era folders.
 
+        Each attempt stages into a new folder and the ``staged`` record names it, so a
+        retry never overwrites or deletes an earlier attempt's files.
+
         A retry after ``staged`` reuses the staged rows (recomputing them would find them
         stored and return nothing) and writes only those still missing; a retry after
         ``appended`` only returns them. Progress is recorded only after the data it
@@ -257,25 +253,28 @@ class TransferStore:
         scanned, when it differs from the data's.
         """
         run_id = run_id or uuid.uuid4().hex
-        staging = f"{self.path}/_staging/{run_id}"
-        done = {r["phase"]: r for r in self.progress().where(F.col("run_id") == run_id).collect()}
+        done = self.phases(run_id)
         if "appended" in done:
+            staging = done["staged"]["detail"]
             return Appended(self.spark.read.schema(schemas.TRANSFERS).parquet(staging), int(done["appended"]["rows_appended"]))
         resumed = "staged" in done
         if resumed:
             rec = done["staged"]
             n, top, rec_lo, rec_hi = int(rec["rows_appended"]), rec["max_transfer_id"], rec["from_block"], rec["to_block"]
+            staging = rec["detail"]
         else:
-            batch = batch.checkpoint(eager=True)
+            # Each attempt stages into its own folder; only the recorded one is ever read.
+            staging = f"{self.path}/_staging/{run_id}/{new_attempt()}"
+            batch = materialize(batch)
             lo, hi = bounds if bounds is not None else block_bounds(batch)
             floor = self.max_transfer_id() + 1
-            self.new_rows(batch, clock, lo, hi, next_free_id=floor).write.mode("overwrite").parquet(staging)
+            self.new_rows(batch, clock, lo, hi, next_free_id=floor).write.mode("errorifexists").parquet(staging)
             stats = self.spark.read.schema(schemas.TRANSFERS).parquet(staging).agg(
                 F.count(F.lit(1)), F.max("transfer_id")
             ).first()
             n, top = int(stats[0]), max(stats[1] if stats[1] is not None else -1, floor - 1)
             rec_lo, rec_hi = block_range if block_range is not None else (lo, hi)
-            self.record_progress(run_id, "staged", rec_lo, rec_hi, n, top)
+            self.record_progress(run_id, "staged", rec_lo, rec_hi, n, top, detail=staging)
         staged = self.spark.read.schema(schemas.TRANSFERS).parquet(staging)
         if n:
             to_write = staged
@@ -286,8 +285,14 @@ class TransferStore:
         self.record_progress(run_id, "appended", rec_lo, rec_hi, n, top)
         return Appended(staged, n)
 
-    def record_progress(self, run_id: str, phase: str, lo: int | None, hi: int | None, rows: int, max_id: int) -> None:
-        row = [(run_id, phase, lo, hi, int(rows), int(max_id), datetime.now(timezone.utc))]
+    def phases(self, run_id: str) -> dict:
+        """Recorded phases of ``run_id``: {phase: progress row}."""
+        return {r["phase"]: r for r in self.progress().where(F.col("run_id") == run_id).collect()}
+
+    def record_progress(
+        self, run_id: str, phase: str, lo: int | None, hi: int | None, rows: int, max_id: int, detail: str | None = None
+    ) -> None:
+        row = [(run_id, phase, lo, hi, int(rows), int(max_id), detail, datetime.now(timezone.utc))]
         self.spark.createDataFrame(row, PROGRESS).coalesce(1).write.mode("append").parquet(f"{self.path}/_progress")
 
 

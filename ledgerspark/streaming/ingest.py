@@ -21,10 +21,15 @@ from ..operators import decode
 from ..operators.transfers import ALERT_COLUMNS
 from ..plans.ingest import ingest_logs
 from ..session import resolve_clock
+from ..sources.commits import CommitLog, ensure_folder, new_attempt
 from ..sources.store import TransferStore
 
 ALERTS = "alerts"
 QUARANTINE = "quarantine"
+ALERT_READ = (
+    "block_number long, transaction_hash string, sender_address string, receiver_address string, "
+    "amount_usd double, ingested_at timestamp, run_id string, attempt string"
+)
 
 
 def read_landing(
@@ -62,18 +67,24 @@ def start_ingest_stream(
     Each micro-batch is run ``stream-<batch_id>`` in the store's progress table, so a
     micro-batch replayed after a failure reuses its staged rows: no key is appended twice
     and no alert is lost or repeated. Whale alerts of the rows a micro-batch appended are
-    written to ``<outputs>/alerts/batch_id=<id>`` (overwritten on replay), quarantined logs
-    to ``<outputs>/quarantine``. ``clock(batch_id)`` gives the micro-batch's ingestion time
-    (default: when the micro-batch runs).
+    written to ``<outputs>/alerts/run_id=stream-<id>/attempt=<attempt>`` and recorded as
+    phase ``alerted``; quarantined logs go to ``<outputs>/quarantine``. Readers see only
+    recorded attempts. ``clock(batch_id)`` gives the micro-batch's ingestion time (default:
+    when the micro-batch runs).
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        run_id = f"stream-{batch_id}"
         when = clock(batch_id) if clock else resolve_clock(spark)
-        result = ingest_logs(store, batch, when, f"{outputs}/{QUARANTINE}", run_id=f"stream-{batch_id}")
+        result = ingest_logs(store, batch, when, f"{outputs}/{QUARANTINE}", run_id=run_id)
+        if "alerted" in store.phases(run_id):
+            return
         whales = result.appended.where(F.col("adjusted_amount") >= F.lit(threshold)).select(
             *ALERT_COLUMNS[:4], F.col("adjusted_amount").cast("double").alias("amount_usd"), "ingested_at"
         )
-        whales.coalesce(1).write.mode("overwrite").parquet(f"{outputs}/{ALERTS}/batch_id={batch_id}")
+        attempt = new_attempt()
+        whales.coalesce(1).write.mode("errorifexists").parquet(f"{outputs}/{ALERTS}/run_id={run_id}/attempt={attempt}")
+        store.record_progress(run_id, "alerted", None, None, result.inserted, -1, detail=attempt)
 
     writer = (
         read_landing(spark, landing, max_files_per_trigger, file_glob)
@@ -83,11 +94,15 @@ def start_ingest_stream(
     return _trigger(writer, available_now, interval).start()
 
 
-def read_alerts(spark: SparkSession, outputs: str) -> DataFrame:
-    """Every whale alert the stream emitted, with the micro-batch that emitted it dropped."""
-    path = f"{outputs}/{ALERTS}"
-    schema = "block_number long, transaction_hash string, sender_address string, receiver_address string, amount_usd double, ingested_at timestamp, batch_id long"
-    return spark.read.schema(schema).parquet(path).select(*ALERT_COLUMNS)
+def read_alerts(spark: SparkSession, outputs: str, store: TransferStore) -> DataFrame:
+    """Every whale alert the stream emitted (recorded attempts only)."""
+    ensure_folder(spark, f"{outputs}/{ALERTS}", ALERT_READ)
+    rows = spark.read.schema(ALERT_READ).parquet(f"{outputs}/{ALERTS}")
+    commits = store.progress().where(F.col("phase") == "alerted").select(
+        F.col("run_id").alias("_r"), F.col("detail").alias("_a")
+    )
+    cond = (F.col("run_id") == F.col("_r")) & (F.col("attempt") == F.col("_a"))
+    return rows.join(commits, cond, "left_semi").select(*ALERT_COLUMNS)
 
 
 def _flags(logs: DataFrame, contract: str, topic: str) -> DataFrame:
@@ -119,8 +134,10 @@ def start_counts_stream(
     ``dropDuplicates(block_number, log_index)`` keeps every log key in the state store, so
     a copy landing again, even days later, is dropped; the per-block aggregation then runs
     in update mode and each micro-batch writes the blocks it changed to
-    ``<output>/batch_id=<id>``. ``read_counts`` keeps each block's latest row.
+    ``<output>/batch_id=<id>/attempt=<attempt>``, committed in ``<output>/_commits``.
+    ``read_counts`` keeps each block's row from its latest committed micro-batch.
     """
+    commits = CommitLog(spark, f"{output}/_commits")
     logs = read_landing(spark, landing, max_files_per_trigger, file_glob).dropDuplicates(["block_number", "log_index"])
     counts = _flags(logs, contract, topic).groupBy("block_number").agg(
         F.count(F.lit(1)).alias("logs_seen"),
@@ -130,7 +147,11 @@ def start_counts_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        if commits.committed(str(batch_id)) is not None:
+            return
+        attempt = new_attempt()
+        batch.write.mode("errorifexists").parquet(f"{output}/batch_id={batch_id}/attempt={attempt}")
+        commits.commit(str(batch_id), attempt)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -138,8 +159,11 @@ def start_counts_stream(
 
 def read_counts(spark: SparkSession, output: str) -> DataFrame:
     """Current per-block counts: each block's row from the latest micro-batch that changed it."""
-    schema = "block_number long, logs_seen long, transfer_events long, decoded long, rejected long, batch_id long"
-    changes = spark.read.schema(schema).parquet(output)
+    schema = "block_number long, logs_seen long, transfer_events long, decoded long, rejected long, batch_id long, attempt string"
+    ensure_folder(spark, output, schema)
+    changes = CommitLog(spark, f"{output}/_commits").visible(
+        spark.read.schema(schema).parquet(output), F.col("batch_id").cast("string")
+    )
     latest = changes.groupBy("block_number").agg(
         F.max_by(F.struct("logs_seen", "transfer_events", "decoded", "rejected"), F.col("batch_id")).alias("c")
     )

@@ -11,7 +11,8 @@ from ledgerspark import schemas
 from ledgerspark.config import TOKEN_CONTRACT, TRANSFER_TOPIC
 from ledgerspark.operators import ingest_stats, landings
 from ledgerspark.operators.ranking import with_row_number
-from ledgerspark.plans.ingest import ingest_logs
+from ledgerspark.plans.ingest import ingest_logs, read_quarantine
+from ledgerspark.sources import store as store_module
 from ledgerspark.sources.store import TransferStore, era_label, era_labels_for_range
 
 CLOCK = datetime(2026, 7, 1, tzinfo=timezone.utc)
@@ -85,17 +86,41 @@ def test_quarantine_reasons(spark, scratch):
     store = TransferStore(spark, f"{scratch}/t", base=empty_transfers(spark))
     res = ingest_logs(store, frame(spark, [bad_hash, short, junk, wide]), CLOCK, f"{scratch}/q", run_id="r1")
     assert res.inserted == 0 and res.rejected == 4
-    reasons = {r["log_index"]: r["reject_reason"] for r in spark.read.parquet(f"{scratch}/q").collect()}
+    reasons = {r["log_index"]: r["reject_reason"] for r in read_quarantine(spark, f"{scratch}/q", store).collect()}
     assert reasons == {1: "bad_hash", 2: "bad_topics", 3: "bad_data", 4: "overflow"}
 
 
 def test_retried_run_reuses_staged_rows(spark, scratch):
     store = TransferStore(spark, f"{scratch}/t", base=empty_transfers(spark))
-    rows = frame(spark, [log(50_000_010, 0, "99", 123)])
+    rows = frame(spark, [log(50_000_010, 0, "99", 123), log(50_000_011, 0, "98", 1)[:5] + ("0x12zz", T0)])
     first = ingest_logs(store, rows, CLOCK, f"{scratch}/q", run_id="same").appended.collect()
     retry = ingest_logs(store, rows, CLOCK, f"{scratch}/q", run_id="same").appended.collect()
     assert first == retry and len(first) == 1
     assert store.read().count() == 1
+    assert read_quarantine(spark, f"{scratch}/q", store).count() == 1
+
+
+def test_crash_after_staging_is_completed_by_the_retry(spark, scratch):
+    store = TransferStore(spark, f"{scratch}/t", base=empty_transfers(spark))
+    rows = frame(spark, [log(50_000_020, 0, "97", 5), log(50_000_021, 0, "96", 6)])
+    real_write = store_module.write_era_partitioned
+    calls = []
+
+    def crash(*args, **kwargs):
+        calls.append(1)
+        raise RuntimeError("executor lost while writing era folders")
+
+    store_module.write_era_partitioned = crash
+    try:
+        with pytest.raises(RuntimeError):
+            ingest_logs(store, rows, CLOCK, f"{scratch}/q", run_id="r")
+    finally:
+        store_module.write_era_partitioned = real_write
+    assert calls and store.appended().count() == 0 and "staged" in store.phases("r")
+    retry = ingest_logs(store, rows, CLOCK, f"{scratch}/q", run_id="r")
+    assert retry.inserted == 2 and store.appended().count() == 2
+    assert ingest_logs(store, rows, CLOCK, f"{scratch}/q", run_id="r").inserted == 2
+    assert store.appended().count() == 2
 
 
 def test_merge_prefers_earliest_and_text_on_ties(spark):

@@ -50,7 +50,7 @@ def test_restarted_stream_equals_batch(spark, sf0001, scratch):
     assert appended.groupBy(*KEY).count().where("count > 1").count() == 0
     expected = logs.new_transfers_job(spark, sf0001)
     assert sorted(map(tuple, appended.select(*KEY).collect())) == sorted(map(tuple, expected.select(*KEY).collect()))
-    alerts = streams.read_alerts(spark, out)
+    alerts = streams.read_alerts(spark, out, store)
     assert alerts.groupBy(*KEY).count().where("count > 1").count() == 0
     assert alerts.count() == appended.where(F.col("adjusted_amount") >= 50000).count()
 
