@@ -13,6 +13,20 @@ from ..config import TOKEN_CONTRACT, TRANSFER_TOPIC
 from ..functions import hexcodec as hx
 
 
+def _event_match(contract: str, topic: str) -> Column:
+    # Null for null address or topics, which a filter drops; Catalyst then also infers
+    # IsNotNull filters that reach the Parquet scan.
+    return (F.lower(F.col("address")) == F.lit(contract.lower())) & (
+        F.lower(F.get(F.col("topics"), 0)) == F.lit(topic.lower())
+    )
+
+
+def is_transfer_event(contract: str = TOKEN_CONTRACT, topic: str = TRANSFER_TOPIC) -> Column:
+    """True when a log was emitted by ``contract`` and its first topic is ``topic``, both
+    compared ignoring letter case; false (never null) for null or empty topics."""
+    return F.coalesce(_event_match(contract, topic), F.lit(False))
+
+
 def transfer_event_filter(
     logs: DataFrame, contract: str = TOKEN_CONTRACT, topic: str = TRANSFER_TOPIC
 ) -> DataFrame:
@@ -20,10 +34,7 @@ def transfer_event_filter(
 
     Rows with null or empty topics are dropped; all columns pass through unchanged.
     """
-    return logs.where(
-        (F.lower(F.col("address")) == F.lit(contract.lower()))
-        & (F.lower(F.get(F.col("topics"), 0)) == F.lit(topic.lower()))
-    )
+    return logs.where(_event_match(contract, topic))
 
 
 def _sender_topic() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import BLOCKS_PER_RUN, FIRST_BLOCK, TOKEN_CONTRACT, TRANSFER_TOPIC
-from .decode import transfer_event_filter, with_checks
+from .decode import is_transfer_event, with_checks
 
 
 def ingest_checkpoint(stored: DataFrame, first_block: int = FIRST_BLOCK) -> DataFrame:
@@ -91,10 +91,7 @@ def ingest_counts(
     merged_logs: DataFrame, contract: str = TOKEN_CONTRACT, topic: str = TRANSFER_TOPIC
 ) -> DataFrame:
     """Per landed block over one copy per log: logs seen, Transfer events, decoded, rejected."""
-    is_event = (F.lower(F.col("address")) == F.lit(contract.lower())) & (
-        F.lower(F.get(F.col("topics"), 0)) == F.lit(topic.lower())
-    )
-    flagged = with_checks(merged_logs.select("*", F.coalesce(is_event, F.lit(False)).alias("_event")))
+    flagged = with_checks(merged_logs.select("*", is_transfer_event(contract, topic).alias("_event")))
     return flagged.groupBy("block_number").agg(
         F.count(F.lit(1)).alias("logs_seen"),
         F.count_if("_event").alias("transfer_events"),
@@ -102,14 +99,3 @@ def ingest_counts(
         F.count_if(F.col("_event") & F.col("reject_reason").isNotNull()).alias("rejected"),
     )
 
-
-__all__ = [
-    "chain_tip",
-    "failed_blocks",
-    "ingest_checkpoint",
-    "ingest_counts",
-    "ingest_progress",
-    "next_block_batch",
-    "next_block_batch_frame",
-    "transfer_event_filter",
-]

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import CONTAMINATION, FEATURES, MIN_TRAINING_PROFILES
+from ..config import CONTAMINATION, MIN_TRAINING_PROFILES
 from ..model import forest as iforest
 from ..model import scaler
 from ..model.wallet_model import ModelUnavailable, WalletModel, metadata_frame, threshold_of, train

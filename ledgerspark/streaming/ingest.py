@@ -106,10 +106,7 @@ def read_alerts(spark: SparkSession, outputs: str, store: TransferStore) -> Data
 
 
 def _flags(logs: DataFrame, contract: str, topic: str) -> DataFrame:
-    is_event = (F.lower(F.col("address")) == F.lit(contract.lower())) & (
-        F.lower(F.get(F.col("topics"), 0)) == F.lit(topic.lower())
-    )
-    checked = decode.with_checks(logs.withColumn("_event", F.coalesce(is_event, F.lit(False))))
+    checked = decode.with_checks(logs.withColumn("_event", decode.is_transfer_event(contract, topic)))
     return checked.select(
         "block_number",
         "_event",
