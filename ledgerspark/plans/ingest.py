@@ -194,7 +194,7 @@ def era_partitioned_write(spark: SparkSession, root: str, path: str | None = Non
     """Write the stored table partitioned by era; returns (transfer_id, block_number, era)
     as read back from the written folders."""
     path = path or f"{run_dir(spark, 'eras')}/transfers"
-    write_era_partitioned(tables.read_transfers(spark, root), path, mode="overwrite")
+    write_era_partitioned(tables.read_transfers(spark, root), path, mode="errorifexists")
     return spark.read.schema(STORED).parquet(path).select("transfer_id", "block_number", "era")
 
 

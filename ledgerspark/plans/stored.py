@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..config import LARGEST_DEFAULT_N, WHALE_DEFAULT_LIMIT, WHALE_THRESHOLD_USD
 from ..operators import dedup, transfers
 from ..sources import tables
+from ..sources.store import TransferStore
 
 # Default reporting period of the time-range report (half-open, UTC).
 DEFAULT_PERIOD = (datetime(2026, 6, 22, tzinfo=timezone.utc), datetime(2026, 6, 24, tzinfo=timezone.utc))
@@ -39,5 +40,13 @@ def transfers_in_time_range_job(
     return transfers.transfers_in_time_range(tables.read_transfers(spark, root), start, end)
 
 
+def transfers_in_block_range(
+    spark: SparkSession, store_path: str, lo: int = DEFAULT_BLOCK_RANGE[0], hi: int = DEFAULT_BLOCK_RANGE[1]
+) -> DataFrame:
+    """Rows of the era-partitioned store at ``store_path`` with lo <= block_number <= hi,
+    listing and reading only the era folders the range overlaps."""
+    return TransferStore(spark, store_path).read_blocks(lo, hi)
+
+
 def duplicate_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return dedup.duplicate_audit(tables.read_transfers(spark, root))

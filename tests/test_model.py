@@ -168,3 +168,16 @@ def test_scaler_by_rank_matches_small_path(spark):
     assert small.keys() == ranked.keys()
     for k in small:
         assert small[k] == pytest.approx(ranked[k])
+
+
+def test_bulk_scores_flag_the_busiest_sender(spark, sf001, scratch):
+    model_root = f"{scratch}/m2"
+    jobs.train_wallet_model(spark, sf001, model_root=model_root, clock=CLOCK)
+    risk = jobs.score_all_senders(spark, sf001, model_root=model_root, output=f"{scratch}/risk", clock=CLOCK)
+    busiest = risk.orderBy(F.desc("transaction_count"), "wallet_address").first()
+    assert busiest["threat_alert"] and busiest["ai_classification"] == "SUSPICIOUS_HIGH_VELOCITY_ANOMALY"
+    eligible = risk.where("transaction_count >= 2")
+    share = eligible.where("threat_alert").count() / eligible.count()
+    assert 0.03 <= share <= 0.08
+    assert risk.count() == risk.select("wallet_address").distinct().count()
+    assert risk.where((F.col("risk_score") < -1) | (F.col("risk_score") >= 0)).count() == 0
