@@ -15,7 +15,7 @@ from ..config import BLOCKS_PER_RUN, FIRST_BLOCK, TOKEN_CONTRACT, TRANSFER_TOPIC
 from ..operators import decode, dedup, ingest_stats, landings
 from ..session import materialize, resolve_clock, run_dir
 from .. import schemas
-from ..sources import tables
+from ..sources import node, tables
 from ..sources.commits import new_attempt
 from ..sources.store import STORED, TransferStore, write_era_partitioned
 
@@ -229,3 +229,37 @@ def ingest_progress_job(spark: SparkSession, root: str, output: str | None = Non
 def ingest_counts_job(spark: SparkSession, root: str) -> DataFrame:
     merged = landings.merge_log_landings(tables.read_raw_logs(spark, root), tables.read_raw_logs_bytes(spark, root))
     return ingest_stats.ingest_counts(merged)
+
+
+def incremental_ingest_from_node(
+    spark: SparkSession,
+    url: str,
+    store: TransferStore,
+    work: str,
+    batch_size: int = BLOCKS_PER_RUN,
+    clock: datetime | None = None,
+    first_block: int = FIRST_BLOCK,
+    source: type[node.EvmLogSource] = node.EvmLogSource,
+    **options: str,
+) -> DataFrame:
+    """One scheduled run fetching logs from a live node.
+
+    From the store's checkpoint, fetch the next ``batch_size`` blocks up to the node's tip
+    (executors fetch block ranges in parallel), append their new transfers, and append
+    blocks whose fetch failed to ``<work>/failed_fetches`` for retry: a failed block is
+    dropped whole, the others land, and the scanned range is recorded either way. Returns
+    the appended rows (none when already at the tip).
+    """
+    clock = resolve_clock(spark, clock)
+    high = store.high_block()
+    checkpoint = high if high else first_block - 1
+    tip = source(dict(url=url, **options)).chain_tip()
+    span = ingest_stats.next_block_batch(checkpoint, tip, batch_size)
+    if span is None:
+        return spark.createDataFrame([], schemas.TRANSFERS)
+    lo, hi = span
+    fetched = materialize(node.read_node_logs(spark, url, lo, hi, source=source, **options))
+    logs, failed = node.split_fetch_errors(fetched)
+    failed.withColumn("run_id", F.lit(f"{lo}-{hi}")).write.mode("append").parquet(f"{work}/failed_fetches")
+    result = ingest_logs(store, logs, clock, f"{work}/quarantine", run_id=f"{lo}-{hi}", block_range=span)
+    return result.appended

@@ -21,6 +21,8 @@ from ..operators import decode
 from ..operators.transfers import ALERT_COLUMNS
 from ..plans.ingest import ingest_logs
 from ..session import resolve_clock
+from ..session import materialize
+from ..sources import node
 from ..sources.commits import CommitLog, ensure_folder, new_attempt
 from ..sources.store import TransferStore
 
@@ -94,6 +96,41 @@ def start_ingest_stream(
     return _trigger(writer, available_now, interval).start()
 
 
+def start_node_ingest_stream(
+    spark: SparkSession,
+    url: str,
+    from_block: int,
+    store: TransferStore,
+    checkpoint: str,
+    outputs: str,
+    source: type[node.EvmLogSource] = node.EvmLogSource,
+    clock: Callable[[int], datetime] | None = None,
+    available_now: bool = False,
+    interval: str = "120 seconds",
+    **options: str,
+) -> StreamingQuery:
+    """Ingest straight from a live node: each trigger offers the blocks up to the node's
+    tip, executors fetch them by block range, failed blocks are dropped whole and appended
+    to ``<outputs>/failed_fetches`` for retry, and the rest is ingested exactly as in
+    ``start_ingest_stream`` (micro-batch ``stream-<batch_id>`` in the progress table)."""
+    spark.dataSource.register(source)
+    reader = spark.readStream.format(source.name()).option("url", url).option("from_block", str(from_block))
+    for key, value in options.items():
+        reader = reader.option(key, str(value))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        run_id = f"stream-{batch_id}"
+        when = clock(batch_id) if clock else resolve_clock(spark)
+        fetched = materialize(batch)
+        logs, failed = node.split_fetch_errors(fetched)
+        if "quarantined" not in store.phases(run_id):
+            failed.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{outputs}/failed_fetches")
+        ingest_logs(store, logs, when, f"{outputs}/{QUARANTINE}", run_id=run_id)
+
+    writer = reader.load().writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
 def read_alerts(spark: SparkSession, outputs: str, store: TransferStore) -> DataFrame:
     """Every whale alert the stream emitted (recorded attempts only)."""
     ensure_folder(spark, f"{outputs}/{ALERTS}", ALERT_READ)
