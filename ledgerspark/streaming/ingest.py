@@ -162,9 +162,15 @@ def start_counts_stream(
     interval: str = "120 seconds",
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Keep per-block log counts current as the landing streams in.
 
+    By default every log key stays in the deduplication state, which is exact however late
+    a copy lands. ``dedup_horizon`` (for example ``"7 days"``) bounds the state instead: a
+    watermark on ``landed_at`` lets keys expire that long after their first copy landed,
+    and a copy landing later than that would be counted again.
+
     ``dropDuplicates(block_number, log_index)`` keeps every log key in the state store, so
     a copy landing again, even days later, is dropped; the per-block aggregation then runs
     in update mode and each micro-batch writes the blocks it changed to
@@ -172,7 +178,11 @@ def start_counts_stream(
     ``read_counts`` keeps each block's row from its latest committed micro-batch.
     """
     commits = CommitLog(spark, f"{output}/_commits")
-    logs = read_landing(spark, landing, max_files_per_trigger, file_glob).dropDuplicates(["block_number", "log_index"])
+    logs = read_landing(spark, landing, max_files_per_trigger, file_glob)
+    if dedup_horizon:
+        logs = logs.withWatermark("landed_at", dedup_horizon).dropDuplicatesWithinWatermark(["block_number", "log_index"])
+    else:
+        logs = logs.dropDuplicates(["block_number", "log_index"])
     counts = _flags(logs, contract, topic).groupBy("block_number").agg(
         F.count(F.lit(1)).alias("logs_seen"),
         F.count_if("_event").alias("transfer_events"),

@@ -66,3 +66,18 @@ def test_stream_counts_match_batch_counts(spark, sf0001, scratch):
     raw = spark.read.schema(schemas.RAW_LOGS).parquet(f"{sf0001}/raw_logs.parquet")
     expected = ingest_stats.ingest_counts(landings.first_copy_per_log(raw))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_bounded_dedup_state_counts_the_same_within_the_horizon(spark, sf0001, scratch):
+    parts = _split_landing(spark, sf0001, scratch, 2)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for i, p in enumerate(parts):
+        _land(landing, i, p)
+    streams.start_counts_stream(
+        spark, landing, f"{scratch}/ck", f"{scratch}/counts", max_files_per_trigger=1, dedup_horizon="30 days"
+    ).awaitTermination()
+    got = streams.read_counts(spark, f"{scratch}/counts")
+    raw = spark.read.schema(schemas.RAW_LOGS).parquet(f"{sf0001}/raw_logs.parquet")
+    expected = ingest_stats.ingest_counts(landings.first_copy_per_log(raw))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
