@@ -4,7 +4,7 @@ the bookkeeping around them (checkpoint, chain tip, retries, progress, counts)."
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,8 +28,8 @@ QUARANTINE_READ = StructType(
 def read_quarantine(spark: SparkSession, quarantine_path: str, store: TransferStore) -> DataFrame:
     """Quarantined logs of every recorded ingest run (run_id column added)."""
     rows = spark.read.schema(QUARANTINE_READ).parquet(quarantine_path)
-    commits = store.progress().where(F.col("phase") == "quarantined").select(
-        F.col("run_id").alias("_r"), F.col("detail").alias("_a")
+    commits = store.progress().where(F.col("phase") == "staged").select(
+        F.col("run_id").alias("_r"), F.col("quarantine").alias("_a")
     )
     joined = rows.join(commits, (F.col("run_id") == F.col("_r")) & (F.col("attempt") == F.col("_a")), "left_semi")
     return joined.drop("attempt")
@@ -44,6 +44,7 @@ class IngestResult:
     decoded: int
     rejected: int
     inserted: int
+    phases_before: set = field(default_factory=set)
 
     @property
     def duplicate(self) -> int:
@@ -62,9 +63,9 @@ def ingest_logs(
 ) -> IngestResult:
     """Filter, keep one copy per log, validate, quarantine, keep the first log per key and
     append the keys not stored yet. Quarantined logs go to
-    ``<quarantine_path>/run_id=<id>/attempt=<attempt>``; the store's progress table records
-    the attempt, and ``read_quarantine`` shows only recorded attempts, so a retried run
-    neither duplicates nor deletes quarantined logs.
+    ``<quarantine_path>/run_id=<id>/attempt=<attempt>``; the run's ``staged`` progress row
+    records the attempt, and ``read_quarantine`` shows only recorded attempts, so a retried
+    run neither duplicates nor deletes quarantined logs.
 
     ``logs`` is in text-landing form, optionally with a ``_src`` tie-break column. The
     validated events are checkpointed once, so the quarantine write and the append share
@@ -85,15 +86,23 @@ def ingest_logs(
     )
     counts = seen.get
     run_id = run_id or uuid.uuid4().hex
-    if "quarantined" not in store.phases(run_id):
+    state = store.run_state(run_id)
+    attempt = None
+    if "staged" not in state.phases:
         attempt = new_attempt()
         rejected = decode.quarantine(checked)
         rejected.write.mode("errorifexists").parquet(f"{quarantine_path}/run_id={run_id}/attempt={attempt}")
-        store.record_progress(run_id, "quarantined", counts["lo"], counts["hi"], int(counts["rejected"]), -1, detail=attempt)
     batch = dedup.dedup_first_transfer(decode.decode_valid(checked))
-    appended = store.append(batch, clock, run_id=run_id, block_range=block_range, bounds=(counts["lo"], counts["hi"]))
+    appended = store.append(
+        batch, clock, run_id=run_id, block_range=block_range, bounds=(counts["lo"], counts["hi"]), state=state, quarantine=attempt
+    )
     return IngestResult(
-        appended.rows, int(counts["transfer_events"]), int(counts["decoded"]), int(counts["rejected"]), appended.count
+        appended.rows,
+        int(counts["transfer_events"]),
+        int(counts["decoded"]),
+        int(counts["rejected"]),
+        appended.count,
+        set(state.phases),
     )
 
 

@@ -45,6 +45,7 @@ PROGRESS = StructType(
         StructField("rows_appended", LongType()),
         StructField("max_transfer_id", LongType()),
         StructField("detail", StringType()),
+        StructField("quarantine", StringType()),
         StructField("recorded_at", TimestampType()),
     ]
 )
@@ -100,6 +101,15 @@ def write_era_partitioned(
     )
 
 
+@dataclass
+class RunState:
+    """What the progress table says about one run and the store."""
+
+    phases: dict
+    max_transfer_id: int
+    high_block: int | None
+
+
 @dataclass
 class Appended:
     """Rows of one append (as staged) and how many there are."""
@@ -155,29 +165,37 @@ class TransferStore:
             out = out.unionByName(p)
         return out
 
-    def _base_summary(self) -> tuple[int | None, int]:
-        """Greatest block and id of the read-only base, computed once per store and kept
-        as a ``base`` row of the progress table (a store's base never changes)."""
-        rows = self.progress().where(F.col("phase") == "base").limit(1).collect()
-        if rows:
-            return rows[0]["to_block"], int(rows[0]["max_transfer_id"])
-        if self.base is None:
-            return None, -1
-        top = self.base.agg(F.max("block_number"), F.max("transfer_id")).first()
-        block, tid = top[0], (-1 if top[1] is None else int(top[1]))
-        self.record_progress("base", "base", None, block, 0, tid)
-        return block, tid
-
-    def max_transfer_id(self) -> int:
-        """Greatest transfer_id stored, -1 when empty.
+    def run_state(self, run_id: str | None = None) -> "RunState":
+        """Recorded phases of ``run_id`` with the greatest stored id and block, in one
+        aggregate over the small progress table.
 
-        Every append records the greatest id it may have used, and the base's greatest id
-        is recorded once, so this reads the small progress table, never the id column of
-        the whole table.
+        The read-only base's greatest block and id are computed once and recorded as a
+        ``base`` row (a store's base never changes), so neither the ids nor the blocks of
+        the table itself are ever scanned for this.
         """
-        self._base_summary()
-        recorded = self.progress().agg(F.max("max_transfer_id")).first()[0]
-        return -1 if recorded is None else int(recorded)
+        progress = self.progress()
+        mine = F.when(F.col("run_id") == F.lit(run_id), F.struct(*PROGRESS.fieldNames()))
+        row = progress.agg(
+            F.max("max_transfer_id").alias("top_id"),
+            F.max("to_block").alias("top_block"),
+            F.max(F.when(F.col("phase") == "base", F.lit(1))).alias("has_base"),
+            F.collect_list(mine).alias("mine"),
+        ).first()
+        top_id = -1 if row["top_id"] is None else int(row["top_id"])
+        top_block = row["top_block"]
+        if self.base is not None and row["has_base"] is None:
+            base = self.base.agg(F.max("block_number"), F.max("transfer_id")).first()
+            base_block, base_id = base[0], (-1 if base[1] is None else int(base[1]))
+            self.record_progress("base", "base", None, base_block, 0, base_id)
+            top_id = max(top_id, base_id)
+            if base_block is not None:
+                top_block = base_block if top_block is None else max(top_block, base_block)
+        phases = {r["phase"]: r for r in row["mine"]} if run_id is not None else {}
+        return RunState(phases, top_id, top_block)
+
+    def max_transfer_id(self) -> int:
+        """Greatest transfer_id stored, -1 when empty (from the progress table)."""
+        return self.run_state().max_transfer_id
 
     def high_block(self) -> int | None:
         """Greatest block stored or recorded as scanned (None for an empty store).
@@ -185,8 +203,7 @@ class TransferStore:
         Appended rows always lie inside a recorded range, so the progress table alone
         answers this without scanning the table.
         """
-        self._base_summary()
-        return self.progress().agg(F.max("to_block")).first()[0]
+        return self.run_state().high_block
 
     def progress(self) -> DataFrame:
         """Recorded appends: run id, block range, rows appended, greatest id, time."""
@@ -221,10 +238,6 @@ class TransferStore:
         """Rows appended under ``path`` (the base excluded)."""
         return self._appended().select(*schemas.TRANSFER_COLUMNS)
 
-    def _phases(self, run_id: str) -> set[str]:
-        rows = self.progress().where(F.col("run_id") == run_id).select("phase").distinct().collect()
-        return {r[0] for r in rows}
-
     def append(
         self,
         batch: DataFrame,
@@ -232,6 +245,8 @@ class TransferStore:
         run_id: str | None = None,
         block_range: tuple[int, int] | None = None,
         bounds: tuple[int | None, int | None] | None = None,
+        state: "RunState | None" = None,
+        quarantine: str | None = None,
     ) -> "Appended":
         """Append the not-yet-stored keys of ``batch`` and return the rows of this run.
 
@@ -250,10 +265,13 @@ class TransferStore:
         ``appended`` only returns them. Progress is recorded only after the data it
         describes is written. ``bounds`` may give known block bounds of ``batch`` (any
         enclosing range works) to save a pass; ``block_range`` is the range recorded as
-        scanned, when it differs from the data's.
+        scanned, when it differs from the data's. ``state`` may pass the run's state read
+        just before (saving a read); ``quarantine`` names the attempt folder of the run's
+        quarantined logs, recorded together with the staging folder.
         """
         run_id = run_id or uuid.uuid4().hex
-        done = self.phases(run_id)
+        state = state or self.run_state(run_id)
+        done = state.phases
         if "appended" in done:
             staging = done["staged"]["detail"]
             return Appended(self.spark.read.schema(schemas.TRANSFERS).parquet(staging), int(done["appended"]["rows_appended"]))
@@ -267,14 +285,14 @@ class TransferStore:
             staging = f"{self.path}/_staging/{run_id}/{new_attempt()}"
             batch = materialize(batch)
             lo, hi = bounds if bounds is not None else block_bounds(batch)
-            floor = self.max_transfer_id() + 1
+            floor = state.max_transfer_id + 1
             self.new_rows(batch, clock, lo, hi, next_free_id=floor).write.mode("errorifexists").parquet(staging)
             stats = self.spark.read.schema(schemas.TRANSFERS).parquet(staging).agg(
                 F.count(F.lit(1)), F.max("transfer_id")
             ).first()
             n, top = int(stats[0]), max(stats[1] if stats[1] is not None else -1, floor - 1)
             rec_lo, rec_hi = block_range if block_range is not None else (lo, hi)
-            self.record_progress(run_id, "staged", rec_lo, rec_hi, n, top, detail=staging)
+            self.record_progress(run_id, "staged", rec_lo, rec_hi, n, top, detail=staging, quarantine=quarantine)
         staged = self.spark.read.schema(schemas.TRANSFERS).parquet(staging)
         if n:
             to_write = staged
@@ -287,13 +305,21 @@ class TransferStore:
 
     def phases(self, run_id: str) -> dict:
         """Recorded phases of ``run_id``: {phase: progress row}."""
-        return {r["phase"]: r for r in self.progress().where(F.col("run_id") == run_id).collect()}
+        return self.run_state(run_id).phases
 
     def record_progress(
-        self, run_id: str, phase: str, lo: int | None, hi: int | None, rows: int, max_id: int, detail: str | None = None
+        self,
+        run_id: str,
+        phase: str,
+        lo: int | None,
+        hi: int | None,
+        rows: int,
+        max_id: int,
+        detail: str | None = None,
+        quarantine: str | None = None,
     ) -> None:
-        row = [(run_id, phase, lo, hi, int(rows), int(max_id), detail, datetime.now(timezone.utc))]
+        row = [(run_id, phase, lo, hi, int(rows), int(max_id), detail, quarantine, datetime.now(timezone.utc))]
         self.spark.createDataFrame(row, PROGRESS).coalesce(1).write.mode("append").parquet(f"{self.path}/_progress")
 
 
-__all__ = ["KEY", "STORED", "Appended", "TransferStore", "era_label", "era_labels_for_range", "write_era_partitioned"]
+__all__ = ["KEY", "STORED", "Appended", "RunState", "TransferStore", "era_label", "era_labels_for_range", "write_era_partitioned"]

@@ -79,7 +79,7 @@ def start_ingest_stream(
         run_id = f"stream-{batch_id}"
         when = clock(batch_id) if clock else resolve_clock(spark)
         result = ingest_logs(store, batch, when, f"{outputs}/{QUARANTINE}", run_id=run_id)
-        if "alerted" in store.phases(run_id):
+        if "alerted" in result.phases_before:
             return
         whales = result.appended.where(F.col("adjusted_amount") >= F.lit(threshold)).select(
             *ALERT_COLUMNS[:4], F.col("adjusted_amount").cast("double").alias("amount_usd"), "ingested_at"
@@ -123,7 +123,7 @@ def start_node_ingest_stream(
         when = clock(batch_id) if clock else resolve_clock(spark)
         fetched = materialize(batch)
         logs, failed = node.split_fetch_errors(fetched)
-        if "quarantined" not in store.phases(run_id):
+        if "staged" not in store.phases(run_id):
             failed.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{outputs}/failed_fetches")
         ingest_logs(store, logs, when, f"{outputs}/{QUARANTINE}", run_id=run_id)
 
