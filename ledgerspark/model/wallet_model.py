@@ -162,7 +162,9 @@ class Training:
     metadata: DataFrame
 
 
-def threshold_of(scores: DataFrame, contamination: float = CONTAMINATION, approx: bool = False) -> DataFrame:
+def threshold_of(
+    scores: DataFrame, contamination: float = CONTAMINATION, approx: bool = False, n: int | None = None
+) -> DataFrame:
     """One row: the contamination quantile of the scores, profile count and flagged count.
 
     The exact quantile is computed in one task for small score tables and by distributed
@@ -172,7 +174,7 @@ def threshold_of(scores: DataFrame, contamination: float = CONTAMINATION, approx
         q = F.percentile_approx("risk_score", contamination, scaler.APPROX_ACCURACY)
         threshold = scores.agg(q.cast("double").alias("threshold")).first()["threshold"]
     else:
-        threshold = quantiles.exact_quantiles(scores, ["risk_score"], [contamination])["risk_score"][0]
+        threshold = quantiles.exact_quantiles(scores, ["risk_score"], [contamination], n=n)["risk_score"][0]
     return scores.agg(
         F.lit(threshold).cast("double").alias("threshold"),
         F.count(F.lit(1)).alias("profiles"),
@@ -203,7 +205,7 @@ def train(
     nodes_df = materialize(nodes_df)
     forest = iforest.Forest.from_nodes(nodes_df.toPandas(), psi)
     scores = materialize(scaled.select("wallet_address", iforest.score_column(spark, forest).alias("risk_score")))
-    decision = threshold_of(scores, contamination).first()
+    decision = threshold_of(scores, contamination, n=n).first()
     model = WalletModel(
         params, forest, decision["threshold"], model_version_for(clock), int(decision["profiles"]), int(decision["flagged"])
     )
