@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import FEATURES
-from ..session import materialize
 from . import quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -25,20 +24,12 @@ def _quartiles(c: str, approx: bool) -> F.Column:
     return F.percentile(F.col(c), F.lit(QUARTILES))
 
 
-def _per_feature(stats: DataFrame, fields: list[tuple[str, str]], features=FEATURES) -> DataFrame:
-    """Reshape one wide statistics row into one row per feature (no shuffle)."""
-    rows = [
-        F.struct(F.lit(f).alias("feature"), *[F.col(f"{f}__{name}").alias(name) for name, _ in fields])
-        for f in features
-    ]
-    return stats.select(F.inline(F.array(*rows)))
-
-
 def feature_summary(features: DataFrame, feature_cols=FEATURES, in_task_limit: int = quantiles.IN_TASK_LIMIT) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max of each feature.
 
     One global aggregate computes the moments of all features (partial aggregates per task,
-    merged once); the quartiles come from ``quantiles.exact_quantiles``.
+    merged once); the quartiles come from ``quantiles.exact_quantiles``. The result is three
+    rows built from those values.
     """
     aggs = []
     for f in feature_cols:
@@ -49,14 +40,17 @@ def feature_summary(features: DataFrame, feature_cols=FEATURES, in_task_limit: i
             F.min(f).cast("double").alias(f"{f}__min"),
             F.max(f).cast("double").alias(f"{f}__max"),
         ]
-    wide = materialize(features.agg(*aggs))
-    profiles = max(int(wide.first()[f"{f}__count"]) for f in feature_cols)
+    moments = features.agg(*aggs).first()
+    profiles = max(int(moments[f"{f}__count"]) for f in feature_cols)
     qv = quantiles.exact_quantiles(features, list(feature_cols), QUARTILES, n=profiles, limit=in_task_limit)
+    rows = []
     for f in feature_cols:
-        for name, v in zip(("p25", "p50", "p75"), qv[f]):
-            wide = wide.withColumn(f"{f}__{name}", F.lit(v).cast("double"))
-    names = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
-    return _per_feature(wide, [(name, "") for name in names], feature_cols)
+        p25, p50, p75 = qv[f]
+        rows.append(
+            (f, int(moments[f"{f}__count"]), moments[f"{f}__mean"], moments[f"{f}__std"], moments[f"{f}__min"], p25, p50, p75, moments[f"{f}__max"])
+        )
+    schema = "feature string, count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double"
+    return features.sparkSession.createDataFrame(rows, schema)
 
 
 def robust_scaler_fit(
