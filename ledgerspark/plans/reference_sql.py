@@ -236,9 +236,10 @@ SELECT * FROM transfers ORDER BY amount_usd DESC, transfer_id DESC LIMIT 25
 """
 
 TRANSFERS_IN_TIME_RANGE_SQL = """
-SELECT * FROM transfers
-WHERE ingested_at >= TIMESTAMPTZ '2026-06-22 00:00:00+00' AND ingested_at < TIMESTAMPTZ '2026-06-24 00:00:00+00'
-ORDER BY ingested_at DESC, transfer_id DESC
+WITH period AS (SELECT max(ingested_at) + INTERVAL 1 MICROSECOND AS period_end FROM transfers)
+SELECT t.* FROM transfers t, period
+WHERE t.ingested_at >= period_end - INTERVAL 1 DAY AND t.ingested_at < period_end
+ORDER BY t.ingested_at DESC, t.transfer_id DESC
 """
 
 ERA_LABELS_SQL = """

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import LARGEST_DEFAULT_N, WHALE_DEFAULT_LIMIT, WHALE_THRESHOLD_USD
 from ..operators import dedup, transfers
 from ..sources import tables
 from ..sources.store import TransferStore
 
-# Default reporting period of the time-range report (half-open, UTC).
-DEFAULT_PERIOD = (datetime(2026, 6, 22, tzinfo=timezone.utc), datetime(2026, 6, 24, tzinfo=timezone.utc))
+# Length of the default period of the time-range report: the most recent day of ingestion.
+DEFAULT_WINDOW = timedelta(days=1)
 # Default block range of the block-range report; it crosses the era 47 / era 48 boundary.
 DEFAULT_BLOCK_RANGE = (47_990_000, 48_010_000)
 
@@ -35,9 +36,24 @@ def largest_transfers_job(spark: SparkSession, root: str, n: int = LARGEST_DEFAU
 
 
 def transfers_in_time_range_job(
-    spark: SparkSession, root: str, start: datetime = DEFAULT_PERIOD[0], end: datetime = DEFAULT_PERIOD[1]
+    spark: SparkSession,
+    root: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    window: timedelta = DEFAULT_WINDOW,
 ) -> DataFrame:
-    return transfers.transfers_in_time_range(tables.read_transfers(spark, root), start, end)
+    """Stored rows ingested in [start, end), newest first. Without a period, the report
+    covers the most recent ``window`` of ingestion: it ends just after the newest
+    ``ingested_at`` (one scalar aggregate) and starts ``window`` earlier."""
+    stored = tables.read_transfers(spark, root)
+    if start is None or end is None:
+        newest = stored.agg(F.max("ingested_at")).first()[0]
+        if newest is None:
+            empty = datetime(1970, 1, 1, tzinfo=timezone.utc)
+            return transfers.transfers_in_time_range(stored, empty, empty)
+        end = newest + timedelta(microseconds=1)
+        start = end - window
+    return transfers.transfers_in_time_range(stored, start, end)
 
 
 def transfers_in_block_range(
