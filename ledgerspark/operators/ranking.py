@@ -24,8 +24,8 @@ def with_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> D
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    sizes = dict(tagged.groupBy("_pid").count().collect())
-    n_parts = ordered.rdd.getNumPartitions()
+    sizes = dict(tagged.groupBy("_pid").count().collect())  # one row per non-empty partition
+    n_parts = max(sizes) + 1 if sizes else 0
     offsets, running = [], 0
     for pid in range(n_parts):
         offsets.append(running)

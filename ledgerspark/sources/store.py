@@ -81,21 +81,22 @@ def write_era_partitioned(
 ) -> None:
     """Write transfer rows under ``path`` partitioned by era.
 
-    Rows are range-partitioned on block_number and sorted inside each task, so each task
+    Rows are range-partitioned on block_number into about ``rows_per_file`` rows per task
+    (the row count is taken when not given) and sorted inside each task, so each task
     writes one contiguous block range (one or two era folders) and every file has tight
-    block_number min/max statistics for row-group skipping.
+    block_number min/max statistics for row-group skipping. ``maxRecordsPerFile`` caps
+    file size whatever the partitioning.
     """
+    rows_per_file = rows_per_file or ROWS_PER_FILE
     with_era = rows.select(*schemas.TRANSFER_COLUMNS, era_label(F.col("block_number")).alias("era"))
-    if rows_per_file:
-        n = rows.count() if n_rows is None else n_rows
-        files = max(1, -(-n // rows_per_file))
-        # One file needs no range shuffle (and no sampling job to find range bounds).
-        with_era = with_era.coalesce(1) if files == 1 else with_era.repartitionByRange(files, "block_number")
-    else:
-        with_era = with_era.repartitionByRange("block_number")
+    n = rows.count() if n_rows is None else n_rows
+    files = max(1, -(-n // rows_per_file))
+    # One file needs no range shuffle (and no sampling job to find range bounds).
+    with_era = with_era.coalesce(1) if files == 1 else with_era.repartitionByRange(files, "block_number")
     (
         with_era.sortWithinPartitions("era", "block_number", "log_index")
         .write.mode(mode)
+        .option("maxRecordsPerFile", rows_per_file)
         .partitionBy("era")
         .parquet(path)
     )
