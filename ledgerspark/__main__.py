@@ -2,6 +2,7 @@
 
     python -m ledgerspark <job> --tables <folder> [--output <new folder>] [--show N]
                           [--master local[8]] [--clock 2026-07-20T00:00:00+00:00]
+                          [--param NAME=VALUE ...]
 
 ``--tables`` names the folder of input tables; for ``transfers_in_block_range`` it names an
 era-partitioned store folder instead. The job's result is written as Parquet to ``--output`` (which must not exist yet) or its
@@ -81,9 +82,19 @@ JOBS = {
     "system_stats": status.system_stats_job,
     "retrain_signal": status.retrain_signal_job,
     "model_metadata_read": status.model_metadata_read_job,
+    "retrain_if_grown": model.retrain_if_grown,
 }
 
 
+def _params(pairs: list[str]) -> dict:
+    """NAME=VALUE pairs as keyword arguments; integer values become ints."""
+    out = {}
+    for pair in pairs:
+        name, _, value = pair.partition("=")
+        out[name] = int(value) if value.lstrip("-").isdigit() else value
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ledgerspark", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", choices=sorted(JOBS))
@@ -92,6 +103,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
     parser.add_argument("--clock", help="pinned run time (ISO-8601) for ingestion and scoring stamps")
+    parser.add_argument(
+        "--param",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="keyword argument of the job, e.g. model_root=/data/models or batch_size=20 (repeatable)",
+    )
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -102,7 +120,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.clock:
         spark.conf.set(CLOCK_CONF, args.clock)
-    result = JOBS[args.job](spark, args.tables)
+    result = JOBS[args.job](spark, args.tables, **_params(args.param))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

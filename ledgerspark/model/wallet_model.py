@@ -127,6 +127,17 @@ class WalletModel:
         metadata.coalesce(1).write.mode("errorifexists").json(f"{path}/metadata")
         return path
 
+    @staticmethod
+    def versions(spark: SparkSession, root: str) -> DataFrame:
+        """Metadata of every complete saved version under ``root``, in the column order of a
+        model-versions table (empty when nothing is saved)."""
+        meta_path = f"{root.rstrip('/')}/*/metadata"
+        try:
+            meta = spark.read.schema(schemas.MODEL_METADATA).json(meta_path)
+        except AnalysisException:
+            return spark.createDataFrame([], schemas.MODEL_VERSIONS)
+        return meta.select(*schemas.MODEL_VERSIONS.fieldNames())
+
     @classmethod
     def load(cls, spark: SparkSession, root: str, version: str | None = None) -> "WalletModel":
         """Load the given version, or the greatest complete one. Raises ModelUnavailable."""

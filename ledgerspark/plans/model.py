@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import CONTAMINATION, MIN_TRAINING_PROFILES
+from ..config import CONTAMINATION, MIN_TRAINING_PROFILES, RETRAIN_GROWTH
 from ..model import forest as iforest
 from ..model import scaler
 from ..model.wallet_model import ModelUnavailable, WalletModel, metadata_frame, threshold_of, train
-from ..operators import wallets
+from ..operators import status, wallets
 from ..schemas import MODEL_METADATA
 from ..session import materialize, resolve_clock, run_dir
 from ..sources import tables
@@ -189,3 +189,21 @@ def wallet_risk(
         F.when(found, F.col("threat_alert")).alias("threat_alert"),
         F.lit(clock).cast("timestamp").alias("evaluated_at"),
     )
+
+
+def retrain_if_grown(
+    spark: SparkSession,
+    root: str,
+    model_root: str,
+    clock: datetime | None = None,
+    growth_limit: float = RETRAIN_GROWTH,
+) -> DataFrame:
+    """Train a new version under ``model_root`` only when the retrain signal fires: eligible
+    wallets grew more than ``growth_limit`` beyond the newest saved version's profile count,
+    or no version is saved. Returns the new metadata row, or no row."""
+    signal = status.retrain_signal(
+        tables.read_transfers(spark, root), WalletModel.versions(spark, model_root), growth_limit, spark=spark
+    ).first()
+    if not signal["retrain"]:
+        return spark.createDataFrame([], MODEL_METADATA)
+    return train_wallet_model(spark, root, model_root=model_root, clock=clock)

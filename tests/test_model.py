@@ -181,3 +181,14 @@ def test_bulk_scores_flag_the_busiest_sender(spark, sf001, scratch):
     assert 0.03 <= share <= 0.08
     assert risk.count() == risk.select("wallet_address").distinct().count()
     assert risk.where((F.col("risk_score") < -1) | (F.col("risk_score") >= 0)).count() == 0
+
+
+def test_retrain_only_when_grown(spark, sf001, scratch):
+    root = f"{scratch}/models"
+    first = jobs.retrain_if_grown(spark, sf001, root, clock=CLOCK)
+    assert first.count() == 1  # no saved version yet
+    versions = WalletModel.versions(spark, root).collect()
+    assert [v["model_version"] for v in versions] == ["v20260701_1230"]
+    later = datetime(2026, 7, 2, tzinfo=timezone.utc)
+    assert jobs.retrain_if_grown(spark, sf001, root, clock=later).count() == 0  # no growth since
+    assert WalletModel.versions(spark, f"{scratch}/none").count() == 0
