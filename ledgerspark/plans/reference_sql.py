@@ -435,3 +435,33 @@ SELECT eligible_wallets, row_count AS trained_on,
   row_count = 0 OR (eligible_wallets - row_count)::DOUBLE / row_count > 0.2 AS retrain
 FROM e, m
 """
+
+# Queries stamped with the run clock: ``$clock`` stands for the clock as an ISO-8601 text.
+
+WHALE_ALERTS_FROM_LOGS_SQL_AT_CLOCK = f"""
+WITH {_EVENTS}, {_checked('ev')}, {_DECODED}
+SELECT block_number, transaction_hash, sender_address, receiver_address,
+  CAST(adjusted_amount AS DOUBLE) AS amount_usd, TIMESTAMPTZ '$clock' AS ingested_at
+FROM first WHERE adjusted_amount >= 50000
+ORDER BY block_number DESC, log_index DESC LIMIT 25
+"""
+
+SYSTEM_STATS_SQL_AT_CLOCK = f"""
+WITH t AS ({TOTAL_RECORDS_SQL}), e AS ({ELIGIBLE_WALLETS_SQL}), m AS ({MODEL_METADATA_READ_SQL})
+SELECT total_records, eligible_wallets, model_version, trained_at AS model_trained_at,
+  row_count AS model_wallets_trained_on, TIMESTAMPTZ '$clock' AS timestamp
+FROM t, e, m
+"""
+
+# Rows a backfill of both landings appends, without transfer_id (new ids are free values).
+BACKFILL_ROWS_SQL_AT_CLOCK = f"""
+WITH {_BOTH},
+evb AS (SELECT * FROM merged WHERE lower(address) = '{_C}' AND lower(topics[1]) = '{_T}'),
+{_checked('evb')}, {_DECODED}
+SELECT f.block_number, f.transaction_hash, f.sender_address, f.receiver_address, f.raw_amount,
+  f.adjusted_amount, f.amount_usd, TIMESTAMPTZ '$clock' AS ingested_at, f.log_index
+FROM first f
+WHERE NOT EXISTS (
+  SELECT 1 FROM transfers t WHERE t.block_number = f.block_number AND t.transaction_hash = f.transaction_hash
+)
+"""
