@@ -194,16 +194,20 @@ def wallet_risk(
 def retrain_if_grown(
     spark: SparkSession,
     root: str,
-    model_root: str,
+    model_root: str | None = None,
     clock: datetime | None = None,
     growth_limit: float = RETRAIN_GROWTH,
 ) -> DataFrame:
-    """Train a new version under ``model_root`` only when the retrain signal fires: eligible
-    wallets grew more than ``growth_limit`` beyond the newest saved version's profile count,
-    or no version is saved. Returns the new metadata row, or no row."""
-    signal = status.retrain_signal(
-        tables.read_transfers(spark, root), WalletModel.versions(spark, model_root), growth_limit, spark=spark
-    ).first()
+    """Train a new model version only when the retrain signal fires: eligible wallets grew
+    more than ``growth_limit`` beyond the newest version's profile count, or there is no
+    version. Versions are those saved under ``model_root``, or, without a model root, the
+    tables' ``model_versions`` record (the new version then goes to a new folder below the
+    shared folder). Returns the new metadata row, or no row."""
+    if model_root is not None:
+        versions = WalletModel.versions(spark, model_root)
+    else:
+        versions = tables.read_model_versions(spark, root)
+    signal = status.retrain_signal(tables.read_transfers(spark, root), versions, growth_limit, spark=spark).first()
     if not signal["retrain"]:
         return spark.createDataFrame([], MODEL_METADATA)
     return train_wallet_model(spark, root, model_root=model_root, clock=clock)
