@@ -138,8 +138,8 @@ def fit_forest(
 ) -> tuple[DataFrame, int]:
     """Fit the forest; returns the node table (a DataFrame) and psi."""
     n = scaled.count() if n is None else n
-    if n == 0:
-        raise ValueError("cannot fit an isolation forest on no rows")
+    if n < 2:
+        raise ValueError("an isolation forest needs at least two rows")
     psi = sample_size(n, max_samples)
     depth_cap = max_depth(psi)
     sample = tree_samples(scaled.select(key, *feature_cols), n, n_trees, max_samples, seed, key)
@@ -201,12 +201,13 @@ class Forest:
         return -np.power(2.0, -self.path_lengths(X) / average_path_length(self.psi))
 
 
-def score_column(spark, forest: Forest, feature_cols=FEATURES) -> F.Column:
+def score_column(spark, forest: Forest, feature_cols=FEATURES, shared=None) -> F.Column:
     """A vectorised (Arrow-batched) pandas UDF column computing each row's risk score.
 
-    The forest arrays are broadcast once per executor rather than shipped with every task.
+    The forest arrays are broadcast once per executor rather than shipped with every task;
+    pass ``shared`` to reuse an existing broadcast of ``forest``.
     """
-    shared = spark.sparkContext.broadcast(forest)
+    shared = shared if shared is not None else spark.sparkContext.broadcast(forest)
 
     @F.pandas_udf(DoubleType())
     def risk_score(*cols: pd.Series) -> pd.Series:

@@ -102,8 +102,10 @@ class WalletModel:
         raw = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in FEATURES]
         scaled_cols = [(c - F.lit(self.params[f][0])) / F.lit(self.params[f][1]) for c, f in zip(raw, FEATURES)]
         tmp = features.select("*", *[c.alias(f"_s_{f}") for c, f in zip(scaled_cols, FEATURES)])
+        if getattr(self, "_shared", None) is None:
+            self._shared = spark.sparkContext.broadcast(self.forest)
         scored = tmp.withColumn(
-            "risk_score", iforest.score_column(spark, self.forest, [f"_s_{f}" for f in FEATURES])
+            "risk_score", iforest.score_column(spark, self.forest, [f"_s_{f}" for f in FEATURES], shared=self._shared)
         )
         return scored.drop(*[f"_s_{f}" for f in FEATURES])
 
