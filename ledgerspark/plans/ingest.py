@@ -59,18 +59,40 @@ def ingest_logs(
     block_range: tuple[int, int] | None = None,
     contract: str = TOKEN_CONTRACT,
     topic: str = TRANSFER_TOPIC,
+    remember_logs: bool = False,
 ) -> IngestResult:
-    """Filter, keep one copy per log, validate, quarantine, keep the first log per key and
-    append the keys not stored yet. Quarantined logs go to
-    ``<quarantine_path>/run_id=<id>/attempt=<attempt>``; the run's ``staged`` progress row
-    records the attempt, and ``read_quarantine`` shows only recorded attempts, so a retried
-    run neither duplicates nor deletes quarantined logs.
-
+    """Keep one copy per log (the earliest landed; a text copy wins a tie), keep the
+    Transfer events, validate, quarantine, keep the first log per key and append the keys
+    not stored yet.
+
+    Copies are reduced before the event filter, so a log whose earliest copy is not a
+    valid Transfer event is not taken from a later copy either. With ``remember_logs``
+    (streaming), log keys taken by earlier runs are skipped and this run's keys are
+    remembered, so the rule also holds when a log's copies land in different runs.
+
+    Quarantined logs go to ``<quarantine_path>/run_id=<id>/attempt=<attempt>``; the run's
+    ``staged`` progress row records the attempt, and ``read_quarantine`` shows only
+    recorded attempts, so a retried run neither duplicates nor deletes quarantined logs.
     ``logs`` is in text-landing form, optionally with a ``_src`` tie-break column. The
     validated events are checkpointed once, so the quarantine write and the append share
     one decode pass; the counts come from an observation on that checkpoint.
     """
-    events = landings.first_copy_per_log(decode.transfer_event_filter(logs, contract, topic))
+    run_id = run_id or uuid.uuid4().hex
+    state = store.run_state(run_id)
+    staged = "staged" in state.phases
+    first = landings.first_copy_per_log(logs)
+    seen_attempt = None
+    if remember_logs:
+        bounds = Observation("bounds")
+        first = materialize(first.observe(bounds, F.min("block_number").alias("lo"), F.max("block_number").alias("hi")))
+        b = bounds.get
+        if b["lo"] is not None:
+            seen_before = store.seen_logs(b["lo"], b["hi"], exclude_run=run_id)
+            first = first.join(seen_before, ["block_number", "log_index"], "left_anti")
+        if not staged:
+            seen_attempt = new_attempt()
+            store.remember_logs(first.select("block_number", "log_index"), run_id, seen_attempt)
+    events = decode.transfer_event_filter(first, contract, topic)
     seen = Observation("ingest")
     checked = materialize(
         decode.with_checks(events).observe(
@@ -83,16 +105,21 @@ def ingest_logs(
         )
     )
     counts = seen.get
-    run_id = run_id or uuid.uuid4().hex
-    state = store.run_state(run_id)
     attempt = None
-    if "staged" not in state.phases:
+    if not staged:
         attempt = new_attempt()
         rejected = decode.quarantine(checked)
         rejected.write.mode("errorifexists").parquet(f"{quarantine_path}/run_id={run_id}/attempt={attempt}")
     batch = dedup.dedup_first_transfer(decode.decode_valid(checked))
     appended = store.append(
-        batch, clock, run_id=run_id, block_range=block_range, bounds=(counts["lo"], counts["hi"]), state=state, quarantine=attempt
+        batch,
+        clock,
+        run_id=run_id,
+        block_range=block_range,
+        bounds=(counts["lo"], counts["hi"]),
+        state=state,
+        quarantine=attempt,
+        seen_logs=seen_attempt,
     )
     return IngestResult(
         appended.rows,

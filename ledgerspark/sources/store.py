@@ -46,9 +46,11 @@ PROGRESS = StructType(
         StructField("max_transfer_id", LongType()),
         StructField("detail", StringType()),
         StructField("quarantine", StringType()),
+        StructField("seen_logs", StringType()),
         StructField("recorded_at", TimestampType()),
     ]
 )
+SEEN_LOGS = "block_number long, log_index int, era string, run_id string, attempt string"
 # Rows per output file of an append; bounds file size independently of the batch size.
 ROWS_PER_FILE = 2_000_000
 
@@ -235,6 +237,35 @@ class TransferStore:
         offset = max(0, floor - (lo << LOG_INDEX_BITS))
         return stamp_transfers(fresh, clock, offset)
 
+    # -- log keys seen by streaming runs ------------------------------------------------
+    def remember_logs(self, keys: DataFrame, run_id: str, attempt: str) -> None:
+        """Write the (block_number, log_index) keys a run has taken its copy of, as one
+        attempt folder per era; the run's ``staged`` record makes the attempt visible."""
+        folder = f"{self.path}/_seen_logs"
+        (
+            keys.select("block_number", "log_index", era_label(F.col("block_number")).alias("era"))
+            .withColumn("run_id", F.lit(run_id))
+            .withColumn("attempt", F.lit(attempt))
+            .write.mode("append")
+            .partitionBy("era", "run_id", "attempt")
+            .parquet(folder)
+        )
+
+    def seen_logs(self, lo: int, hi: int, exclude_run: str | None = None) -> DataFrame:
+        """Log keys of blocks lo..hi taken by other committed streaming runs (era folders
+        outside the range are pruned); ``exclude_run`` leaves out one run's own keys."""
+        folder = f"{self.path}/_seen_logs"
+        ensure_folder(self.spark, folder, SEEN_LOGS)
+        keys = self.spark.read.schema(SEEN_LOGS).parquet(folder).where(
+            F.col("era").isin(*era_labels_for_range(lo, hi)) & F.col("block_number").between(lo, hi)
+        )
+        staged = self.progress().where(F.col("phase") == "staged")
+        if exclude_run is not None:
+            staged = staged.where(F.col("run_id") != exclude_run)
+        commits = staged.select(F.col("run_id").alias("_r"), F.col("seen_logs").alias("_a"))
+        cond = (F.col("run_id") == F.col("_r")) & (F.col("attempt") == F.col("_a"))
+        return keys.join(commits, cond, "left_semi").select("block_number", "log_index")
+
     def appended(self) -> DataFrame:
         """Rows appended under ``path`` (the base excluded)."""
         return self._appended().select(*schemas.TRANSFER_COLUMNS)
@@ -248,6 +279,7 @@ class TransferStore:
         bounds: tuple[int | None, int | None] | None = None,
         state: "RunState | None" = None,
         quarantine: str | None = None,
+        seen_logs: str | None = None,
     ) -> "Appended":
         """Append the not-yet-stored keys of ``batch`` and return the rows of this run.
 
@@ -293,7 +325,9 @@ class TransferStore:
             ).first()
             n, top = int(stats[0]), max(stats[1] if stats[1] is not None else -1, floor - 1)
             rec_lo, rec_hi = block_range if block_range is not None else (lo, hi)
-            self.record_progress(run_id, "staged", rec_lo, rec_hi, n, top, detail=staging, quarantine=quarantine)
+            self.record_progress(
+                run_id, "staged", rec_lo, rec_hi, n, top, detail=staging, quarantine=quarantine, seen_logs=seen_logs
+            )
         staged = self.spark.read.schema(schemas.TRANSFERS).parquet(staging)
         if n:
             to_write = staged
@@ -318,8 +352,9 @@ class TransferStore:
         max_id: int,
         detail: str | None = None,
         quarantine: str | None = None,
+        seen_logs: str | None = None,
     ) -> None:
-        row = [(run_id, phase, lo, hi, int(rows), int(max_id), detail, quarantine, datetime.now(timezone.utc))]
+        row = [(run_id, phase, lo, hi, int(rows), int(max_id), detail, quarantine, seen_logs, datetime.now(timezone.utc))]
         self.spark.createDataFrame(row, PROGRESS).coalesce(1).write.mode("append").parquet(f"{self.path}/_progress")
 
 

@@ -78,7 +78,7 @@ def start_ingest_stream(
     def run(batch: DataFrame, batch_id: int) -> None:
         run_id = f"stream-{batch_id}"
         when = clock(batch_id) if clock else resolve_clock(spark)
-        result = ingest_logs(store, batch, when, f"{outputs}/{QUARANTINE}", run_id=run_id)
+        result = ingest_logs(store, batch, when, f"{outputs}/{QUARANTINE}", run_id=run_id, remember_logs=True)
         if "alerted" in result.phases_before:
             return
         whales = result.appended.where(F.col("adjusted_amount") >= F.lit(threshold)).select(
@@ -125,7 +125,7 @@ def start_node_ingest_stream(
         logs, failed = node.split_fetch_errors(fetched)
         if "staged" not in store.phases(run_id):
             failed.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{outputs}/failed_fetches")
-        ingest_logs(store, logs, when, f"{outputs}/{QUARANTINE}", run_id=run_id)
+        ingest_logs(store, logs, when, f"{outputs}/{QUARANTINE}", run_id=run_id, remember_logs=True)
 
     writer = reader.load().writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()

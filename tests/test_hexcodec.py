@@ -100,3 +100,19 @@ def test_wallet_shapes(spark):
     df = spark.createDataFrame([(good,)] + [(b,) for b in bad], "w string")
     flags = [r[0] for r in df.select(wallet_is_valid(F.col("w"))).collect()]
     assert flags == [True] + [False] * len(bad)
+
+
+def _lenient(topic):
+    """The lenient address rule stated in plain Python."""
+    if topic is None:
+        return None
+    body = topic.replace("0x", "").replace("0X", "")
+    return "0x" + body[-40:].lower()
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789abcdefABCDEFxXz ", max_size=80)), min_size=1, max_size=25))
+def test_lenient_addresses_agree_with_python(spark, topics):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(topics)], "i int, t string")
+    got = {r["i"]: r["a"] for r in df.select("i", hx.lenient_address(F.col("t")).alias("a")).collect()}
+    assert got == {i: _lenient(t) for i, t in enumerate(topics)}

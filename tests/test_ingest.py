@@ -176,3 +176,24 @@ def test_global_row_number_matches_sorting(spark):
     expected = sorted(((r["k"], r["v"]) for r in df.collect()), key=lambda x: (-x[0], x[1]))
     assert [(r["k"], r["v"]) for r in sorted(ranked, key=lambda r: r["rank"])] == expected
     assert sorted(r["rank"] for r in ranked) == list(range(1, 2001))
+
+
+def test_earliest_copy_decides_even_when_a_later_copy_is_valid(spark, scratch):
+    good = log(50_000_030, 4, "aa", 9, landed=CLOCK)
+    # Made-up broken copy for the test: same log, landed earlier, without topics.
+    broken = good[:4] + (None,) + good[5:6] + (T0,)
+    store = TransferStore(spark, f"{scratch}/t", base=empty_transfers(spark))
+    res = ingest_logs(store, frame(spark, [good, broken]), CLOCK, f"{scratch}/q")
+    assert res.inserted == 0 and res.transfer_events == 0
+
+
+def test_streaming_runs_remember_logs_taken_earlier(spark, scratch):
+    good = log(50_000_040, 2, "bb", 11, landed=CLOCK)
+    broken = good[:5] + ("0x12zz", T0)  # made-up earlier copy with junk data
+    store = TransferStore(spark, f"{scratch}/t", base=empty_transfers(spark))
+    first = ingest_logs(store, frame(spark, [broken]), CLOCK, f"{scratch}/q", run_id="s0", remember_logs=True)
+    assert first.inserted == 0 and first.rejected == 1
+    second = ingest_logs(store, frame(spark, [good]), CLOCK, f"{scratch}/q", run_id="s1", remember_logs=True)
+    assert second.inserted == 0 and second.transfer_events == 0
+    retry = ingest_logs(store, frame(spark, [broken]), CLOCK, f"{scratch}/q", run_id="s0", remember_logs=True)
+    assert retry.rejected == 1  # a retried run still sees its own logs
