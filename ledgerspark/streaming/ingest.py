@@ -11,23 +11,23 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..config import TOKEN_CONTRACT, TRANSFER_TOPIC, WHALE_THRESHOLD_USD
-from ..operators import decode
+from ..operators import decode, ingest_stats, landings
 from ..operators.transfers import ALERT_COLUMNS
 from ..plans.ingest import ingest_logs
-from ..session import resolve_clock
-from ..session import materialize
+from ..session import materialize, resolve_clock
 from ..sources import node
 from ..sources.commits import CommitLog, ensure_folder, new_attempt
-from ..sources.store import TransferStore
+from ..sources.store import TransferStore, era_label, era_labels_for_range
 
 ALERTS = "alerts"
 QUARANTINE = "quarantine"
+SEEN_COUNTED = "block_number long, log_index int, era string, batch_id long, attempt string"
 ALERT_READ = (
     "block_number long, transaction_hash string, sender_address string, receiver_address string, "
     "amount_usd double, ingested_at timestamp, run_id string, attempt string"
@@ -142,15 +142,6 @@ def read_alerts(spark: SparkSession, outputs: str, store: TransferStore) -> Data
     return rows.join(commits, cond, "left_semi").select(*ALERT_COLUMNS)
 
 
-def _flags(logs: DataFrame, contract: str, topic: str) -> DataFrame:
-    checked = decode.with_checks(logs.withColumn("_event", decode.is_transfer_event(contract, topic)))
-    return checked.select(
-        "block_number",
-        "_event",
-        (F.col("_event") & F.col("reject_reason").isNull()).alias("_decoded"),
-    )
-
-
 def start_counts_stream(
     spark: SparkSession,
     landing: str,
@@ -162,53 +153,65 @@ def start_counts_stream(
     interval: str = "120 seconds",
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
-    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Keep per-block log counts current as the landing streams in.
 
-    By default every log key stays in the deduplication state, which is exact however late
-    a copy lands. ``dedup_horizon`` (for example ``"7 days"``) bounds the state instead: a
-    watermark on ``landed_at`` lets keys expire that long after their first copy landed,
-    and a copy landing later than that would be counted again.
-
-    ``dropDuplicates(block_number, log_index)`` keeps every log key in the state store, so
-    a copy landing again, even days later, is dropped; the per-block aggregation then runs
-    in update mode and each micro-batch writes the blocks it changed to
-    ``<output>/batch_id=<id>/attempt=<attempt>``, committed in ``<output>/_commits``.
-    ``read_counts`` keeps each block's row from its latest committed micro-batch.
+    Each micro-batch keeps every log's earliest landed copy, drops log keys that an earlier
+    micro-batch already counted (a ledger of counted keys under ``<output>/_seen_logs``,
+    read only for the micro-batch's block range), and appends per-block count deltas of
+    the new logs to ``<output>/batch_id=<id>/attempt=<attempt>``. The micro-batch's commit
+    row in ``<output>/_commits`` makes its ledger entries and deltas visible together, so
+    a replayed micro-batch neither loses nor double-counts. ``read_counts`` sums the
+    committed deltas per block. A copy landing again, even days later, changes nothing.
     """
     commits = CommitLog(spark, f"{output}/_commits")
-    logs = read_landing(spark, landing, max_files_per_trigger, file_glob)
-    if dedup_horizon:
-        logs = logs.withWatermark("landed_at", dedup_horizon).dropDuplicatesWithinWatermark(["block_number", "log_index"])
-    else:
-        logs = logs.dropDuplicates(["block_number", "log_index"])
-    counts = _flags(logs, contract, topic).groupBy("block_number").agg(
-        F.count(F.lit(1)).alias("logs_seen"),
-        F.count_if("_event").alias("transfer_events"),
-        F.count_if("_decoded").alias("decoded"),
-        F.count_if(F.col("_event") & ~F.col("_decoded")).alias("rejected"),
-    )
+    ledger = f"{output}/_seen_logs"
+    ensure_folder(spark, ledger, SEEN_COUNTED)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if commits.committed(str(batch_id)) is not None:
+    def run(batch: DataFrame, batch_id: int) -> None:
+        key = str(batch_id)
+        if commits.committed(key) is not None:
             return
+        bounds = Observation("bounds")
+        first = materialize(
+            landings.first_copy_per_log(batch).observe(
+                bounds, F.min("block_number").alias("lo"), F.max("block_number").alias("hi")
+            )
+        )
+        b = bounds.get
+        if b["lo"] is not None:
+            counted = commits.visible(
+                spark.read.schema(SEEN_COUNTED).parquet(ledger).where(
+                    F.col("era").isin(*era_labels_for_range(b["lo"], b["hi"]))
+                    & F.col("block_number").between(b["lo"], b["hi"])
+                ),
+                F.col("batch_id").cast("string"),
+            )
+            first = first.join(counted.select("block_number", "log_index"), ["block_number", "log_index"], "left_anti")
         attempt = new_attempt()
-        batch.write.mode("errorifexists").parquet(f"{output}/batch_id={batch_id}/attempt={attempt}")
-        commits.commit(str(batch_id), attempt)
+        (
+            first.select("block_number", "log_index", era_label(F.col("block_number")).alias("era"))
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .withColumn("attempt", F.lit(attempt))
+            .write.mode("append")
+            .partitionBy("era", "batch_id", "attempt")
+            .parquet(ledger)
+        )
+        deltas = ingest_stats.ingest_counts(first, contract, topic)
+        deltas.write.mode("errorifexists").parquet(f"{output}/batch_id={batch_id}/attempt={attempt}")
+        commits.commit(key, attempt)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    writer = read_landing(spark, landing, max_files_per_trigger, file_glob).writeStream.foreachBatch(run)
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
 def read_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Current per-block counts: each block's row from the latest micro-batch that changed it."""
+    """Current per-block counts: the sum of the committed micro-batch deltas."""
     schema = "block_number long, logs_seen long, transfer_events long, decoded long, rejected long, batch_id long, attempt string"
     ensure_folder(spark, output, schema)
-    changes = CommitLog(spark, f"{output}/_commits").visible(
+    deltas = CommitLog(spark, f"{output}/_commits").visible(
         spark.read.schema(schema).parquet(output), F.col("batch_id").cast("string")
     )
-    latest = changes.groupBy("block_number").agg(
-        F.max_by(F.struct("logs_seen", "transfer_events", "decoded", "rejected"), F.col("batch_id")).alias("c")
+    return deltas.groupBy("block_number").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("logs_seen", "transfer_events", "decoded", "rejected")]
     )
-    return latest.select("block_number", "c.logs_seen", "c.transfer_events", "c.decoded", "c.rejected")

@@ -68,16 +68,22 @@ def test_stream_counts_match_batch_counts(spark, sf0001, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_bounded_dedup_state_counts_the_same_within_the_horizon(spark, sf0001, scratch):
-    parts = _split_landing(spark, sf0001, scratch, 2)
+def test_stream_counts_use_the_earliest_copy_of_each_log(spark, data_root, scratch):
+    # The odd tables hold copies of one log that disagree (an earlier copy with null data).
+    odd = f"{data_root}/odd"
+    parts = _split_landing(spark, odd, scratch, 3)
     landing = f"{scratch}/landing"
     os.makedirs(landing)
     for i, p in enumerate(parts):
         _land(landing, i, p)
-    streams.start_counts_stream(
-        spark, landing, f"{scratch}/ck", f"{scratch}/counts", max_files_per_trigger=1, dedup_horizon="30 days"
-    ).awaitTermination()
+    q = streams.start_counts_stream(spark, landing, f"{scratch}/ck", f"{scratch}/counts", max_files_per_trigger=1)
+    q.awaitTermination()
     got = streams.read_counts(spark, f"{scratch}/counts")
-    raw = spark.read.schema(schemas.RAW_LOGS).parquet(f"{sf0001}/raw_logs.parquet")
+    raw = spark.read.schema(schemas.RAW_LOGS).parquet(f"{odd}/raw_logs.parquet")
     expected = ingest_stats.ingest_counts(landings.first_copy_per_log(raw))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    # A restart with nothing new changes nothing.
+    streams.start_counts_stream(spark, landing, f"{scratch}/ck", f"{scratch}/counts").awaitTermination()
+    assert sorted(map(tuple, streams.read_counts(spark, f"{scratch}/counts").collect())) == sorted(
+        map(tuple, expected.collect())
+    )
