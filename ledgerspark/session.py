@@ -9,20 +9,16 @@ from datetime import datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job relies on: UTC timestamps, adaptive execution (coalescing small shuffle
-# partitions, splitting skewed join partitions above the advisory size, and runtime
-# broadcast decisions on measured sizes) and a RocksDB state store so streaming state can
-# exceed executor memory. On a cluster, also set spark.sql.shuffle.partitions high enough
-# for the largest shuffle (adaptive execution coalesces the small ones).
+# Settings every job relies on: UTC timestamps and adaptive execution (coalescing small
+# shuffle partitions, splitting skewed join partitions, and runtime broadcast decisions on
+# measured sizes). On a cluster, also set spark.sql.shuffle.partitions high enough for the
+# largest shuffle (adaptive execution coalesces the small ones).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 CLOCK_CONF = "ledgerspark.clock"
