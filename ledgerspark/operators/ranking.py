@@ -35,3 +35,22 @@ def with_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> D
     return tagged.select(
         (offset_of + position + F.lit(1)).alias(name), *[F.col(c) for c in df.columns]
     )
+
+
+# Rows up to which a top-k keeps each task's best rows in memory (TakeOrderedAndProject).
+TOPK_IN_MEMORY = 100_000
+
+
+def top_rows(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of ``df`` in ``order`` (which must be total), in that order.
+
+    Small ``n`` plans as a top-k: each task keeps its best ``n`` rows and only those are
+    merged. A large ``n`` would make every task hold ``n`` rows in memory, so beyond
+    ``TOPK_IN_MEMORY`` the rows are numbered by a distributed sort instead and filtered.
+    """
+    if n < 0:
+        raise ValueError("n must not be negative")
+    if n <= TOPK_IN_MEMORY:
+        return df.orderBy(*order).limit(n)
+    ranked = with_row_number(df, order, name="_top_rank")
+    return ranked.where(F.col("_top_rank") <= n).orderBy("_top_rank").drop("_top_rank")

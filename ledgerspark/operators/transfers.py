@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..config import LARGEST_DEFAULT_N, WHALE_DEFAULT_LIMIT, WHALE_MAX_LIMIT, WHALE_THRESHOLD_USD
 from ..schemas import TRANSFER_COLUMNS
+from .ranking import top_rows
 
 ALERT_COLUMNS = [
     "block_number",
@@ -55,19 +56,13 @@ def whale_alerts(
     and only those reach the final merge, so no global sort happens.
     """
     n = alert_limit(limit)
-    return (
-        stored.where(_at_least(threshold))
-        .orderBy(F.desc("block_number"), F.desc("transfer_id"))
-        .limit(n)
-        .select(*ALERT_COLUMNS[:4], F.col("adjusted_amount").cast("double").alias("amount_usd"), "ingested_at")
-    )
+    top = top_rows(stored.where(_at_least(threshold)), [F.desc("block_number"), F.desc("transfer_id")], n)
+    return top.select(*ALERT_COLUMNS[:4], F.col("adjusted_amount").cast("double").alias("amount_usd"), "ingested_at")
 
 
 def largest_transfers(stored: DataFrame, n: int = LARGEST_DEFAULT_N) -> DataFrame:
     """The ``n`` largest stored rows by USD amount; ties broken by transfer_id descending."""
-    if n < 0:
-        raise ValueError("n must not be negative")
-    return stored.orderBy(F.desc("amount_usd"), F.desc("transfer_id")).limit(n).select(*TRANSFER_COLUMNS)
+    return top_rows(stored, [F.desc("amount_usd"), F.desc("transfer_id")], n).select(*TRANSFER_COLUMNS)
 
 
 def transfers_in_time_range(stored: DataFrame, start: datetime, end: datetime) -> DataFrame:
