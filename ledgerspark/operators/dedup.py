@@ -60,14 +60,6 @@ def packed_key() -> F.Column:
     )
 
 
-def id_offset(batch: DataFrame, next_free_id: int) -> int:
-    """Offset added to packed keys so every new id is at least ``next_free_id``."""
-    lowest = batch.agg(F.min(packed_key())).first()[0]
-    if lowest is None:
-        return 0
-    return max(0, next_free_id - lowest)
-
-
 def stamp_transfers(deduped: DataFrame, clock: datetime, offset: int = 0) -> DataFrame:
     """Add ``transfer_id`` (unique, increasing in (block_number, log_index)) and
     ``ingested_at`` (the run clock) and put columns in stored-table order."""
