@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..config import TOKEN_CONTRACT, TRANSFER_TOPIC, WHALE_THRESHOLD_USD
-from ..operators import decode, ingest_stats, landings
+from ..operators import decode, landings
 from ..operators.transfers import ALERT_COLUMNS
 from ..plans.ingest import ingest_logs
 from ..session import materialize, resolve_clock
@@ -27,7 +27,10 @@ from ..sources.store import TransferStore, era_label, era_labels_for_range
 
 ALERTS = "alerts"
 QUARANTINE = "quarantine"
-SEEN_COUNTED = "block_number long, log_index int, era string, batch_id long, attempt string"
+SEEN_COUNTED = (
+    "block_number long, log_index int, landed_at timestamp, is_event int, is_decoded int, "
+    "era string, batch_id long, attempt string"
+)
 ALERT_READ = (
     "block_number long, transaction_hash string, sender_address string, receiver_address string, "
     "amount_usd double, ingested_at timestamp, run_id string, attempt string"
@@ -156,48 +159,88 @@ def start_counts_stream(
 ) -> StreamingQuery:
     """Keep per-block log counts current as the landing streams in.
 
-    Each micro-batch keeps every log's earliest landed copy, drops log keys that an earlier
-    micro-batch already counted (a ledger of counted keys under ``<output>/_seen_logs``,
-    read only for the micro-batch's block range), and appends per-block count deltas of
-    the new logs to ``<output>/batch_id=<id>/attempt=<attempt>``. The micro-batch's commit
-    row in ``<output>/_commits`` makes its ledger entries and deltas visible together, so
-    a replayed micro-batch neither loses nor double-counts. ``read_counts`` sums the
-    committed deltas per block. A copy landing again, even days later, changes nothing.
+    Every log counts once, as its earliest landed copy, whatever the arrival order. A
+    ledger under ``<output>/_seen_logs`` holds, per counted log, the landing time and flags
+    of the copy counted so far (read only for a micro-batch's block range). A micro-batch
+    counts logs it sees first, and when it brings an earlier-landed copy of a counted log
+    it emits the difference between the two copies' flags. Per-block deltas go to
+    ``<output>/batch_id=<id>/attempt=<attempt>``; the micro-batch's commit row in
+    ``<output>/_commits`` makes its ledger entries and deltas visible together, so a
+    replayed micro-batch neither loses nor double-counts. ``read_counts`` sums the deltas.
     """
     commits = CommitLog(spark, f"{output}/_commits")
     ledger = f"{output}/_seen_logs"
     ensure_folder(spark, ledger, SEEN_COUNTED)
+    keys = ["block_number", "log_index"]
 
     def run(batch: DataFrame, batch_id: int) -> None:
         key = str(batch_id)
         if commits.committed(key) is not None:
             return
         bounds = Observation("bounds")
-        first = materialize(
-            landings.first_copy_per_log(batch).observe(
-                bounds, F.min("block_number").alias("lo"), F.max("block_number").alias("hi")
+        first = landings.first_copy_per_log(batch).observe(
+            bounds, F.min("block_number").alias("lo"), F.max("block_number").alias("hi")
+        )
+        event = decode.is_transfer_event(contract, topic)
+        flagged = materialize(
+            decode.with_checks(first.withColumn("_event", event)).select(
+                *keys,
+                "landed_at",
+                F.col("_event").cast("int").alias("is_event"),
+                (F.col("_event") & F.col("reject_reason").isNull()).cast("int").alias("is_decoded"),
             )
         )
         b = bounds.get
-        if b["lo"] is not None:
-            counted = commits.visible(
+        if b["lo"] is None:
+            prior = spark.createDataFrame([], "block_number long, log_index int, p_landed timestamp, p_event int, p_decoded int")
+        else:
+            entries = commits.visible(
                 spark.read.schema(SEEN_COUNTED).parquet(ledger).where(
                     F.col("era").isin(*era_labels_for_range(b["lo"], b["hi"]))
                     & F.col("block_number").between(b["lo"], b["hi"])
                 ),
                 F.col("batch_id").cast("string"),
             )
-            first = first.join(counted.select("block_number", "log_index"), ["block_number", "log_index"], "left_anti")
+            best = F.min_by(F.struct("landed_at", "is_event", "is_decoded"), F.col("landed_at"))
+            prior = entries.groupBy(*keys).agg(best.alias("p")).select(
+                *keys,
+                F.col("p.landed_at").alias("p_landed"),
+                F.col("p.is_event").alias("p_event"),
+                F.col("p.is_decoded").alias("p_decoded"),
+            )
+        joined = flagged.join(prior, keys, "left")
+        new = F.col("p_landed").isNull()
+        better = new | (F.col("landed_at") < F.col("p_landed"))
+        changes = materialize(
+            joined.where(better).select(
+                *keys,
+                "landed_at",
+                "is_event",
+                "is_decoded",
+                F.when(new, F.lit(1)).otherwise(F.lit(0)).alias("d_seen"),
+                (F.col("is_event") - F.coalesce(F.col("p_event"), F.lit(0))).alias("d_event"),
+                (F.col("is_decoded") - F.coalesce(F.col("p_decoded"), F.lit(0))).alias("d_decoded"),
+                (
+                    (F.col("is_event") - F.col("is_decoded"))
+                    - (F.coalesce(F.col("p_event"), F.lit(0)) - F.coalesce(F.col("p_decoded"), F.lit(0)))
+                ).alias("d_rejected"),
+            )
+        )
         attempt = new_attempt()
         (
-            first.select("block_number", "log_index", era_label(F.col("block_number")).alias("era"))
+            changes.select(*keys, "landed_at", "is_event", "is_decoded", era_label(F.col("block_number")).alias("era"))
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .withColumn("attempt", F.lit(attempt))
             .write.mode("append")
             .partitionBy("era", "batch_id", "attempt")
             .parquet(ledger)
         )
-        deltas = ingest_stats.ingest_counts(first, contract, topic)
+        deltas = changes.groupBy("block_number").agg(
+            F.sum("d_seen").cast("long").alias("logs_seen"),
+            F.sum("d_event").cast("long").alias("transfer_events"),
+            F.sum("d_decoded").cast("long").alias("decoded"),
+            F.sum("d_rejected").cast("long").alias("rejected"),
+        )
         deltas.write.mode("errorifexists").parquet(f"{output}/batch_id={batch_id}/attempt={attempt}")
         commits.commit(key, attempt)
 

@@ -87,3 +87,19 @@ def test_stream_counts_use_the_earliest_copy_of_each_log(spark, data_root, scrat
     assert sorted(map(tuple, streams.read_counts(spark, f"{scratch}/counts").collect())) == sorted(
         map(tuple, expected.collect())
     )
+
+
+def test_stream_counts_do_not_depend_on_arrival_order(spark, data_root, scratch):
+    # Land the odd tables' text logs newest part first: later copies arrive before earlier ones.
+    odd = f"{data_root}/odd"
+    parts = _split_landing(spark, odd, scratch, 3)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for i, p in enumerate(reversed(parts)):
+        _land(landing, i, p)
+    q = streams.start_counts_stream(spark, landing, f"{scratch}/ck", f"{scratch}/counts", max_files_per_trigger=1)
+    q.awaitTermination()
+    got = streams.read_counts(spark, f"{scratch}/counts")
+    raw = spark.read.schema(schemas.RAW_LOGS).parquet(f"{odd}/raw_logs.parquet")
+    expected = ingest_stats.ingest_counts(landings.first_copy_per_log(raw))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
