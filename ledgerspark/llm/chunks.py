@@ -8,7 +8,6 @@ distinct chunks of a batch; numpy puts the codes of each text together again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,11 @@ import pyarrow.compute as pc
 WHITE_RUN = r"[\s\pZ\x{0B}\x{1C}-\x{1F}\x{85}]{2}"
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[pa.Array]:
-    """Consecutive slices of ``texts`` of about ``max_bytes`` (one text at least)."""
+def text_slices(texts: pa.Array, max_bytes: int = 1_500_000) -> Iterator[pa.Array]:
+    """Consecutive slices of ``texts`` of about ``max_bytes`` (one text at least).
+
+    Memory that Arrow no longer needs is given back at the end, as workers live long.
+    """
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(texts):
@@ -27,6 +29,7 @@ def text_slices(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[pa.Arra
         stop = max(start + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
         yield texts.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def ragged_take(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -43,6 +46,27 @@ def segment_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - lengths]
 
 
+# Random numbers for the bytes of a chunk, and odd multipliers for their places.
+_RANDOM = np.random.default_rng(2718)
+BYTE_NUMBERS = _RANDOM.integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+PLACE_NUMBERS = _RANDOM.integers(1 << 63, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def string_hashes(strings: pa.LargeStringArray) -> np.ndarray:
+    """A 64-bit hash of each string (none may be null)."""
+    if not len(strings):
+        return np.zeros(0, np.uint64)
+    ends = np.frombuffer(strings.buffers()[1], np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    lengths = np.diff(ends)
+    data = strings.buffers()[2]
+    values = BYTE_NUMBERS[np.frombuffer(data, np.uint8)[ends[0] : ends[-1]]] if data else np.zeros(0, np.uint64)
+    place = np.arange(len(values)) - np.repeat(ends[:-1] - ends[0], lengths)
+    values ^= values >> np.uint64(31)
+    values *= PLACE_NUMBERS[place & 63] + (place >> 6).astype(np.uint64) * np.uint64(2)
+    total = segment_sums(values, lengths) + lengths.astype(np.uint64)
+    return total ^ (total >> np.uint64(32))
+
+
 class ChunkCodes:
     """Codes of texts from an encoder of chunks; remembers at most ``max_entries`` chunks.
 
@@ -51,6 +75,8 @@ class ChunkCodes:
     hold that coding the chunks of a text one by one equals coding the text. A text's first
     chunk has no space in front unless ``lead`` adds one. ``whole(text)`` codes the texts that
     match ``odd``: there a cut could fall between two white-space characters.
+
+    Chunks are remembered by a 64-bit hash, in sorted order.
     """
 
     def __init__(
@@ -60,34 +86,29 @@ class ChunkCodes:
         lead: str = "",
         odd: str = WHITE_RUN,
         dtype: type = np.int64,
-        max_entries: int = 600_000,
+        max_entries: int = 1_000_000,
     ):
         self.encode, self.whole, self.lead, self.odd = encode, whole, lead, odd
         self.dtype, self.max_entries = dtype, max_entries
         self.clear()
 
     def clear(self) -> None:
-        self.rows: dict[str, int] = {}
+        self.keys, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.flat, self.used = np.zeros(1 << 16, self.dtype), 0
-        self.starts, self.lengths = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
+        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
-    def _chunk(self, key: str) -> str:
-        """A key is a chunk without its space, or led by a space if it is complete as it is."""
-        return key[1:] if key[:1] == " " else key if key[:1] == "\n" else " " + key
-
-    def _learn(self, keys: list[str]) -> None:
-        codes, lengths = self.encode([self._chunk(k) for k in keys])
-        n, m = len(self.rows), len(keys)
+    def _learn(self, hashes: np.ndarray, chunks: list[str]) -> None:
+        codes, lengths = self.encode(chunks)
         while self.used + len(codes) > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        while n + m > len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-            self.lengths = np.concatenate([self.lengths, np.zeros_like(self.lengths)])
+            self.flat = np.concatenate([self.flat, np.zeros(len(self.flat) // 2, self.dtype)])
         self.flat[self.used : self.used + len(codes)] = codes
-        self.starts[n : n + m] = self.used + np.cumsum(lengths) - lengths
-        self.lengths[n : n + m] = lengths
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.keys, hashes[order])
+        self.keys = np.insert(self.keys, at, hashes[order])
+        self.rows = np.insert(self.rows, at, (len(self.starts) + order).astype(np.int32))
+        self.starts = np.concatenate([self.starts, self.used + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths.astype(np.int32)])
         self.used += len(codes)
-        self.rows.update(zip(keys, range(n, n + m)))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All codes of ``texts`` (null counts as empty) and the number for each text."""
@@ -105,27 +126,37 @@ class ChunkCodes:
         return np.concatenate(parts).astype(self.dtype, copy=False), lengths
 
     def _by_chunk(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        cut = pc.replace_substring(texts, "\n", " \n")
-        # An empty text has no chunk; else the first one is complete as it is.
-        cut = pc.if_else(pc.equal(texts, ""), None, cut)
+        # An empty text has no chunk.
+        cut = pc.if_else(pc.equal(texts, ""), None, pc.replace_substring(texts, "\n", " \n"))
         lists = pc.split_pattern(cut, " ")
         per_text = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         if not per_text.sum():
             return np.zeros(0, self.dtype), np.zeros(len(texts), np.int64)
         found = lists.flatten().dictionary_encode()
-        keys = found.dictionary.to_pylist()
-        at = found.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        first = (np.cumsum(per_text) - per_text)[per_text > 0]
+        strings, at = found.dictionary, found.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        hashes = string_hashes(strings)
+        own = np.zeros(0, np.int64)
         if not self.lead:
+            # First chunks come without a space and count as chunks of their own.
+            first = (np.cumsum(per_text) - per_text)[per_text > 0]
             own, back = np.unique(at[first], return_inverse=True)
-            at[first] = len(keys) + back
-            keys += [" " + keys[i] for i in own]
-        if len(self.rows) + len(keys) > self.max_entries:
+            at[first] = len(strings) + back
+            hashes = np.concatenate([hashes, hashes[own] * np.uint64(3) + np.uint64(1)])
+        if len(self.keys) + len(hashes) > self.max_entries:
             self.clear()
-        rows = np.fromiter(map(self.rows.get, keys, repeat(-1)), np.int64, len(keys))
-        if len(new := np.flatnonzero(rows < 0)):
-            self._learn([keys[i] for i in new])
-            rows[new] = np.arange(len(self.rows) - len(new), len(self.rows))
-        row = rows[at]
-        lengths = self.lengths[row]
+        if len(new := np.flatnonzero(self._find(hashes) < 0)):
+            is_first = new >= len(strings)
+            chunks = strings.take(pa.array(np.where(is_first, np.append(own, 0)[np.maximum(new - len(strings), 0)], new))).to_pylist()
+            # A line break stands for itself, any other chunk had a space before it.
+            chunks = [c if alone or c[:1] == "\n" else " " + c for c, alone in zip(chunks, is_first)]
+            self._learn(hashes[new], chunks)
+        row = self._find(hashes)[at]
+        lengths = self.lengths[row].astype(np.int64)
         return ragged_take(self.flat, self.starts[row], lengths), segment_sums(lengths, per_text)
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The row of each remembered chunk, -1 for others."""
+        if not len(self.keys):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return np.where(self.keys[at] == hashes, self.rows[at], -1)

@@ -19,6 +19,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -40,18 +41,47 @@ _ENCODERS: dict[str, ChunkCodes] = {}  # by vocabulary file, one for each worker
 
 
 def text_encoder(path: str) -> ChunkCodes:
-    """Ids by the tokenizers library; special tokens' strings in a text are ordinary text."""
-    from tokenizers import Tokenizer
+    """Ids by the tokenizers library; special tokens' strings in a text are ordinary text.
+
+    A space and letters, with or without a single punctuation mark behind, are what the
+    tokenizer's own splitting keeps together, so they go straight to its merging model.
+    """
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    merge = tokenizer.model.tokenize
+    as_bytes = byte_letters(pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False))
+    marks = {m: tokenizer.encode(m, add_special_tokens=False).ids for m in ".,;:!?"}
 
     def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [x.ids for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        ids: list[list[int]] = []
+        other = []
+        for chunk in chunks:
+            mark = marks.get(chunk[-1:], [])
+            word = chunk[1:-1] if mark else chunk[1:]
+            if chunk[:1] == " " and word.isalpha():
+                word = word if word.isascii() else word.encode().decode("latin-1").translate(as_bytes)
+                ids.append([t.id for t in merge("Ġ" + word)] + mark)
+            else:
+                other.append(len(ids))
+                ids.append([])
+        for i, found in zip(other, tokenizer.encode_batch_fast([chunks[i] for i in other], add_special_tokens=False)):
+            ids[i] = found.ids
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for own in ids for i in own), np.uint32, int(lengths.sum())), lengths
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
+
+    return ChunkCodes(encode, lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32), dtype=np.uint32)
+
 
-    return ChunkCodes(encode, lambda text: encode([text])[0], dtype=np.uint32)
+def byte_letters(splitter) -> dict[int, str]:
+    """The letters that stand for the bytes from 128 on in a byte-level vocabulary."""
+    out = {}
+    for code in [*range(0x80, 0x800, 0x40), *range(0x80, 0xC0), *range(0x800, 0x10000, 0x800), *range(0x10000, 0x110000, 0x10000)]:
+        if not 0xD800 <= code < 0xE000:
+            letters = splitter.pre_tokenize_str(chr(code))[0][0]
+            out.update(zip(chr(code).encode(), letters))
+    return out
 
 
 def pack_block(doc_ids: list[int | None], ids: list[np.ndarray]) -> bytes:
