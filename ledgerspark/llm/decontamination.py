@@ -56,7 +56,7 @@ def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
             start = (np.cumsum(lengths) - lengths)[item]
             yield pd.DataFrame({
                 "item_id": batch.item_id.to_numpy()[item], "seed": hashes.view(np.int64),
-                "item_place": places - start, "slots": list(np.array(slots(hashes)).T),
+                "item_place": places - start, "slots": pd.Series(list(np.array(slots(hashes)).T), dtype=object),
             })
 
     return benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").mapInPandas(
@@ -145,7 +145,7 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     def as_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words, lengths = word_hashes(pa.array(batch.text, pa.large_string()))
-            yield pd.DataFrame({"item_id": batch.item_id, "item": np.split(words.view(np.int64), np.cumsum(lengths)[:-1])})
+            yield pd.DataFrame({"item_id": batch.item_id, "item": pd.Series(np.split(words.view(np.int64), np.cumsum(lengths)[:-1]), dtype=object)})
 
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").mapInPandas(
         as_words, "item_id long, item array<long>"
