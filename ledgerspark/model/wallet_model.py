@@ -1,19 +1,20 @@
 """The wallet model: fitted scaler statistics, forest and decision threshold, with
 training, scoring, labelling and versioned persistence.
 
-A saved model is one folder per version under a model root::
+A saved model is one folder under a model root, named by its version and a random part::
 
-    <root>/<model_version>/scaler/     three rows: feature, q25, median, q75, scale
-    <root>/<model_version>/forest/     node table (tree, node, is_leaf, feature, split, size)
-    <root>/<model_version>/decision/   one row: psi, threshold, profiles, flagged
-    <root>/<model_version>/metadata/   one JSON record (see ``metadata_frame``)
+    <root>/<save>/scaler/     three rows: feature, q25, median, q75, scale
+    <root>/<save>/forest/     node table (tree, node, is_leaf, feature, split, size)
+    <root>/<save>/decision/   one row: psi, threshold, profiles, flagged
+    <root>/<save>/metadata/   one JSON record (see ``metadata_frame``)
 
-The metadata is written last, so a version without metadata is incomplete and is ignored
+The metadata is written last, so a save without metadata is incomplete and is ignored
 when loading. Loading picks the greatest complete version.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -118,9 +119,12 @@ class WalletModel:
 
     # -- persistence -------------------------------------------------------------------
     def save(self, spark: SparkSession, root: str, stats: DataFrame, nodes: DataFrame, metadata: DataFrame) -> str:
-        """Write scaler, forest and decision, then the metadata that marks the version
-        complete. Returns the version folder."""
-        path = f"{root.rstrip('/')}/{self.version}"
+        """Write scaler, forest and decision, then the metadata that marks the save complete.
+
+        Each save has a folder of its own, so one that broke off never blocks the next.
+        Returns the folder.
+        """
+        path = f"{root.rstrip('/')}/{self.version}-{uuid.uuid4().hex[:12]}"
         stats.select(*SCALER.fieldNames()).coalesce(1).write.mode("errorifexists").parquet(f"{path}/scaler")
         nodes.coalesce(1).write.mode("errorifexists").parquet(f"{path}/forest")
         spark.createDataFrame(
@@ -146,11 +150,13 @@ class WalletModel:
         root = root.rstrip("/")
         try:
             if version is None:
-                meta = spark.read.schema(schemas.MODEL_METADATA).json(f"{root}/*/metadata")
-                version = meta.agg(F.max("model_version")).first()[0]
-                if version is None:
-                    raise ModelUnavailable(f"no trained model under {root}")
-            path = f"{root}/{version}"
+                version = cls.versions(spark, root).agg(F.max("model_version")).first()[0]
+            # Saves of one version are alike; any complete one will do.
+            saved = spark.read.schema(schemas.MODEL_METADATA).json(f"{root}/*/metadata")
+            file = saved.where(F.col("model_version") == version).agg(F.max("_metadata.file_path")).first()[0]
+            if file is None:
+                raise ModelUnavailable(f"no trained model {version or ''} under {root}")
+            path = file.rsplit("/metadata/", 1)[0]
             stats = spark.read.schema(SCALER).parquet(f"{path}/scaler").collect()
             decision = spark.read.schema(DECISION).parquet(f"{path}/decision").first()
             nodes = spark.read.schema(iforest.NODE_SCHEMA).parquet(f"{path}/forest").toPandas()

@@ -133,7 +133,7 @@ def ingest_logs(
 
 def _store_for(spark: SparkSession, root: str, store_path: str | None, work: str) -> TransferStore:
     """The stored table: appended rows under ``store_path`` on top of the given table."""
-    return TransferStore(spark, store_path or f"{work}/transfers", base=tables.read_transfers(spark, root))
+    return TransferStore(spark, store_path or f"{work}/transfers", base=tables.read_earlier_transfers(spark, root))
 
 
 def backfill(

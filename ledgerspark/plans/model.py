@@ -3,6 +3,7 @@ persistence and bulk scoring."""
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +68,12 @@ def classify_wallets_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_metadata_job(spark: SparkSession, root: str, clock: datetime | None = None, model_root: str | None = None) -> DataFrame:
-    """The metadata record of a training run over the stored table, written to the model
-    folder of that version."""
+    """The metadata record of a training run over the stored table, written next to the
+    models of ``model_root`` in a folder that is never taken for a model."""
     clock = resolve_clock(spark, clock)
     profiles = wallets.wallet_profiles(tables.read_transfers(spark, root)).count()
     meta = metadata_frame(spark, profiles, clock)
-    path = f"{model_root or run_dir(spark, 'models')}/{meta.first()['model_version']}/metadata"
+    path = f"{model_root or run_dir(spark, 'models')}/_records/{meta.first()['model_version']}-{uuid.uuid4().hex[:12]}"
     meta.coalesce(1).write.mode("errorifexists").json(path)
     return spark.read.schema(MODEL_METADATA).json(path)
 

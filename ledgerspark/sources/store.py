@@ -180,7 +180,7 @@ class TransferStore:
         mine = F.when(F.col("run_id") == F.lit(run_id), F.struct(*PROGRESS.fieldNames()))
         row = progress.agg(
             F.max("max_transfer_id").alias("top_id"),
-            F.max("to_block").alias("top_block"),
+            F.max(F.when(F.col("phase").isin("appended", "base"), F.col("to_block"))).alias("top_block"),
             F.max(F.when(F.col("phase") == "base", F.lit(1))).alias("has_base"),
             F.collect_list(mine).alias("mine"),
         ).first()
@@ -204,7 +204,8 @@ class TransferStore:
         """Greatest block stored or recorded as scanned (None for an empty store).
 
         Appended rows always lie inside a recorded range, so the progress table alone
-        answers this without scanning the table.
+        answers this without scanning the table. A range that was staged but not appended
+        does not count: the next run takes it up again.
         """
         return self.run_state().high_block
 
@@ -306,9 +307,15 @@ class TransferStore:
         state = state or self.run_state(run_id)
         done = state.phases
         if "appended" in done:
+            if "staged" not in done:
+                return Appended(self.spark.createDataFrame([], schemas.TRANSFERS), 0)
             staging = done["staged"]["detail"]
             return Appended(self.spark.read.schema(schemas.TRANSFERS).parquet(staging), int(done["appended"]["rows_appended"]))
         resumed = "staged" in done
+        if bounds == (None, None) and not resumed and seen_logs is None:
+            # Nothing to store: the scanned range is all there is to record.
+            self.record_progress(run_id, "appended", *(block_range or bounds), 0, state.max_transfer_id)
+            return Appended(self.spark.createDataFrame([], schemas.TRANSFERS), 0)
         if resumed:
             rec = done["staged"]
             n, top, rec_lo, rec_hi = int(rec["rows_appended"]), rec["max_transfer_id"], rec["from_block"], rec["to_block"]
@@ -316,8 +323,10 @@ class TransferStore:
         else:
             # Each attempt stages into its own folder; only the recorded one is ever read.
             staging = f"{self.path}/_staging/{run_id}/{new_attempt()}"
-            batch = materialize(batch)
-            lo, hi = bounds if bounds is not None else block_bounds(batch)
+            if bounds is None:
+                batch = materialize(batch)
+                bounds = block_bounds(batch)
+            lo, hi = bounds
             floor = state.max_transfer_id + 1
             self.new_rows(batch, clock, lo, hi, next_free_id=floor).write.mode("errorifexists").parquet(staging)
             stats = self.spark.read.schema(schemas.TRANSFERS).parquet(staging).agg(

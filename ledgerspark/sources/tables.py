@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
 
+STORE_CONF = "ledgerspark.store"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -26,11 +28,21 @@ def read_raw_logs_bytes(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_LOGS_BYTES).parquet(table_path(root, "raw_logs_bytes"))
 
 
-def read_transfers(spark: SparkSession, root: str) -> DataFrame:
-    """The stored transfer table as given (not era-partitioned)."""
+def read_earlier_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """The stored transfers that were there before any run of this library."""
     return spark.read.schema(schemas.TRANSFERS).parquet(table_path(root, "transfers"))
 
 
+def read_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """All stored transfers: the earlier ones, and those in the store that the session
+    setting ``ledgerspark.store`` names, where ingest jobs append."""
+    earlier = read_earlier_transfers(spark, root)
+    store = spark.conf.get(STORE_CONF, None)
+    if not store:
+        return earlier
+    return earlier.unionByName(spark.read.schema(schemas.TRANSFERS).parquet(store).select(*schemas.TRANSFER_COLUMNS))
+
+
 def read_fetch_attempts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.FETCH_ATTEMPTS).parquet(table_path(root, "fetch_attempts"))
 

@@ -38,18 +38,21 @@ ALERT_READ = (
 
 
 def read_landing(
-    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The text landing folder as a stream with the declared schema; ``file_glob`` limits
-    which file names in the folder belong to the landing."""
+    """The text landing as a stream with the declared schema. ``landing`` is a folder, or a
+    pattern that matches a folder or a single file."""
     reader = spark.readStream.schema(schemas.RAW_LOGS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing)
 
 
+def stream_run_id(spark: SparkSession, batch_id: int) -> str:
+    """The run id of the micro-batch at work; the same when the micro-batch is repeated."""
+    return f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -65,21 +68,21 @@ def start_ingest_stream(
     available_now: bool = True,
     interval: str = "120 seconds",
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Ingest the landing into ``store``, one ``ingest_logs`` run per micro-batch.
 
-    Each micro-batch is run ``stream-<batch_id>`` in the store's progress table, so a
+    Each micro-batch is run ``stream-<query id>-<batch_id>`` in the store's progress table
+    (the query id belongs to the checkpoint, so streams that share a store stay apart), so a
     micro-batch replayed after a failure reuses its staged rows: no key is appended twice
     and no alert is lost or repeated. Whale alerts of the rows a micro-batch appended are
-    written to ``<outputs>/alerts/run_id=stream-<id>/attempt=<attempt>`` and recorded as
+    written to ``<outputs>/alerts/run_id=<run>/attempt=<attempt>`` and recorded as
     phase ``alerted``; quarantined logs go to ``<outputs>/quarantine``. Readers see only
     recorded attempts. ``clock(batch_id)`` gives the micro-batch's ingestion time (default:
     when the micro-batch runs).
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"stream-{batch_id}"
+        run_id = stream_run_id(spark, batch_id)
         when = clock(batch_id) if clock else resolve_clock(spark)
         result = ingest_logs(store, batch, when, f"{outputs}/{QUARANTINE}", run_id=run_id, remember_logs=True)
         if "alerted" in result.phases_before:
@@ -88,11 +91,11 @@ def start_ingest_stream(
             *ALERT_COLUMNS[:4], F.col("adjusted_amount").cast("double").alias("amount_usd"), "ingested_at"
         )
         attempt = new_attempt()
-        whales.coalesce(1).write.mode("errorifexists").parquet(f"{outputs}/{ALERTS}/run_id={run_id}/attempt={attempt}")
+        whales.write.mode("errorifexists").parquet(f"{outputs}/{ALERTS}/run_id={run_id}/attempt={attempt}")
         store.record_progress(run_id, "alerted", None, None, result.inserted, -1, detail=attempt)
 
     writer = (
-        read_landing(spark, landing, max_files_per_trigger, file_glob)
+        read_landing(spark, landing, max_files_per_trigger)
         .writeStream.foreachBatch(run)
         .option("checkpointLocation", checkpoint)
     )
@@ -115,14 +118,14 @@ def start_node_ingest_stream(
     """Ingest straight from a live node: each trigger offers the blocks up to the node's
     tip, executors fetch them by block range, failed blocks are dropped whole and appended
     to ``<outputs>/failed_fetches`` for retry, and the rest is ingested exactly as in
-    ``start_ingest_stream`` (micro-batch ``stream-<batch_id>`` in the progress table)."""
+    ``start_ingest_stream`` (one run per micro-batch in the progress table)."""
     spark.dataSource.register(source)
     reader = spark.readStream.format(source.name()).option("url", url).option("from_block", str(from_block))
     for key, value in options.items():
         reader = reader.option(key, str(value))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"stream-{batch_id}"
+        run_id = stream_run_id(spark, batch_id)
         when = clock(batch_id) if clock else resolve_clock(spark)
         fetched = materialize(batch)
         logs, failed = node.split_fetch_errors(fetched)
@@ -155,7 +158,6 @@ def start_counts_stream(
     available_now: bool = True,
     interval: str = "120 seconds",
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Keep per-block log counts current as the landing streams in.
 
@@ -244,7 +246,7 @@ def start_counts_stream(
         deltas.write.mode("errorifexists").parquet(f"{output}/batch_id={batch_id}/attempt={attempt}")
         commits.commit(key, attempt)
 
-    writer = read_landing(spark, landing, max_files_per_trigger, file_glob).writeStream.foreachBatch(run)
+    writer = read_landing(spark, landing, max_files_per_trigger).writeStream.foreachBatch(run)
     return _trigger(writer.option("checkpointLocation", checkpoint), available_now, interval).start()
 
 

@@ -1,12 +1,23 @@
 """The scheduled ingest job over a tables folder built by the test."""
 
+import glob
+import os
+import shutil
 from datetime import datetime, timezone
 from decimal import Decimal
 
+import pytest
+
 from ledgerspark import schemas
 from ledgerspark.config import TOKEN_CONTRACT, TRANSFER_TOPIC
-from ledgerspark.plans.ingest import incremental_ingest
+from ledgerspark.model.wallet_model import WalletModel
+from ledgerspark.plans.ingest import incremental_ingest, ingest_checkpoint_job
+from ledgerspark.plans.model import model_metadata_job, train_wallet_model
+from ledgerspark.plans.streams import stream_ingest, stream_ingest_counts
+from ledgerspark.plans.wallets import total_records_job
 from ledgerspark.sources.store import TransferStore
+from ledgerspark.sources.tables import STORE_CONF
+from ledgerspark.streaming.ingest import start_ingest_stream
 
 T0 = datetime(2026, 6, 30, tzinfo=timezone.utc)
 CLOCK = datetime(2026, 7, 1, tzinfo=timezone.utc)
@@ -51,3 +62,65 @@ def test_runs_continue_from_the_checkpoint(spark, scratch):
     assert len({(r["block_number"], r["transaction_hash"]) for r in rows}) == len(rows)
     ids = [r["transfer_id"] for r in sorted(rows, key=lambda r: (r["block_number"], r["log_index"]))]
     assert ids == sorted(ids) and min(ids) > 1
+
+
+def test_a_run_that_broke_off_is_taken_up_again(spark, scratch, monkeypatch):
+    _tables(spark, f"{scratch}/tables")
+    args = {"store_path": f"{scratch}/store", "clock": CLOCK, "first_block": 1}
+
+    def broken(*_, **__):
+        raise OSError("made up for the test: the era write fails")
+
+    with monkeypatch.context() as patched:
+        patched.setattr("ledgerspark.sources.store.write_era_partitioned", broken)
+        with pytest.raises(OSError):
+            incremental_ingest(spark, f"{scratch}/tables", **args)
+    for _ in range(3):
+        incremental_ingest(spark, f"{scratch}/tables", **args)
+    blocks = {r["block_number"] for r in TransferStore(spark, f"{scratch}/store").appended().collect()}
+    assert blocks == {*range(100, 104), *range(106, 113)}
+
+
+def test_queries_see_ingested_transfers(spark, scratch):
+    _tables(spark, f"{scratch}/tables")
+    incremental_ingest(spark, f"{scratch}/tables", store_path=f"{scratch}/store", clock=CLOCK, first_block=1)
+    spark.conf.set(STORE_CONF, f"{scratch}/store")
+    try:
+        assert total_records_job(spark, f"{scratch}/tables").first()[0] == 5
+        assert ingest_checkpoint_job(spark, f"{scratch}/tables").first()[0] == 103
+        # Ingestion itself goes on from the store.
+        incremental_ingest(spark, f"{scratch}/tables", store_path=f"{scratch}/store", clock=CLOCK, first_block=1)
+        assert total_records_job(spark, f"{scratch}/tables").first()[0] == 9
+    finally:
+        spark.conf.unset(STORE_CONF)
+
+
+def test_two_streams_feed_one_store(spark, scratch):
+    store = TransferStore(spark, f"{scratch}/store")
+    for name, blocks in (("one", (200, 201)), ("two", (300, 301))):
+        # Made-up logs for the test.
+        logs = [(b, 0, TOKEN_CONTRACT, "0x" + f"{b:064x}", [TRANSFER_TOPIC, WORD + "aa" * 20, WORD + "bb" * 20], "0x5", T0) for b in blocks]
+        spark.createDataFrame(logs, schemas.RAW_LOGS).write.parquet(f"{scratch}/{name}")
+        start_ingest_stream(spark, f"{scratch}/{name}", store, f"{scratch}/checkpoint-{name}", f"{scratch}/out-{name}").awaitTermination()
+    assert sorted(r["block_number"] for r in store.appended().collect()) == [200, 201, 300, 301]
+
+
+def test_stream_jobs_read_a_file_and_a_folder_alike(spark, scratch):
+    _tables(spark, f"{scratch}/folder")
+    os.makedirs(f"{scratch}/file")
+    for name in ("transfers", "raw_logs"):
+        spark.read.parquet(f"{scratch}/folder/{name}.parquet").coalesce(1).write.parquet(f"{scratch}/{name}")
+        (part,) = glob.glob(f"{scratch}/{name}/part-*")
+        shutil.copy(part, f"{scratch}/file/{name}.parquet")
+    for job, key in ((stream_ingest, "transaction_hash"), (stream_ingest_counts, "block_number")):
+        folder, file = (sorted(r[key] for r in job(spark, f"{scratch}/{kind}").collect()) for kind in ("folder", "file"))
+        assert folder == file and folder
+
+
+def test_model_saves_can_be_repeated(spark, sf0001, scratch):
+    root = f"{scratch}/models"
+    for _ in range(2):
+        assert train_wallet_model(spark, sf0001, model_root=root, clock=CLOCK).count() == 1
+    later = datetime(2026, 8, 1, tzinfo=timezone.utc)
+    assert model_metadata_job(spark, sf0001, clock=later, model_root=root).count() == 1
+    assert WalletModel.load(spark, root).version == "v20260701_0000"

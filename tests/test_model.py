@@ -106,7 +106,7 @@ def test_training_guard_and_save_load(spark, scratch):
     big = features(spark, [(f"w{i}", float(i), float(i * i), 1.0) for i in range(50)])
     run = train(spark, big, CLOCK, n_trees=10)
     path = run.model.save(spark, f"{scratch}/models", run.stats, run.nodes, run.metadata)
-    assert path.endswith("v20260701_1230")
+    assert "/v20260701_1230-" in path
     loaded = WalletModel.load(spark, f"{scratch}/models")
     again = {r["wallet_address"]: r["risk_score"] for r in loaded.score(spark, big).collect()}
     first = {r["wallet_address"]: r["risk_score"] for r in run.scores.collect()}
