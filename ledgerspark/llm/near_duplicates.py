@@ -138,24 +138,27 @@ def banded_distance(pairs: list[tuple[np.ndarray, np.ndarray]], band: int) -> np
     row = np.where(column < 0, far, column)[None].repeat(count, 0).astype(np.int32)
     out = np.full(count, far, np.int32)
     gap = sizes[:, 1] - sizes[:, 0] + band
-    reached = (gap >= 0) & (gap < width)
-
-    def finish(i: int) -> None:
-        done = np.flatnonzero(reached & (sizes[:, 0] == i))
-        out[done] = row[done, gap[done]]
-
-    finish(0)
-    for i in range(1, longest + 1):
+    active = np.arange(count)
+    for i in range(longest + 1):
         column = i + shift - band
-        outside = (column < 1)[None] | (column[None] > sizes[:, 1:])
-        change = row + (outside | (left[:, i - 1 : i] != right[:, i - 1 : i - 1 + width]))
-        change = np.where(outside, far, change)
-        change[:, :-1] = np.minimum(change[:, :-1], row[:, 1:] + 1)
-        if i <= band:
-            change[:, band - i] = i
-        row = (np.minimum.accumulate(change - shift, axis=1) + shift).astype(np.int32)
-        row[:, column < 0] = far
-        finish(i)
+        if i:
+            outside = (column < 1)[None] | (column[None] > sizes[:, 1:])
+            change = row + (left[:, i - 1 : i] != right[:, i - 1 : i - 1 + width])
+            change = np.where(outside, far, change)
+            change[:, :-1] = np.minimum(change[:, :-1], row[:, 1:] + 1)
+            if i <= band:
+                change[:, band - i] = i
+            row = (np.minimum.accumulate(change - shift, axis=1) + shift).astype(np.int32)
+            row[:, column < 0] = far
+        done = np.flatnonzero((sizes[:, 0] == i) & (gap >= 0) & (gap < width))
+        out[active[done]] = row[done, gap[done]]
+        if i % 16 == 0:
+            # Distances never shrink again, so pairs beyond the band are given up.
+            open_ = (sizes[:, 0] > i) & (row.min(axis=1) <= band)
+            if not open_.any():
+                break
+            if open_.mean() < 0.8:
+                active, sizes, gap, row, left, right = (x[open_] for x in (active, sizes, gap, row, left, right))
     return out
 
 

@@ -172,50 +172,46 @@ class WordEncoder:
         self.vocabulary, self.table = vocabulary, PieceTable(list(vocabulary.pieces))
         pieces = model_pieces(vocabulary.path).pieces
         self.bytes = np.array([i for i, p in enumerate(pieces) if p.type == p.BYTE])
+        self.ids = np.append(vocabulary.ids, 0)
         self.ranks = {p.piece: (-p.score, i) for i, p in enumerate(pieces) if p.type == p.NORMAL}
 
-    def byte_ids(self, text: str) -> list[int]:
-        return self.bytes[list(text.encode())].tolist()
-
     def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         words = [c.replace(" ", SPACE) for c in chunks]
-        out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(words)
+        numbers, ids, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for n, group in by_length(words):
-            if n == 0:
-                continue
-            for part in np.array_split(group, len(group) * n * 16 // 20_000_000 + 1):
+            for part in np.array_split(group, len(group) * n * 16 // 20_000_000 + 1) if n else []:
                 codes = code_points([words[i] for i in part])
                 last, back = best_paths(codes, self.table, self.vocabulary)
                 # Backpointers, followed for all words at once; -1 fills the steps not needed.
                 at, every, steps = np.full(len(part), n), np.arange(len(part)), []
                 while at.any():
-                    steps.append(np.where(at > 0, last[every, at], -1))
-                    at = np.where(at > 0, back[every, at], 0)
+                    piece, at = np.where(at > 0, last[every, at], -1), np.where(at > 0, back[every, at], 0)
+                    # A character without a piece is kept as its negative code point.
+                    unknown = piece == len(self.vocabulary.pieces)
+                    steps.append(np.where(unknown, -codes[every, at].astype(np.int64), self.ids[piece]))
+                    steps[-1][piece < 0] = NEVER
                 path = np.array(steps[::-1]).T
-                for i, row in zip(part, path):
-                    out[i] = row[row >= 0]
-        codes = np.concatenate([np.zeros(0, np.int64), *out])
-        lengths = np.fromiter(map(len, out), np.int64, len(out))
-        unknown = len(self.vocabulary.pieces)
-        ids = np.append(self.vocabulary.ids, -1)[codes]
-        if (codes == unknown).any():
-            return self._with_bytes(words, out, ids, lengths)
-        return ids, lengths
-
-    def _with_bytes(self, words, out, ids, lengths) -> tuple[np.ndarray, np.ndarray]:
+                numbers.append(part)
+                ids.append(path[path != NEVER])
+                lengths.append((path != NEVER).sum(axis=1))
+        found, sizes, flat = np.concatenate(numbers), np.concatenate(lengths), np.concatenate(ids)
+        starts, counts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        starts[found], counts[found] = np.cumsum(sizes) - sizes, sizes
+        return self._with_bytes(ragged_take(flat, starts, counts), counts)
+
+    def _with_bytes(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Puts the bytes of characters outside the vocabulary in their places."""
-        unknown, each = len(self.vocabulary.pieces), np.split(ids, np.cumsum(lengths)[:-1])
-        for i in {int(x) for x in np.repeat(np.arange(len(words)), lengths)[ids < 0]}:
-            at, own = 0, []
-            for number, piece in zip(out[i], each[i]):
-                if number == unknown:
-                    own += self.byte_ids(words[i][at])
-                    at += 1
-                else:
-                    own.append(int(piece))
-                    at += len(self.vocabulary.pieces[number])
-            each[i] = np.array(own, np.int64)
-        return np.concatenate(each), np.fromiter(map(len, each), np.int64, len(each))
+        places = np.flatnonzero(ids <= 0)
+        if not len(places):
+            return ids, lengths
+        letters, which = np.unique(-ids[places], return_inverse=True)
+        as_bytes = [self.bytes[list(chr(x).encode())] for x in letters]
+        sizes = np.fromiter(map(len, as_bytes), np.int64, len(as_bytes))
+        widths = np.ones(len(ids), np.int64)
+        widths[places] = sizes[which]
+        out = np.repeat(ids, widths)
+        out[out <= 0] = ragged_take(np.concatenate(as_bytes), (np.cumsum(sizes) - sizes)[which], sizes[which])
+        return out, segment_sums(widths, lengths)
 
     def whole(self, text: str) -> np.ndarray:
         """Ids of a text with runs of white space: those words are merged one at a time."""
@@ -226,7 +222,7 @@ class WordEncoder:
             if SPACE * 2 in word and self.vocabulary.byte_pair:
                 each[i] = np.array([
                     x for p in merge_by_rank(word, {k: v[0] for k, v in self.ranks.items()})[0]
-                    for x in ([self.ranks[p][1]] if p in self.ranks else self.byte_ids(p))
+                    for x in ([self.ranks[p][1]] if p in self.ranks else self.bytes[list(p.encode())])
                 ], np.int64)
         return np.concatenate(each)
 
