@@ -76,7 +76,7 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     rows = {(r.conv_id, r.call_id): r for r in found.collect()}
     assert rows[1, "a"].json == '{"arguments":{"x":1.5,"y":2},"id":"a","name":"add","result":"3.5"}'
     assert [rows[1, c].depth for c in "abcde"] == [0, 1, 2, None, None]
-    assert rows[1, "a"].errors == [] and rows[1, "b"].errors == ["unexpected string x", "missing x", "missing y"] or rows[1, "b"].errors
+    assert rows[1, "a"].errors == [] and rows[1, "b"].errors == ["unexpected string x", "missing y"]
     assert rows[1, "c"].errors == ["unknown tool"] and rows[1, "e"].errors == ["arguments are no JSON object"]
     assert json.loads(rows[2, "a"].json) == {"arguments": None, "id": "a", "name": "now", "result": None}
     assert [rows[3, f"{i}"].depth for i in range(40)] == list(range(40)) and len(rows) == 46
