@@ -34,8 +34,8 @@ from .tables import read_table, stored, tokenizer_file
 
 HEADER = struct.Struct("<4sQQQQB")
 MAGIC = b"TOKF"
-BLOCK_IDS = 2_000_000  # ids after which a block is closed; a longer document has its own
-BLOCKS_PER_FILE = 32
+BLOCK_IDS = 250_000  # ids after which a block is closed; a longer document has its own
+BLOCKS_PER_FILE = 256
 
 _ENCODERS: dict[str, ChunkCodes] = {}  # by vocabulary file, one for each worker
 
