@@ -34,16 +34,19 @@ class PieceTable:
 
     def __init__(self, pieces: list[str]):
         hashes = np.zeros(len(pieces), np.uint64)
+        # One bit for each slot of a small table ends the search where no piece goes on.
+        self.begun = np.zeros(1 << 20, bool)
         for _, group in by_length(pieces):
             codes = code_points([pieces[i] for i in group])
             for column in codes.T:
                 hashes[group] = self.extend(hashes[group], column)
+                self.begun[hashes[group] >> np.uint64(44)] = True
         self.order = np.argsort(hashes)
         self.keys = hashes[self.order]
         if len(np.unique(hashes)) != len(pieces):
             raise ValueError("two pieces are equal or share a hash")
         self.longest = max(map(len, pieces), default=0)
-        # One bit for each slot of a small table turns most substrings away before the search.
+        # Another such table turns most substrings away that only begin a piece.
         self.seen = np.zeros(1 << 20, bool)
         self.seen[self.keys >> np.uint64(44)] = True
 
@@ -54,13 +57,18 @@ class PieceTable:
 
     def starting_at(self, codes: np.ndarray, start: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each end after ``start``: the words with a piece there, and the pieces' numbers."""
-        hashes = np.zeros(len(codes), np.uint64)
+        hashes, rows = np.zeros(len(codes), np.uint64), np.arange(len(codes))
         for end in range(start + 1, min(start + self.longest, codes.shape[1]) + 1):
-            hashes = self.extend(hashes, codes[:, end - 1])
-            rows = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
-            at = np.minimum(np.searchsorted(self.keys, hashes[rows]), len(self.keys) - 1)
-            found = self.keys[at] == hashes[rows]
-            yield end, rows[found], self.order[at[found]]
+            hashes = self.extend(hashes, codes[rows, end - 1])
+            slots = hashes >> np.uint64(44)
+            going = np.flatnonzero(self.begun[slots])
+            if not len(going):
+                return
+            hashes, rows, slots = hashes[going], rows[going], slots[going]
+            whole = np.flatnonzero(self.seen[slots])
+            at = np.minimum(np.searchsorted(self.keys, hashes[whole]), len(self.keys) - 1)
+            found = self.keys[at] == hashes[whole]
+            yield end, rows[whole[found]], self.order[at[found]]
 
 
 @lru_cache(maxsize=2)

@@ -27,11 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .chunks import WHITE_RUN, ChunkCodes, ragged_take, segment_sums, text_slices
-from .pieces import SPACE, PieceTable, by_length, code_points, model_pieces
+from .pieces import PRIME, SPACE, PieceTable, by_length, code_points, model_pieces
 from .tables import read_table, tokenizer_file
 
 WORD_PIECES = re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NEVER = np.int64(1) << 60
+SLICE_BYTES = 4_000_000  # texts encoded together; more words of one length advance at once
 
 
 def merge_by_rank(text: str, ranks: dict[str, int]) -> tuple[list[str], tuple[str, str] | None]:
@@ -125,7 +126,30 @@ def load_vocabulary(path: str) -> Vocabulary:
     )
 
 
-def best_paths(codes: np.ndarray, table: PieceTable, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+class Borders:
+    """``Vocabulary.apart`` with a memory: the latest pair of pieces in each slot, and its answer."""
+
+    def __init__(self, vocabulary: Vocabulary, bits: int = 20):
+        self.vocabulary, self.shift = vocabulary, np.uint64(64 - bits)
+        self.pairs, self.answers = np.full(1 << bits, -1), np.zeros(1 << bits, bool)
+
+    def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        size = len(self.vocabulary.pieces) + 1
+        pairs = left * size + right
+        slots = (pairs.astype(np.uint64) * PRIME) >> self.shift
+        out = self.answers[slots]
+        new = np.flatnonzero(self.pairs[slots] != pairs)
+        if len(new):
+            # Of several pairs for one slot, one is remembered with its answer.
+            asked, first, which = np.unique(pairs[new], return_index=True, return_inverse=True)
+            found = self.vocabulary.apart(asked // size, asked % size)
+            out[new] = found[which]
+            slot, latest = np.unique(slots[new[first]], return_index=True)
+            self.pairs[slot], self.answers[slot] = asked[latest], found[latest]
+        return out
+
+
+def best_paths(codes: np.ndarray, table: PieceTable, vocabulary: Vocabulary, borders: Borders) -> tuple[np.ndarray, np.ndarray]:
     """For words of one length: the piece that ends at each position, and where it starts.
 
     Characters without a piece get the number after the last piece.
@@ -150,10 +174,8 @@ def best_paths(codes: np.ndarray, table: PieceTable, vocabulary: Vocabulary) ->
         pieces = np.concatenate([pieces for _, _, pieces in arriving[end]])
         if vocabulary.byte_pair:
             follows = np.flatnonzero(starts > 0)
-            code = last[rows[follows], starts[follows]] * (unknown + 1) + pieces[follows]
-            code, which = np.unique(code, return_inverse=True)
             fits = np.ones(len(rows), bool)
-            fits[follows] = vocabulary.apart(code // (unknown + 1), code % (unknown + 1))[which]
+            fits[follows] = borders.apart(last[rows[follows], starts[follows]], pieces[follows])
             starts, rows, pieces = starts[fits], rows[fits], pieces[fits]
         reached = np.full((count, min(end, table.longest) + 1), -np.inf)
         reached[rows, end - starts] = best[rows, starts] + scores[pieces]
@@ -170,10 +192,12 @@ class WordEncoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.table = vocabulary, PieceTable(list(vocabulary.pieces))
+        self.borders = Borders(vocabulary)
         pieces = model_pieces(vocabulary.path).pieces
         self.bytes = np.array([i for i, p in enumerate(pieces) if p.type == p.BYTE])
         self.ids = np.append(vocabulary.ids, 0)
-        self.ranks = {p.piece: (-p.score, i) for i, p in enumerate(pieces) if p.type == p.NORMAL}
+        self.ranks = {p.piece: -p.score for p in pieces if p.type == p.NORMAL}
+        self.numbers = {p.piece: i for i, p in enumerate(pieces) if p.type == p.NORMAL}
 
     def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         words = [c.replace(" ", SPACE) for c in chunks]
@@ -181,7 +205,7 @@ class WordEncoder:
         for n, group in by_length(words):
             for part in np.array_split(group, len(group) * n * 16 // 20_000_000 + 1) if n else []:
                 codes = code_points([words[i] for i in part])
-                last, back = best_paths(codes, self.table, self.vocabulary)
+                last, back = best_paths(codes, self.table, self.vocabulary, self.borders)
                 # Backpointers, followed for all words at once; -1 fills the steps not needed.
                 at, every, steps = np.full(len(part), n), np.arange(len(part)), []
                 while at.any():
@@ -221,8 +245,8 @@ class WordEncoder:
         for i, word in enumerate(words):
             if SPACE * 2 in word and self.vocabulary.byte_pair:
                 each[i] = np.array([
-                    x for p in merge_by_rank(word, {k: v[0] for k, v in self.ranks.items()})[0]
-                    for x in ([self.ranks[p][1]] if p in self.ranks else self.bytes[list(p.encode())])
+                    x for p in merge_by_rank(word, self.ranks)[0]
+                    for x in ([self.numbers[p]] if p in self.numbers else self.bytes[list(p.encode())])
                 ], np.int64)
         return np.concatenate(each)
 
@@ -242,7 +266,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         if vocabulary.path not in _ENCODERS:
             _ENCODERS[vocabulary.path] = text_encoder(vocabulary)
-        parts = [_ENCODERS[vocabulary.path](part) for part in text_slices(texts)]
+        parts = [_ENCODERS[vocabulary.path](part) for part in text_slices(texts, SLICE_BYTES)]
         codes = np.concatenate([np.zeros(0, np.int32), *(c for c, _ in parts)])
         ends = np.cumsum(np.concatenate([np.zeros(1, np.int64), *(n for _, n in parts)]))
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes, pa.int32()))
