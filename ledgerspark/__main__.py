@@ -44,6 +44,9 @@ JOBS = {
     "next_block_batch": ingest.next_block_batch_job,
     "failed_blocks": ingest.failed_blocks_job,
     "ingest_progress": ingest.ingest_progress_job,
+    "ingest_every_event": ingest.ingest_every_event,
+    "retry_failed_blocks": ingest.retry_failed_blocks,
+    "audit_ingest": ingest.audit_ingest,
     "stream_ingest": streams.stream_ingest,
     "stream_whale_alerts": streams.stream_whale_alerts,
     "stream_ingest_counts": streams.stream_ingest_counts,
@@ -52,6 +55,8 @@ JOBS = {
     "whale_alerts": stored.whale_alerts_job,
     "largest_transfers": stored.largest_transfers_job,
     "transfers_in_time_range": stored.transfers_in_time_range_job,
+    "hourly_metrics": stored.hourly_metrics_job,
+    "repair_stored_transfers": stored.repair_stored_transfers,
     "duplicate_audit": stored.duplicate_audit_job,
     "transfers_in_block_range": stored.transfers_in_block_range,
     "validate_wallets": wallets.validate_wallets_job,
@@ -59,6 +64,7 @@ JOBS = {
     "wallet_lookup": wallets.wallet_lookup_job,
     "request_profiles": wallets.request_profiles_job,
     "wallet_activity": wallets.wallet_activity_job,
+    "wallet_net_flows": wallets.wallet_net_flows_job,
     "wallet_profiles": wallets.wallet_profiles_job,
     "eligible_wallets": wallets.eligible_wallets_job,
     "total_records": wallets.total_records_job,
@@ -78,6 +84,7 @@ JOBS = {
     "model_save_load": model.model_save_load,
     "model_metadata": model.model_metadata_job,
     "score_all_senders": model.score_all_senders,
+    "refresh_wallet_risk": model.refresh_wallet_risk,
     "wallet_risk": model.wallet_risk,
     "system_stats": status.system_stats_job,
     "retrain_signal": status.retrain_signal_job,

@@ -13,6 +13,8 @@ KEY = ["block_number", "transaction_hash"]
 # transfer_id packs (block_number, log_index) as block_number * 2^24 + log_index, which is
 # unique and increasing in (block_number, log_index) for log indexes below 2^24.
 LOG_INDEX_BITS = 24
+# Key of a table that keeps every event of a transaction, not only the first.
+EVENT_KEY = [*KEY, "log_index"]
 
 
 def dedup_first_transfer(decoded: DataFrame) -> DataFrame:
@@ -39,14 +41,14 @@ def restrict_to_blocks(stored: DataFrame, lo: int | None, hi: int | None) -> Dat
     return stored.where(F.col("block_number").between(lo, hi))
 
 
-def new_transfers(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Batch rows whose (block_number, transaction_hash) is not stored yet.
+def new_transfers(batch: DataFrame, stored_keys: DataFrame, key: list[str] = KEY) -> DataFrame:
+    """Batch rows whose ``key`` is not stored yet.
 
     ``stored_keys`` should already be cut to the batch's block range; adaptive execution
     turns the anti-join into a broadcast join when that side is small at run time.
     """
-    keys = stored_keys.select(*KEY)
-    return batch.join(keys, on=KEY, how="left_anti").select(*batch.columns)
+    keys = stored_keys.select(*key)
+    return batch.join(keys, on=key, how="left_anti").select(*batch.columns)
 
 
 def packed_key() -> F.Column:
@@ -82,3 +84,14 @@ def duplicate_audit(stored: DataFrame) -> DataFrame:
         )
         .where("copies > 1")
     )
+
+
+def number_copies(stored: DataFrame) -> DataFrame:
+    """Stored rows with ``copy``: 1 for the lowest transfer_id of each key, 2 and up for
+    the rows a unique key would have refused.
+
+    Rows are dealt by ranges of blocks. That serves the window and leaves each task with
+    neighbouring blocks, so a following write by era needs no second shuffle.
+    """
+    w = Window.partitionBy(*KEY).orderBy("transfer_id", "ingested_at", "log_index")
+    return stored.repartitionByRange("block_number").withColumn("copy", F.row_number().over(w))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import BLOCKS_PER_RUN, FIRST_BLOCK, TOKEN_CONTRACT, TRANSFER_TOPIC
+from ..functions.hexcodec import hex_text
 from .decode import is_transfer_event, with_checks
 
 
@@ -99,3 +100,78 @@ def ingest_counts(
         F.count_if(F.col("_event") & F.col("reject_reason").isNotNull()).alias("rejected"),
     )
 
+
+
+def audit_ingest(fetch_attempts: DataFrame, merged_logs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per fetched block: what the node returned, what landed and what is stored.
+
+    ``merged_logs`` has one copy per log. Landed and stored keys meet in one aggregation by
+    (block, hash), so keys stored twice or landed often count once without a join.
+    """
+    ok = F.col("status") == "ok"
+    attempts = fetch_attempts.groupBy("block_number").agg(
+        F.coalesce(F.max_by(F.when(ok, F.col("logs_returned")), F.when(ok, F.struct("attempted_at", "attempt_id"))), F.lit(0))
+        .cast("long").alias("logs_returned"),
+        F.count_if(ok).alias("_ok"),
+    )
+    decoded = F.col("_event") & F.col("reject_reason").isNull()
+    landed = with_checks(merged_logs.select("*", is_transfer_event().alias("_event"))).select(
+        "block_number",
+        F.when(decoded, hex_text(F.col("transaction_hash"))).alias("transaction_hash"),
+        F.lit(1).alias("logs"),
+        F.lit(False).alias("stored"),
+    )
+    held = stored.select("block_number", "transaction_hash", F.lit(0).alias("logs"), F.lit(True).alias("stored"))
+    per_key = landed.unionByName(held).groupBy("block_number", "transaction_hash").agg(
+        F.sum("logs").alias("logs"), F.max("stored").alias("stored")
+    )
+    is_key = (F.col("logs") > 0) & F.col("transaction_hash").isNotNull()
+    per_block = per_key.groupBy("block_number").agg(
+        F.sum("logs").alias("logs_landed"),
+        F.count_if(is_key).alias("keys_landed"),
+        F.count_if(is_key & ~F.col("stored")).alias("keys_missing"),
+    )
+    zero = F.lit(0).cast("long")
+    return (
+        attempts.where(F.col("block_number").isNotNull()).join(per_block, "block_number", "left")
+        .withColumns({c: F.coalesce(F.col(c), zero) for c in ("logs_landed", "keys_landed", "keys_missing")})
+        .select(
+            "block_number", "logs_returned", "logs_landed", "keys_landed", "keys_missing",
+            F.when(F.col("_ok") == 0, "failed")
+            .when(F.col("logs_landed") < F.col("logs_returned"), "incomplete")
+            .when(F.col("keys_missing") > 0, "unstored")
+            .otherwise("complete").alias("status"),
+        )
+    )
+
+
+def retried_blocks(fetch_attempts: DataFrame, retry_attempts: DataFrame, refetched_logs: DataFrame) -> DataFrame:
+    """Blocks that were fetched again, with their status and last error.
+
+    A block without a successful first fetch is ``recovered`` if a retry succeeded, else
+    ``failed``. Any other block with refetched logs is ``late``: they landed after its
+    height was scanned.
+    """
+    columns = ["block_number", "attempted_at", "attempt_id", "error", (F.col("status") == "ok").alias("ok")]
+    none = [F.lit(None).cast(t).alias(c) for c, t in (("attempted_at", "timestamp"), ("attempt_id", "long"), ("error", "string"), ("ok", "boolean"))]
+    seen = (
+        fetch_attempts.select(*columns, F.lit(1).alias("source"))
+        .unionByName(retry_attempts.select(*columns, F.lit(2).alias("source")))
+        .unionByName(refetched_logs.select("block_number").distinct().select("block_number", *none, F.lit(0).alias("source")))
+    )
+    per_block = seen.where(F.col("block_number").isNotNull()).groupBy("block_number").agg(
+        F.max("source").alias("_tried"),
+        F.min("source").alias("_logs"),
+        F.count_if(F.col("ok") & (F.col("source") == 1)).alias("_fetched"),
+        F.count_if(F.col("ok") & (F.col("source") == 2)).alias("_recovered"),
+        F.max_by("error", F.struct("source", "attempted_at", "attempt_id")).alias("_error"),
+    )
+    status = (
+        F.when((F.col("_tried") == 0) | (F.col("_fetched") > 0), F.when(F.col("_logs") == 0, "late"))
+        .when(F.col("_recovered") > 0, "recovered")
+        .otherwise("failed")
+    )
+    return (
+        per_block.withColumn("status", status).where(F.col("status").isNotNull())
+        .select("block_number", "status", F.when(F.col("status") == "failed", F.col("_error")).alias("last_error"))
+    )

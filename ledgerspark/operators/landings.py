@@ -53,24 +53,11 @@ def merge_log_landings(text_logs: DataFrame, byte_logs: DataFrame) -> DataFrame:
     """One row per (block_number, log_index) over both landings.
 
     Fields come from the earliest-landed copy (a text copy wins a tie); ``copies`` counts every
-    landed row of the log. The aggregation is partial per map task, so repeats collapse before
-    the shuffle.
+    landed row of the log. Both come from one sort per log.
     """
-    both = union_landings(text_logs, byte_logs)
-    winner = F.min_by(
-        F.struct("address", "transaction_hash", "topics", "data", "landed_at"),
-        F.struct("landed_at", "_src"),
-    )
-    merged = both.groupBy("block_number", "log_index").agg(
-        winner.alias("_w"), F.count(F.lit(1)).alias("copies")
-    )
-    return merged.select(
-        "block_number",
-        "log_index",
-        "_w.address",
-        "_w.transaction_hash",
-        "_w.topics",
-        "_w.data",
-        "_w.landed_at",
-        "copies",
+    log = Window.partitionBy("block_number", "log_index").orderBy("landed_at", "_src")
+    whole = log.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = union_landings(text_logs, byte_logs).select(
+        "*", F.row_number().over(log).alias("_copy"), F.count(F.lit(1)).over(whole).alias("copies")
     )
+    return numbered.where("_copy = 1").select(*LOG_COLUMNS, "copies")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import LARGEST_DEFAULT_N, WHALE_DEFAULT_LIMIT, WHALE_MAX_LIMIT, WHALE_THRESHOLD_USD
-from ..schemas import TRANSFER_COLUMNS
+from ..schemas import TRANSFER_COLUMNS, USD_SUM
 from .ranking import top_rows
 
 ALERT_COLUMNS = [
@@ -78,3 +78,35 @@ def transfers_in_block_range(stored: DataFrame, lo: int, hi: int) -> DataFrame:
     """Rows with lo <= block_number <= hi. On an era-partitioned store use
     ``TransferStore.read_blocks`` so only the touched era folders are listed and read."""
     return stored.where(F.col("block_number").between(lo, hi)).select(*TRANSFER_COLUMNS)
+
+
+def hourly_metrics(stored: DataFrame, threshold: Decimal = WHALE_THRESHOLD_USD) -> DataFrame:
+    """Transfers, volume, whale activity and distinct senders per UTC hour of ingestion.
+
+    The hour comes from the instant itself, so the session's time zone has no part in it.
+    Rows are first combined per hour and sender: distinct senders are then a plain count.
+    """
+    seconds = F.unix_seconds("ingested_at")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+    whale = _at_least(threshold)
+    per_sender = (
+        stored.where(F.col("ingested_at").isNotNull())
+        .groupBy(hour.alias("hour"), "sender_address")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("adjusted_amount").alias("usd"),
+            F.count_if(whale).alias("whales"),
+            F.sum(F.when(whale, F.col("adjusted_amount"))).alias("whale_usd"),
+        )
+    )
+
+    def total(column: str) -> F.Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast(USD_SUM)
+
+    return per_sender.groupBy("hour").agg(
+        F.sum("n").alias("transfers"),
+        total("usd").alias("volume_usd"),
+        F.sum("whales").alias("whale_transfers"),
+        total("whale_usd").alias("whale_volume_usd"),
+        F.count("sender_address").alias("active_senders"),
+    )

@@ -12,6 +12,43 @@ from .joins import broadcast_if_small
 from .ranking import with_row_number
 
 
+def wallet_net_flows(stored: DataFrame) -> DataFrame:
+    """Money in, money out and net flow of every address that sent or received.
+
+    Each transfer counts once for its sender and once for its receiver. Rows are first
+    combined per pair of addresses, so a wallet in a large share of all transfers is spread
+    over its counterparties before its own total is taken.
+    """
+    usd = F.coalesce(F.col("adjusted_amount"), F.lit(0).cast(USD_SUM))
+    sides = F.array(
+        F.struct(F.col("sender_address").alias("wallet"), F.col("receiver_address").alias("other"), F.lit(True).alias("out")),
+        F.struct(F.col("receiver_address").alias("wallet"), F.col("sender_address").alias("other"), F.lit(False).alias("out")),
+    )
+    sided = stored.select(F.inline(sides), usd.alias("usd")).where(F.col("wallet").isNotNull())
+    zero = F.lit(0).cast(USD_SUM)
+    per_pair = sided.groupBy("wallet", "other").agg(
+        F.count_if("out").alias("sent_count"),
+        F.sum(F.when(F.col("out"), F.col("usd"))).alias("sent_usd"),
+        F.count_if(~F.col("out")).alias("received_count"),
+        F.sum(F.when(~F.col("out"), F.col("usd"))).alias("received_usd"),
+    )
+    return (
+        per_pair.groupBy(F.col("wallet").alias("wallet_address"))
+        .agg(
+            F.sum("sent_count").alias("sent_count"),
+            F.coalesce(F.sum("sent_usd"), zero).cast(USD_SUM).alias("sent_usd"),
+            F.sum("received_count").alias("received_count"),
+            F.coalesce(F.sum("received_usd"), zero).cast(USD_SUM).alias("received_usd"),
+            F.count_if(F.col("other") != F.col("wallet")).alias("counterparties"),
+        )
+        .select(
+            "wallet_address", "sent_count", "sent_usd", "received_count", "received_usd",
+            (F.col("received_usd") - F.col("sent_usd")).cast("decimal(31,6)").alias("net_usd"),
+            "counterparties",
+        )
+    )
+
+
 def validate_wallets(requests: DataFrame) -> DataFrame:
     """Per request: the address as given, whether it is well formed, its lower-case form."""
     address = F.col("wallet_address")

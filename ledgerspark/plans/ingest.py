@@ -44,6 +44,7 @@ class IngestResult:
     rejected: int
     inserted: int
     phases_before: set = field(default_factory=set)
+    logs_seen: int = 0
 
     @property
     def duplicate(self) -> int:
@@ -92,6 +93,8 @@ def ingest_logs(
         if not staged:
             seen_attempt = new_attempt()
             store.remember_logs(first.select("block_number", "log_index"), run_id, seen_attempt)
+    landed = Observation("logs")
+    first = first.observe(landed, F.count(F.lit(1)).alias("logs_seen"))
     events = decode.transfer_event_filter(first, contract, topic)
     seen = Observation("ingest")
     checked = materialize(
@@ -110,7 +113,9 @@ def ingest_logs(
         attempt = new_attempt()
         rejected = decode.quarantine(checked)
         rejected.write.mode("errorifexists").parquet(f"{quarantine_path}/run_id={run_id}/attempt={attempt}")
-    batch = dedup.dedup_first_transfer(decode.decode_valid(checked))
+    batch = decode.decode_valid(checked)
+    if "log_index" not in store.key:
+        batch = dedup.dedup_first_transfer(batch)
     appended = store.append(
         batch,
         clock,
@@ -128,12 +133,15 @@ def ingest_logs(
         int(counts["rejected"]),
         appended.count,
         set(state.phases),
+        int(landed.get["logs_seen"]),
     )
 
 
-def _store_for(spark: SparkSession, root: str, store_path: str | None, work: str) -> TransferStore:
+def _store_for(
+    spark: SparkSession, root: str, store_path: str | None, work: str, key: list[str] = dedup.KEY
+) -> TransferStore:
     """The stored table: appended rows under ``store_path`` on top of the given table."""
-    return TransferStore(spark, store_path or f"{work}/transfers", base=tables.read_earlier_transfers(spark, root))
+    return TransferStore(spark, store_path or f"{work}/transfers", base=tables.read_earlier_transfers(spark, root), key=key)
 
 
 def backfill(
@@ -141,17 +149,21 @@ def backfill(
     root: str,
     store_path: str | None = None,
     clock: datetime | None = None,
+    key: list[str] = dedup.KEY,
 ) -> IngestResult:
-    """Ingest every landed log of both landings into the stored table."""
+    """Ingest every landed log of both landings into the stored table.
+
+    Quarantined logs and a row of counts are kept with the table, in ``_quarantine`` and
+    ``_reports``.
+    """
     clock = resolve_clock(spark, clock)
-    work = run_dir(spark, "backfill")
-    store = _store_for(spark, root, store_path, work)
+    store = _store_for(spark, root, store_path, run_dir(spark, "backfill"), key)
     logs = landings.union_landings(tables.read_raw_logs(spark, root), tables.read_raw_logs_bytes(spark, root))
-    result = ingest_logs(store, logs, clock, f"{work}/quarantine")
+    result = ingest_logs(store, logs, clock, f"{store.path}/_quarantine")
     spark.createDataFrame(
-        [(result.transfer_events, result.decoded, result.rejected, result.duplicate, result.inserted)],
-        "transfer_events long, decoded long, rejected long, duplicate long, inserted long",
-    ).coalesce(1).write.mode("errorifexists").parquet(f"{work}/report")
+        [(result.logs_seen, result.transfer_events, result.decoded, result.rejected, result.duplicate, result.inserted)],
+        "logs_seen long, transfer_events long, decoded long, rejected long, duplicate long, inserted long",
+    ).coalesce(1).write.mode("append").parquet(f"{store.path}/_reports")
     return result
 
 
@@ -160,17 +172,73 @@ def backfill_transfers(spark: SparkSession, root: str, store_path: str | None =
     return backfill(spark, root, store_path, clock).appended
 
 
+def ingest_every_event(spark: SparkSession, root: str, store_path: str | None = None, clock: datetime | None = None) -> DataFrame:
+    """Rows appended when every Transfer event of a transaction is kept, not only its first.
+
+    They go to a table of their own, which starts from the stored transfers: one that keeps
+    first transfers only must not share its folder.
+    """
+    return backfill(spark, root, store_path, clock, key=dedup.EVENT_KEY).appended
+
+
+def retry_failed_blocks(
+    spark: SparkSession,
+    root: str,
+    store_path: str | None = None,
+    clock: datetime | None = None,
+    retry_list: str | None = None,
+) -> DataFrame:
+    """Store the logs of blocks that were fetched again, and report each block.
+
+    Blocks that failed once more store nothing, even if some of their logs landed; they make
+    up the next retry list, written to the new folder ``retry_list``.
+    """
+    clock = resolve_clock(spark, clock)
+    work = run_dir(spark, "retry")
+    store = _store_for(spark, root, store_path, work)
+    logs = tables.read_refetched_logs(spark, root)
+    blocks = materialize(
+        ingest_stats.retried_blocks(tables.read_fetch_attempts(spark, root), tables.read_retry_attempts(spark, root), logs)
+    )
+    failed = blocks.where("status = 'failed'").select("block_number", "last_error")
+    whole = logs.join(failed, "block_number", "left_anti").select(*logs.columns)
+    appended = ingest_logs(store, whole, clock, f"{store.path}/_quarantine").appended
+    failed.write.mode("errorifexists").parquet(retry_list or f"{work}/failed_blocks")
+    stored = appended.groupBy("block_number").agg(
+        F.count(F.lit(1)).alias("inserted"), F.sum("adjusted_amount").alias("inserted_usd")
+    )
+    return blocks.join(stored, "block_number", "left").select(
+        "block_number",
+        "status",
+        F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
+        F.coalesce("inserted_usd", F.lit(0)).cast(schemas.USD_SUM).alias("inserted_usd"),
+        "last_error",
+    )
+
+
+def audit_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Compares, for each fetched block, the node's count with what landed and what is stored.
+
+    Landed and stored rows are read only between the least and greatest fetched block.
+    """
+    attempts = tables.read_fetch_attempts(spark, root)
+    bounds = dedup.block_bounds(attempts)
+    text, raw, stored = (
+        dedup.restrict_to_blocks(table, *bounds)
+        for table in (tables.read_raw_logs(spark, root), tables.read_raw_logs_bytes(spark, root), tables.read_transfers(spark, root))
+    )
+    return ingest_stats.audit_ingest(attempts, landings.first_copy_per_log(landings.union_landings(text, raw)), stored)
+
+
 def ingest_run_totals(spark: SparkSession, root: str, clock: datetime | None = None) -> DataFrame:
     """One row of totals of a full backfill run: landed rows, distinct logs, Transfer
     events, decoded, rejected, duplicate and inserted."""
     text, raw = tables.read_raw_logs(spark, root), tables.read_raw_logs_bytes(spark, root)
-    per_block = ingest_stats.ingest_counts(landings.merge_log_landings(text, raw))
-    sums = per_block.agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("logs_seen", "transfer_events", "decoded", "rejected")]
-    ).first()
-    landed = text.count() + raw.count()
     result = backfill(spark, root, clock=clock)
-    row = (landed, sums["logs_seen"], sums["transfer_events"], sums["decoded"], sums["rejected"], sums["decoded"] - result.inserted, result.inserted)
+    row = (
+        text.count() + raw.count(), result.logs_seen, result.transfer_events, result.decoded, result.rejected,
+        result.duplicate, result.inserted,
+    )
     return spark.createDataFrame(
         [row],
         "landed_rows long, logs_seen long, transfer_events long, decoded long, rejected long, duplicate long, inserted long",
@@ -208,7 +276,7 @@ def incremental_ingest(
     text = tables.read_raw_logs(spark, root).where(in_range)
     raw = tables.read_raw_logs_bytes(spark, root).where(in_range)
     result = ingest_logs(
-        store, landings.union_landings(text, raw), clock, f"{work}/quarantine", run_id=f"{lo}-{hi}", block_range=span
+        store, landings.union_landings(text, raw), clock, f"{store.path}/_quarantine", run_id=f"{lo}-{hi}", block_range=span
     )
     ingest_stats.ingest_counts(landings.merge_log_landings(text, raw)).write.mode("errorifexists").parquet(f"{work}/block_counts")
     return result.appended
@@ -220,7 +288,7 @@ def idempotent_append(spark: SparkSession, root: str, store_path: str | None = N
     clock = resolve_clock(spark, clock)
     work = run_dir(spark, "append")
     store = _store_for(spark, root, store_path, work)
-    ingest_logs(store, tables.read_raw_logs(spark, root), clock, f"{work}/quarantine")
+    ingest_logs(store, tables.read_raw_logs(spark, root), clock, f"{store.path}/_quarantine")
     return store.read()
 
 

@@ -17,11 +17,13 @@ from ..operators import status, wallets
 from ..schemas import MODEL_METADATA
 from ..session import materialize, resolve_clock, run_dir
 from ..sources import tables
+from ..sources.store import TransferStore
+from . import ingest
 
 
-def training_features(spark: SparkSession, root: str) -> DataFrame:
+def training_features(spark: SparkSession, root: str, transfers: DataFrame | None = None) -> DataFrame:
     """Feature matrix of the training profiles, checkpointed (read several times)."""
-    profiles = wallets.wallet_profiles(tables.read_transfers(spark, root))
+    profiles = wallets.wallet_profiles(tables.read_transfers(spark, root) if transfers is None else transfers)
     return materialize(wallets.feature_matrix(profiles))
 
 
@@ -84,15 +86,17 @@ def train_wallet_model(
     model_root: str | None = None,
     clock: datetime | None = None,
     minimum: int = MIN_TRAINING_PROFILES,
+    transfers: DataFrame | None = None,
 ) -> DataFrame:
-    """Train on the stored table's sender profiles and save the model under one version.
+    """Train on the sender profiles of ``transfers`` (default: the stored table) and save the
+    model under one version.
 
     With fewer than ``minimum`` profiles nothing is written and no row is returned; an
     earlier model stays in place. Otherwise returns the metadata row.
     """
     clock = resolve_clock(spark, clock)
     model_root = model_root or run_dir(spark, "models")
-    features = training_features(spark, root)
+    features = training_features(spark, root, transfers)
     n = features.count()
     if n < minimum:
         return spark.createDataFrame([], MODEL_METADATA)
@@ -141,15 +145,17 @@ def score_all_senders(
     model_root: str | None = None,
     output: str | None = None,
     clock: datetime | None = None,
+    transfers: DataFrame | None = None,
 ) -> DataFrame:
-    """Score every sender (no minimum activity) and publish the risk table.
+    """Score every sender of ``transfers`` (default: the stored table), with no minimum
+    activity, and publish the risk table.
 
     Uses the model under ``model_root``, or trains one on the same table when no root is
     given. Fails with ModelUnavailable when there is no model.
     """
     clock = resolve_clock(spark, clock)
     model = _require_model(spark, root, model_root, clock)
-    profiles = wallets.sender_profiles(tables.read_transfers(spark, root))
+    profiles = wallets.sender_profiles(tables.read_transfers(spark, root) if transfers is None else transfers)
     risk = model.label(model.score(spark, profiles)).select(
         "wallet_address",
         F.col("tx_count").alias("transaction_count"),
@@ -165,6 +171,27 @@ def score_all_senders(
     return spark.read.parquet(output)
 
 
+def refresh_wallet_risk(
+    spark: SparkSession,
+    root: str,
+    store_path: str | None = None,
+    model_root: str | None = None,
+    clock: datetime | None = None,
+) -> DataFrame:
+    """Ingest everything that landed, then train on the updated table and score its senders.
+
+    With too few profiles an earlier model under ``model_root`` scores. If there is none the
+    job fails with ModelUnavailable, and the appended transfers stay.
+    """
+    clock = resolve_clock(spark, clock)
+    store_path = store_path or f"{run_dir(spark, 'refresh')}/transfers"
+    model_root = model_root or run_dir(spark, "models")
+    ingest.backfill(spark, root, store_path, clock)
+    updated = TransferStore(spark, store_path, base=tables.read_earlier_transfers(spark, root)).read()
+    train_wallet_model(spark, root, model_root, clock, transfers=updated)
+    return score_all_senders(spark, root, model_root, clock=clock, transfers=updated)
+
+
 def wallet_risk(
     spark: SparkSession,
     root: str,

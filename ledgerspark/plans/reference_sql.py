@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what deterministic jobs return.
 
 Each constant is a complete query over views named after the input tables (``raw_logs``,
-``raw_logs_bytes``, ``transfers``, ``fetch_attempts``, ``wallet_requests``,
-``model_versions``). The tests run them in DuckDB over the same Parquet files and compare
+``raw_logs_bytes``, ``transfers``, ``fetch_attempts``, ``retry_attempts``,
+``refetched_logs``, ``wallet_requests``, ``model_versions``). The tests run them in DuckDB over the same Parquet files and compare
 with the Spark jobs. They are written independently of the Spark code: hex amounts are
 decoded by DuckDB's own 128-bit integer casts rather than the jobs' two-limb conversion.
 Default parameters match the jobs' defaults.
@@ -465,3 +465,106 @@ WHERE NOT EXISTS (
   SELECT 1 FROM transfers t WHERE t.block_number = f.block_number AND t.transaction_hash = f.transaction_hash
 )
 """
+
+WALLET_NET_FLOWS_SQL = """
+WITH sides AS (
+  SELECT sender_address AS wallet_address, receiver_address AS other, adjusted_amount AS sent, NULL AS received FROM transfers
+  UNION ALL
+  SELECT receiver_address, sender_address, NULL, adjusted_amount FROM transfers
+)
+SELECT wallet_address,
+  count(sent) AS sent_count, CAST(coalesce(sum(sent), 0) AS DECIMAL(30,6)) AS sent_usd,
+  count(received) AS received_count, CAST(coalesce(sum(received), 0) AS DECIMAL(30,6)) AS received_usd,
+  CAST(coalesce(sum(received), 0) - coalesce(sum(sent), 0) AS DECIMAL(31,6)) AS net_usd,
+  count(DISTINCT other) FILTER (WHERE other <> wallet_address) AS counterparties
+FROM sides WHERE wallet_address IS NOT NULL GROUP BY wallet_address
+"""
+
+HOURLY_METRICS_SQL = """
+SELECT to_timestamp(epoch_us(ingested_at) // 3600000000 * 3600) AS hour,
+  count(*) AS transfers, CAST(sum(adjusted_amount) AS DECIMAL(30,6)) AS volume_usd,
+  count(*) FILTER (WHERE adjusted_amount >= 50000) AS whale_transfers,
+  CAST(coalesce(sum(adjusted_amount) FILTER (WHERE adjusted_amount >= 50000), 0) AS DECIMAL(30,6)) AS whale_volume_usd,
+  count(DISTINCT sender_address) AS active_senders
+FROM transfers WHERE ingested_at IS NOT NULL GROUP BY 1
+"""
+
+REPAIRED_TRANSFERS_SQL = """
+SELECT *, 'era_' || (block_number // 1000000) || 'm' AS era FROM transfers
+QUALIFY row_number() OVER (PARTITION BY block_number, transaction_hash ORDER BY transfer_id, ingested_at, log_index) = 1
+"""
+
+AUDITED_INGEST_SQL = f"""
+WITH {_COUNTS},
+landed_keys AS (
+  SELECT DISTINCT block_number, '0x' || lower(regexp_replace(transaction_hash, '^0[xX]', '')) AS transaction_hash
+  FROM chk WHERE is_event AND reject_reason IS NULL
+),
+per_block AS (
+  SELECT block_number, count(*) AS keys_landed, count(*) FILTER (WHERE NOT EXISTS (
+    SELECT 1 FROM transfers t WHERE t.block_number = k.block_number AND t.transaction_hash = k.transaction_hash
+  )) AS keys_missing
+  FROM landed_keys k GROUP BY block_number
+),
+latest AS (
+  SELECT block_number, logs_returned FROM fetch_attempts WHERE status = 'ok'
+  QUALIFY row_number() OVER (PARTITION BY block_number ORDER BY attempted_at DESC, attempt_id DESC) = 1
+),
+joined AS (
+  SELECT b.block_number, l.block_number IS NOT NULL AS fetched, coalesce(l.logs_returned, 0)::BIGINT AS logs_returned,
+    coalesce(c.logs_seen, 0) AS logs_landed, coalesce(k.keys_landed, 0) AS keys_landed, coalesce(k.keys_missing, 0) AS keys_missing
+  FROM (SELECT DISTINCT block_number FROM fetch_attempts WHERE block_number IS NOT NULL) b
+  LEFT JOIN latest l USING (block_number) LEFT JOIN counts c USING (block_number) LEFT JOIN per_block k USING (block_number)
+)
+SELECT block_number, logs_returned, logs_landed, keys_landed, keys_missing,
+  CASE WHEN NOT fetched THEN 'failed' WHEN logs_landed < logs_returned THEN 'incomplete'
+       WHEN keys_missing > 0 THEN 'unstored' ELSE 'complete' END AS status
+FROM joined
+"""
+
+RETRIED_BLOCKS_SQL = f"""
+WITH tried AS (
+  SELECT *, 1 AS fetch FROM fetch_attempts UNION ALL SELECT *, 2 AS fetch FROM retry_attempts
+),
+listed AS (
+  SELECT block_number, CASE WHEN bool_or(status = 'ok') THEN 'recovered' ELSE 'failed' END AS status
+  FROM tried WHERE block_number IS NOT NULL AND block_number NOT IN (
+    SELECT block_number FROM fetch_attempts WHERE status = 'ok' AND block_number IS NOT NULL)
+  GROUP BY block_number
+),
+blocks AS (
+  SELECT * FROM listed UNION ALL
+  SELECT DISTINCT block_number, 'late' FROM refetched_logs
+  WHERE block_number IS NOT NULL AND block_number NOT IN (SELECT block_number FROM listed)
+),
+kept AS (
+  SELECT * FROM refetched_logs WHERE block_number IN (SELECT block_number FROM blocks WHERE status <> 'failed')
+  QUALIFY row_number() OVER (PARTITION BY block_number, log_index ORDER BY landed_at) = 1
+),
+ev AS (SELECT * FROM kept WHERE lower(address) = '{_C}' AND lower(topics[1]) = '{_T}'),
+{_checked('ev')}, {_DECODED},
+stored AS (
+  SELECT block_number, count(*) AS n, sum(adjusted_amount) AS usd FROM first f
+  WHERE NOT EXISTS (SELECT 1 FROM transfers t WHERE t.block_number = f.block_number AND t.transaction_hash = f.transaction_hash)
+  GROUP BY block_number
+),
+latest AS (
+  SELECT block_number, error FROM tried
+  QUALIFY row_number() OVER (PARTITION BY block_number ORDER BY fetch DESC, attempted_at DESC, attempt_id DESC) = 1
+)
+SELECT b.block_number, b.status, coalesce(s.n, 0) AS inserted, CAST(coalesce(s.usd, 0) AS DECIMAL(30,6)) AS inserted_usd,
+  CASE WHEN b.status = 'failed' THEN l.error END AS last_error
+FROM blocks b LEFT JOIN stored s USING (block_number) LEFT JOIN latest l USING (block_number)
+"""
+
+# Without transfer_id and ingested_at, which depend on the run.
+EVERY_NEW_EVENT_SQL = f"""
+WITH {_BOTH},
+ev AS (SELECT * FROM merged WHERE lower(address) = '{_C}' AND lower(topics[1]) = '{_T}'),
+{_checked('ev')}, {_DECODED}
+SELECT block_number, transaction_hash, sender_address, receiver_address, raw_amount, adjusted_amount, amount_usd, log_index
+FROM dec d
+WHERE NOT EXISTS (
+  SELECT 1 FROM transfers t
+  WHERE t.block_number = d.block_number AND t.transaction_hash = d.transaction_hash AND t.log_index = d.log_index)
+"""

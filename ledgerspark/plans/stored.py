@@ -6,11 +6,13 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..config import LARGEST_DEFAULT_N, WHALE_DEFAULT_LIMIT, WHALE_THRESHOLD_USD
 from ..operators import dedup, transfers
 from ..sources import tables
-from ..sources.store import TransferStore
+from ..session import run_dir
+from ..sources.store import STORED, TransferStore, era_label
 
 # Length of the default period of the time-range report: the most recent day of ingestion.
 DEFAULT_WINDOW = timedelta(days=1)
@@ -66,3 +68,26 @@ def transfers_in_block_range(
 
 def duplicate_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return dedup.duplicate_audit(tables.read_transfers(spark, root))
+
+
+def hourly_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    return transfers.hourly_metrics(tables.read_transfers(spark, root))
+
+
+def repair_stored_transfers(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Writes the stored table anew, with each key once, partitioned by million-block era.
+
+    The new folder ``path`` gets ``copies=kept``, the repaired table, which is returned, and
+    ``copies=removed``, the later copies of keys stored more than once. The old table is only
+    read, so a run that dies leaves it whole.
+    """
+    path = path or f"{run_dir(spark, 'repair')}/transfers"
+    (
+        dedup.number_copies(tables.read_transfers(spark, root))
+        .withColumn("copies", F.when(F.col("copy") == 1, "kept").otherwise("removed"))
+        .withColumn("era", era_label(F.col("block_number"), growing=True))
+        .drop("copy")
+        .write.mode("errorifexists").partitionBy("copies", "era").parquet(path)
+    )
+    written = StructType([*STORED.fields, StructField("copies", StringType())])
+    return spark.read.schema(written).parquet(path).where("copies = 'kept'").drop("copies")

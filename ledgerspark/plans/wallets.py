@@ -62,3 +62,7 @@ def training_guard(spark: SparkSession, root: str, minimum: int = MIN_TRAINING_P
     return profiles.agg(F.count(F.lit(1)).alias("profiles")).select(
         "profiles", (F.col("profiles") >= minimum).alias("enough")
     )
+
+
+def wallet_net_flows_job(spark: SparkSession, root: str) -> DataFrame:
+    return wallets.wallet_net_flows(tables.read_transfers(spark, root))

@@ -59,19 +59,24 @@ def era_number(block: Column) -> Column:
     return F.floor(block / F.lit(BLOCKS_PER_ERA)).cast("long")
 
 
-def era_label(block: Column) -> Column:
-    """``era_47m`` .. ``era_51m`` for the named million-block ranges, else ``default``."""
+def era_label(block: Column, growing: bool = False) -> Column:
+    """``era_47m`` .. ``era_51m`` for the named million-block ranges, else ``default``.
+
+    With ``growing`` every million-block range has a label of its own, however far the
+    chain gets.
+    """
     n = era_number(block)
-    return F.when(n.isin(*NAMED_ERAS), F.concat(F.lit("era_"), n.cast("string"), F.lit("m"))).otherwise(
-        F.lit(DEFAULT_ERA_LABEL)
-    )
+    label = F.concat(F.lit("era_"), n.cast("string"), F.lit("m"))
+    return label if growing else F.when(n.isin(*NAMED_ERAS), label).otherwise(F.lit(DEFAULT_ERA_LABEL))
 
 
-def era_labels_for_range(lo: int, hi: int) -> list[str]:
+def era_labels_for_range(lo: int, hi: int, growing: bool = False) -> list[str]:
     """Era labels whose blocks overlap [lo, hi]; used to prune era folders."""
     if lo > hi:
         return []
     first, last = lo // BLOCKS_PER_ERA, hi // BLOCKS_PER_ERA
+    if growing:
+        return [f"era_{n}m" for n in range(first, last + 1)]
     labels = {f"era_{n}m" for n in NAMED_ERAS if first <= n <= last}
     if first < min(NAMED_ERAS) or last > max(NAMED_ERAS):
         labels.add(DEFAULT_ERA_LABEL)
@@ -79,7 +84,12 @@ def era_labels_for_range(lo: int, hi: int) -> list[str]:
 
 
 def write_era_partitioned(
-    rows: DataFrame, path: str, mode: str = "append", rows_per_file: int | None = None, n_rows: int | None = None
+    rows: DataFrame,
+    path: str,
+    mode: str = "append",
+    rows_per_file: int | None = None,
+    n_rows: int | None = None,
+    growing_eras: bool = False,
 ) -> None:
     """Write transfer rows under ``path`` partitioned by era.
 
@@ -90,7 +100,7 @@ def write_era_partitioned(
     file size whatever the partitioning.
     """
     rows_per_file = rows_per_file or ROWS_PER_FILE
-    with_era = rows.select(*schemas.TRANSFER_COLUMNS, era_label(F.col("block_number")).alias("era"))
+    with_era = rows.select(*schemas.TRANSFER_COLUMNS, era_label(F.col("block_number"), growing_eras).alias("era"))
     n = rows.count() if n_rows is None else n_rows
     files = max(1, -(-n // rows_per_file))
     # One file needs no range shuffle (and no sampling job to find range bounds).
@@ -122,10 +132,24 @@ class Appended:
 
 
 class TransferStore:
-    """An era-partitioned transfer table at ``path`` with an optional read-only base."""
+    """An era-partitioned transfer table at ``path`` with an optional read-only base.
 
-    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
+    ``key`` tells which rows are the same transfer: with ``EVENT_KEY`` the table keeps every
+    event of a transaction, by default only the first. With ``growing_eras`` every million
+    blocks get a folder of their own; a store keeps the choice it was made with.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        base: DataFrame | None = None,
+        key: list[str] = KEY,
+        growing_eras: bool = False,
+    ):
         self.spark = spark
+        self.key = key
+        self.growing_eras = growing_eras
         self.path = path.rstrip("/")
         self.base = base
         self._ensure_folders()
@@ -161,8 +185,11 @@ class TransferStore:
         between = F.col("block_number").between(lo, hi)
         if self.base is not None:
             parts.append(self.base.where(between).select(*schemas.TRANSFER_COLUMNS))
-        eras = era_labels_for_range(lo, hi)
-        parts.append(self._appended().where(F.col("era").isin(*eras) & between).select(*schemas.TRANSFER_COLUMNS))
+        # A range over very many eras is left to the block filter alone.
+        in_eras = F.lit(True)
+        if not self.growing_eras or hi - lo < 1000 * BLOCKS_PER_ERA:
+            in_eras = F.col("era").isin(*era_labels_for_range(lo, hi, self.growing_eras))
+        parts.append(self._appended().where(in_eras & between).select(*schemas.TRANSFER_COLUMNS))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -233,7 +260,7 @@ class TransferStore:
             lo, hi = block_bounds(batch)
         if lo is None:
             return stamp_transfers(batch.where(F.lit(False)), clock)
-        fresh = new_transfers(batch, restrict_to_blocks(self.read_blocks(lo, hi), lo, hi))
+        fresh = new_transfers(batch, restrict_to_blocks(self.read_blocks(lo, hi), lo, hi), self.key)
         floor = self.max_transfer_id() + 1 if next_free_id is None else next_free_id
         offset = max(0, floor - (lo << LOG_INDEX_BITS))
         return stamp_transfers(fresh, clock, offset)
@@ -342,8 +369,8 @@ class TransferStore:
             to_write = staged
             if resumed:
                 lo, hi = block_bounds(staged)
-                to_write = new_transfers(staged, restrict_to_blocks(self.read_blocks(lo, hi), lo, hi))
-            write_era_partitioned(to_write, self.path, mode="append", rows_per_file=ROWS_PER_FILE, n_rows=n)
+                to_write = new_transfers(staged, restrict_to_blocks(self.read_blocks(lo, hi), lo, hi), self.key)
+            write_era_partitioned(to_write, self.path, mode="append", rows_per_file=ROWS_PER_FILE, n_rows=n, growing_eras=self.growing_eras)
         self.record_progress(run_id, "appended", rec_lo, rec_hi, n, top)
         return Appended(staged, n)
 

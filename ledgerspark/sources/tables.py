@@ -53,3 +53,13 @@ def read_wallet_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def read_model_versions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.MODEL_VERSIONS).parquet(table_path(root, "model_versions"))
+
+
+def read_retry_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Later attempts to fetch blocks whose every first attempt had failed."""
+    return spark.read.schema(schemas.FETCH_ATTEMPTS).parquet(table_path(root, "retry_attempts"))
+
+
+def read_refetched_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Logs that came back when blocks were fetched again."""
+    return spark.read.schema(schemas.RAW_LOGS).parquet(table_path(root, "refetched_logs"))

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-VIEWS = ["raw_logs", "raw_logs_bytes", "transfers", "fetch_attempts", "wallet_requests", "model_versions"]
+VIEWS = ["raw_logs", "raw_logs_bytes", "transfers", "fetch_attempts", "wallet_requests", "model_versions", "retry_attempts", "refetched_logs"]
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
