@@ -15,6 +15,7 @@ Documents without a doc_id come first.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -48,6 +49,8 @@ def text_encoder(path: str) -> ChunkCodes:
     """
     from tokenizers import Tokenizer, pre_tokenizers
 
+    # A Spark task has one core, and each thread of the library would keep memory of its own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     merge = tokenizer.model.tokenize
