@@ -14,8 +14,14 @@ from ledgerspark.llm.tables import read_table, stored, tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; those without any letters go."""
+    """Documents in a language; those without any letters go.
+
+    If no document is labelled, there are no languages to tell apart, and every document with a
+    letter stays.
+    """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     language = language_id.predict(F.col("text"), model)["lang_pred"]
     return docs.where(language != language_id.UNKNOWN)
 
