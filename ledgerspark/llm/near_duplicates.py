@@ -1,16 +1,20 @@
 """Near-duplicate texts by Order MinHash and banded alignment.
 
-A text is its sequence of words, and its k-mers are all runs of five words, each labelled with
-how often it has occurred before. A sketch takes the two k-mers with the smallest hashes and
-keeps them in the order of the text, so two texts share a sketch only if both k-mers stand in
-both texts in the same order, which follows their edit similarity (Marçais et al., "Locality
-sensitive hashing for the edit distance"). Texts that share one of the sketches are compared
-word by word: they are near duplicates if at most one word in five has to be changed, left out
-or added.
-
-Equal texts count once until the end. Texts that share a sketch are compared with the first and
-the last of them, not all with each other, so a frequent passage costs no more than the texts
-that hold it; each text has its sketches from different parts, and similar texts share many.
+A text is its sequence of words, and its k-mers are all pairs of neighbouring words, start and
+end of the text included, each labelled with how often it has occurred before. A sketch takes
+the two k-mers with the smallest hashes and keeps them in the order of the text, so two texts
+share a sketch only if both k-mers stand in both texts in the same order, which follows their
+edit similarity (Marçais et al., "Locality sensitive hashing for the edit distance"). Texts that
+share one of the sketches are compared word by word: they are near duplicates if at most one
+word in five has to be changed, left out or added.
+
+A changed word spoils two k-mers, so near duplicates have at least three in seven of all their
+k-mers in common and agree in a sketch with a chance of 0.18 or more. Of 40 sketches they share
+none in less than one case in a thousand.
+
+Equal texts count once until the end. Texts that share a sketch are first compared with the
+first and the last of them, which links most groups. Of the pairs that are still in different
+classes, those are compared too whose word counts allow it, so no pair is left out.
 
 Null texts stand alone. Texts without words are duplicates only of equal texts.
 """
@@ -30,26 +34,23 @@ from .components import components
 from .tables import read_table, stored
 from .words import PRIME, mix, window_hashes, word_hashes
 
-KMER_WORDS = 5
-SKETCHES = 20
+SKETCHES = 40
 SIMILARITY = 0.8
 PLACE_BITS = np.uint64((1 << 24) - 1)  # the low bits of a hash give way to its place
+PROFILE = 256  # groups of words that are counted for each text
+BLOCK = 512  # texts of one sketch that are compared with as many others in one step
 
 
 def labelled_kmers(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all k-mers with their occurrence number, and how many each text has.
 
-    A text of fewer than five words is a single k-mer.
+    A text without words has none.
     """
-    counts = np.where(lengths > 0, np.maximum(lengths - KMER_WORDS + 1, 1), 0)
-    starts = np.cumsum(lengths) - lengths
+    # A zero before each text and after the last one marks where they start and end.
+    marked = np.insert(words, np.append(np.cumsum(lengths) - lengths, len(words)), np.uint64(0))
+    counts = np.where(lengths > 0, lengths + 1, 0)
+    kmers = window_hashes(marked, [0, 1])[np.repeat(lengths > 0, lengths + 1)]
     text = np.repeat(np.arange(len(lengths)), counts)
-    places = starts[text] + np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    padded = np.concatenate([words, np.zeros(KMER_WORDS, np.uint64)])
-    kmers = window_hashes(padded, list(range(KMER_WORDS)))[places]
-    for i in np.flatnonzero((lengths > 0) & (lengths < KMER_WORDS)):
-        own = np.concatenate([words[starts[i] : starts[i] + lengths[i]], np.zeros(KMER_WORDS, np.uint64)])
-        kmers[np.cumsum(counts)[i] - 1] = window_hashes(own, list(range(KMER_WORDS)))[0]
     by_text = mix(kmers + text.astype(np.uint64) * PRIME)
     order = np.argsort(by_text, kind="stable")
     new = np.concatenate([[True], np.diff(by_text[order]) != 0])[: len(order)]
@@ -68,9 +69,11 @@ def sketches(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return np.zeros((0, SKETCHES), np.int64)
     place = (np.arange(len(kmers)) - np.repeat(starts, counts)).astype(np.uint64) & PLACE_BITS
     out = np.zeros((len(counts), SKETCHES), np.uint64)
+    factors = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
     for i in range(SKETCHES):
-        turned = (kmers ^ mix(np.uint64([i + 1]))) * PRIME
-        turned = ((turned ^ (turned >> np.uint64(32))) * PRIME & ~PLACE_BITS) | place
+        turned = kmers * factors[i]
+        turned &= ~PLACE_BITS
+        turned |= place
         first = (np.minimum.reduceat(turned, starts) & PLACE_BITS).astype(np.int64)
         turned[starts + first] = ~np.uint64(0)
         second = (np.minimum.reduceat(turned, starts) & PLACE_BITS).astype(np.int64)
@@ -80,8 +83,17 @@ def sketches(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def profiles(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How many words of each group every text has, counted up to 255."""
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    group = (mix(words) >> np.uint64(56)).astype(np.int64)
+    counts = np.bincount(text * PROFILE + group, minlength=len(lengths) * PROFILE)
+    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, PROFILE)
+
+
 def sketch_texts(documents: DataFrame) -> DataFrame:
-    """Columns doc_id, digest of the text, and sketches (empty for a text without words)."""
+    """Columns doc_id, digest of the text, sketches (empty for a text without words), the number
+    of words, and their profile."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,13 +103,17 @@ def sketch_texts(documents: DataFrame) -> DataFrame:
                 ends = np.cumsum(np.concatenate([[0], (lengths > 0) * SKETCHES]))
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(sketches(words, lengths).ravel()))
                 own = batch.slice(at, len(part))
-                yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("digest"), lists], ["doc_id", "digest", "sketches"])
+                profile = pa.array([p.tobytes() for p in profiles(words, lengths)], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [own.column("doc_id"), own.column("digest"), lists, pa.array(lengths, pa.int32()), profile],
+                    ["doc_id", "digest", "sketches", "n_words", "profile"],
+                )
                 at += len(part)
 
     return (
         documents.where("text is not null")
         .select(F.col("doc_id").cast("long"), F.unhex(F.md5(F.encode("text", "utf-8"))).alias("digest"), "text")
-        .mapInArrow(run, "doc_id long, digest binary, sketches array<long>")
+        .mapInArrow(run, "doc_id long, digest binary, sketches array<long>, n_words int, profile binary")
     )
 
 
@@ -188,19 +204,82 @@ def edit_similarities(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return out
 
 
-def similar_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of digests (a, b) whose texts are near duplicates, with their similarity.
+def possible_pairs(a: pd.DataFrame, b: pd.DataFrame, nearest: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``a`` and ``b`` of texts in different classes that may be near duplicates.
+
+    An edit changes the counts of two words at most, so texts whose profiles differ by more
+    than the edits allowed are none. With ``nearest``, only the closest partner of each text.
+    """
+    left, right = (np.frombuffer(b"".join(x.profile), np.uint8).reshape(-1, PROFILE).astype(np.int16) for x in (a, b))
+    n, m = a.n_words.to_numpy()[:, None], b.n_words.to_numpy()[None]
+    edits = np.array([np.abs(right - row).sum(axis=1) for row in left]).reshape(len(a), len(b))
+    edits = (edits + np.abs(n - m)) / 2
+    possible = (edits <= np.maximum(n, m) * (1 - SIMILARITY) + 1e-9) & (a.component.to_numpy()[:, None] != b.component.to_numpy()[None])
+    if nearest and possible.any():
+        edits = np.where(possible, edits, np.inf)
+        closest = np.zeros_like(possible)
+        closest[np.arange(len(a)), edits.argmin(axis=1)] = True
+        closest[edits.argmin(axis=0), np.arange(len(b))] = True
+        possible &= closest
+    return np.nonzero(possible)
+
+
+def unlinked_pairs(shared: DataFrame, texts: DataFrame, linked: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs of digests (a, b) that share a sketch, are in different classes and may be similar.
+
+    The texts of a frequent sketch are dealt into blocks, and each two blocks are compared apart
+    from the others.
+    """
+    # Among three texts, the first and the last have met all others.
+    members = shared.where("n > 3").select("sketch", "digest", "n").join(linked.withColumnRenamed("node", "digest"), "digest", "left")
+    members = members.withColumn("component", F.coalesce("component", "digest"))
+    mixed = members.groupBy("sketch").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    dealt = (
+        members.join(mixed.select("sketch"), "sketch").withColumn("block", F.pmod(F.xxhash64("digest"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select("sketch", "digest", "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .join(texts.select("digest", "n_words", "profile"), "digest")
+    )
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        a, b = group[group.block == group.i], group[group.block == group.j]
+        i, j = possible_pairs(a, b, nearest)
+        return pd.DataFrame({"a": a.digest.to_numpy()[i], "b": b.digest.to_numpy()[j]})
+
+    found = dealt.groupBy("sketch", "i", "j").applyInPandas(compare, "a binary, b binary")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def linked_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """The component of each text that has near duplicates: columns node and component, digests.
 
-    ``texts`` has a row for each different text: digest, doc_id of one of its documents, and
-    sketches.
+    ``texts`` has a row for each different text: digest, doc_id of one of its documents,
+    sketches, n_words and profile.
     """
     members = texts.select("digest", F.explode("sketches").alias("sketch"))
-    ends = members.groupBy("sketch").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low < high")
-    pairs = stored(
-        members.join(ends, "sketch").select("digest", F.explode(F.array("low", "high")).alias("other")).where("digest != other")
-        .select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b")).distinct(),
-        "candidates",
+    ends = members.groupBy("sketch").agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.count("*").alias("n")).where("low < high")
+    shared = stored(members.join(ends, "sketch"), "shared-sketches")
+    pairs = (
+        shared.select("digest", F.explode(F.array("low", "high")).alias("other")).where("digest != other")
+        .select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b")).distinct()
     )
+    similar = stored(similar_texts(documents, texts, stored(pairs, "candidates")), "similar")
+    linked = components(similar)
+    # Closest partners first: they join most classes, and few pairs are left for the last step.
+    for nearest in (True, False):
+        pairs = stored(unlinked_pairs(shared, texts, linked, nearest), "candidates")
+        if pairs.isEmpty():
+            break
+        more = stored(similar_texts(documents, texts, pairs), "similar")
+        if not more.isEmpty():
+            similar = similar.union(more)
+            linked = components(similar)
+    return linked
+
+
+def similar_texts(documents: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those ``pairs`` of digests (a, b) whose texts are near duplicates, with their similarity."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct().join(texts.select("digest", "doc_id"), "digest")
     bodies = stored(
         documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
@@ -235,10 +314,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """
     sketched = stored(sketch_texts(documents), "sketches")
     texts = stored(
-        sketched.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), F.first("sketches").alias("sketches")),
+        sketched.groupBy("digest").agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("sketches", "n_words", "profile"))
+        ),
         "texts",
     )
-    linked = components(similar_texts(documents, texts))
+    linked = linked_texts(documents, texts)
     labels = texts.select("digest", "doc_id", "n").join(linked.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
         "component", F.coalesce("component", "digest")
     )
