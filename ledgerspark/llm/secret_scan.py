@@ -6,7 +6,9 @@ the encoding that it seems to have:
 
 * chi-squared: are the characters of the alphabet equally frequent?
 * serial correlation: is a character independent of the one before?
-* runs: do capitals, small letters and digits take turns more often than in writing?
+* writing: how much likelier is the string as a random draw than as writing? In writing, capitals,
+  small letters and digits seldom take turns, some letters are rare, and a long row of digits
+  mostly repeats a digit or counts up or down.
 
 A random string passes the first two and stands out in the third. How far it has to stand out
 is set for each class of lengths such that at most one in a hundred strings found there is
@@ -18,6 +20,7 @@ A null text counts as empty.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,9 +39,17 @@ KINDS = [*KNOWN, "random"]
 # The same matches as ``[0-9a-f]+`` of at least 24 characters, found without listing short ones.
 QUICK = {"access": r"AKIA[A-Z0-9]{16,}", "hex": r"[0-9a-f]{24,}"}
 CANDIDATE = r"[A-Za-z0-9+/]{20,}"
-# Encoding: characters, alphabet size, and how often neighbours differ in kind if random.
-ENCODINGS = [(r"^[0-9]+$", 10), (r"^([0-9a-f]+|[0-9A-F]+)$", 16), (r"^[A-Z2-7]+$", 32), (r"^", 64)]
+# Encoding: characters and alphabet size, smallest first.
+ENCODINGS = [
+    (r"^[0-9]+$", 10), (r"^([0-9a-f]+|[0-9A-F]+)$", 16), (r"^([a-z]+|[A-Z]+)$", 26), (r"^([a-z2-7]+|[A-Z2-7]+)$", 32),
+    (r"^([a-z0-9]+|[A-Z0-9]+)$", 36), (r"^[A-Za-z]+$", 52), (r"^[A-Za-z0-9]+$", 62), (r"^", 64),
+]
 TURNS_IN_WRITING = 0.15  # share of neighbours of different kinds in names, paths and the like
+NEAR_DIGITS = 0.7  # share of digits in long rows that differ from the one before by one at most
+# Letters in a thousand of English writing; rare ones count more, as in other languages.
+LETTERS = dict(zip("abcdefghijklmnopqrstuvwxyz", (
+    80, 15, 27, 42, 124, 22, 20, 60, 68, 5, 8, 39, 24, 66, 73, 19, 5, 59, 62, 89, 27, 10, 23, 5, 20, 5,
+)))
 OUTLIER = 3.3  # standard deviations that one random string in a thousand exceeds
 FALSE_SHARE = 0.01
 MOST_BITS = 60
@@ -48,10 +59,20 @@ def kind_of(code: Column) -> Column:
     return F.when(code < 58, 0).when(code < 91, 1).otherwise(2)
 
 
+def bits_in_writing(a: Column, b: Column) -> Column:
+    """-log2 of the probability that ``b`` follows ``a`` in writing."""
+    total = sum(LETTERS.values())
+    rarity = F.array(*(F.lit(-math.log2(LETTERS.get(chr(c).lower(), total / 12) / total)) for c in range(128)))
+    near = F.when(F.abs(a - b) <= 1, -math.log2(NEAR_DIGITS / 3)).otherwise(-math.log2((1 - NEAR_DIGITS) / 9))
+    same = -math.log2(1 - TURNS_IN_WRITING) + F.when(kind_of(b) == 0, near).otherwise(F.get(rarity, b))
+    return F.when(kind_of(a) == kind_of(b), same).otherwise(-math.log2(TURNS_IN_WRITING / 2) + F.get(rarity, b))
+
+
 def surprise(text: Column) -> Column:
-    """-log2 of the p-value of the runs test against writing; 0 if another test fails.
+    """-log2 of the p-value of the string against writing; 0 if another test fails.
 
-    The p-value is Chernoff's bound for that many turns or more.
+    Writing exceeds a likelihood ratio of 2**bits with a probability of 2**-bits at most. As the
+    encoding is chosen by the string, the ratio is shared among all encodings.
     """
     codes = F.transform(F.split(text, ""), F.ascii)
     n = F.length(text).cast("double")
@@ -65,10 +86,9 @@ def surprise(text: Column) -> Column:
     following = F.arrays_zip(F.slice(codes, 1, F.size(codes) - 1).alias("a"), F.slice(codes, 2, F.size(codes) - 1).alias("b"))
     product = F.aggregate(following, F.lit(0.0), lambda s, p: s + (p["a"] - mean) * (p["b"] - mean))
     serial = F.when(spread > 0, product / spread * F.sqrt(n)).otherwise(n)
-    turns = F.size(F.filter(following, lambda p: kind_of(p["a"]) != kind_of(p["b"]))) / (n - 1)
-    against = turns * F.log2(turns / TURNS_IN_WRITING) + F.when(turns < 1, (1 - turns) * F.log2((1 - turns) / (1 - TURNS_IN_WRITING))).otherwise(0.0)
-    passes = (uniform < OUTLIER) & (F.abs(serial) < OUTLIER) & (turns > TURNS_IN_WRITING)
-    return F.when(passes, (n - 1) * against).otherwise(0.0)
+    writing = F.aggregate(following, F.lit(0.0), lambda s, p: s + bits_in_writing(p["a"], p["b"]))
+    bits = writing - (n - 1) * F.log2(size) - math.log2(len(ENCODINGS))
+    return F.when((uniform < OUTLIER) & (F.abs(serial) < OUTLIER) & (bits > 0), bits).otherwise(0.0)
 
 
 def length_class(length: Column) -> Column:
