@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .hot_keys import join_counted
 from .tables import stored
 
 
@@ -25,8 +27,9 @@ def components(edges: DataFrame) -> DataFrame:
     before = _fingerprint(links)
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        # The smallest node of a large component is next to most of the others.
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count_if(F.col("b") > F.col("a")).alias("n"))
+        large = join_counted(both.where("b > a"), least, "a", before[0]).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b")
         links = stored(small.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
@@ -34,3 +37,35 @@ def components(edges: DataFrame) -> DataFrame:
         if after == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
         before = after
+
+
+def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer links that connect the same nodes: each node with the smallest one it reaches."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    i, j = at[: len(a)], at[len(a) :]
+    low = np.arange(len(nodes))
+    while (low[i] != low[j]).any():
+        least = np.minimum(low[i], low[j])
+        for side in (low[i], low[j]):
+            np.minimum.at(low, side, least)
+        while (low[low] != low).any():
+            low = low[low]
+    moved = low != np.arange(len(nodes))
+    return nodes[moved], nodes[low[moved]]
+
+
+def label_rows(rows: DataFrame, distinct: DataFrame, linked: DataFrame, node: str, name: str) -> DataFrame:
+    """``rows`` with the smallest doc_id of their component as column ``name``.
+
+    ``distinct`` has each value of column ``node`` once, with the smallest doc_id and the number n
+    of its rows; ``linked`` is the result of ``components``. Column class_size is the number of
+    rows in the component.
+    """
+    labels = distinct.join(linked.withColumnRenamed("node", node), node, "left").withColumn("component", F.coalesce("component", node))
+    labels = stored(labels, "labels")
+    least = stored(
+        labels.groupBy("component").agg(F.min("doc_id").alias(name), F.sum("n").alias("class_size"), F.count("*").alias("n")), "component-labels"
+    )
+    members, total = least.agg(F.sum("n"), F.sum("class_size")).first()
+    of_node = stored(join_counted(labels.select("component", node, F.col("n").alias("rows")), least, "component", members or 0), "node-labels")
+    return join_counted(rows, of_node.select(node, name, "class_size", F.col("rows").alias("n")), node, total or 0)
