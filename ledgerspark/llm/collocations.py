@@ -11,7 +11,10 @@ that start with common words only are routed by further words, until one is not
 of common words alone are then spread over several tasks. They are counted apart: there are few
 different ones, and each task adds up its own before they are sent.
 
-Words are compared by a hash of 64 bits. Equal pointers of a batch are sent once, with their number.
+Words are compared by a hash of 64 bits. Words that are frequent enough for a phrase are sent as
+short numbers, if there are up to ``VOCABULARY`` of them; all other words then end a phrase. Of
+more, the most frequent get numbers and the rest is sent as hashes, with the same results. Equal
+pointers of a batch are sent once, with their number.
 """
 
 from __future__ import annotations
@@ -38,19 +41,28 @@ LEAST = 30  # occurrences of a phrase
 CONTAINED = 80  # percent of a phrase's occurrences in a longer one that make it redundant
 TOP = 2000
 COMMON_SHARE = 100
-POINTERS = 2_000_000  # words for each task that sorts
+VOCABULARY = 1_000_000  # words that are sent to every task, 8 MB
+POINTERS = 1_000_000  # words for each task that sorts
 KIND = np.uint64(7)  # the low bits of a language's hash tell what its pointers count
 
 PHRASES = "lang long, w1 long, w2 long, w3 long, w4 long, n long"
 
 
-def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, 0 where a piece of text ends, and the number for each text."""
+def short_codes(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Places (from 1) in the sorted hashes ``known``; others are 0, or stay if it is full."""
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1) if len(known) else np.zeros(len(hashes), np.int64)
+    found = np.append(known, np.uint64(0))[at] == hashes
+    return np.where(found, (at + 1).astype(np.uint64), hashes if len(known) >= VOCABULARY else np.uint64(0))
+
+
+def word_codes(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code of every word, 0 where a phrase ends, and the number for each text."""
     marked = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), "[.,;:!?\n-\r]", " . ")
     words, lengths = split_words(pc.binary_join_element_wise(marked, " .", ""))
     coded = words.dictionary_encode()
-    codes = [0 if w == "." else xxhash.xxh64_intdigest(w, 42) for w in coded.dictionary.to_pylist()]
-    return np.array(codes, np.uint64)[coded.indices.to_numpy()], lengths
+    words = coded.dictionary.to_pylist()
+    codes = short_codes(np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64), known)
+    return np.where(np.array(words, object) == ".", np.uint64(0), codes)[coded.indices.to_numpy()], lengths
 
 
 def summed(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,16 +153,21 @@ def count_words(documents: DataFrame) -> DataFrame:
     return split.where("word != ''").groupBy("lang", "word").agg(F.count("*").alias("n"))
 
 
-def count_phrases(documents: DataFrame, common: list[int], buckets: int, least: int) -> DataFrame:
-    """Counts of all phrases of two to four words that occur ``least`` times, by hashes."""
-    common = np.array(common, np.int64).view(np.uint64)
+def count_phrases(documents: DataFrame, known: np.ndarray, common: np.ndarray, buckets: int, least: int) -> DataFrame:
+    """Counts of all phrases of two to four words that occur ``least`` times, by hashes.
+
+    ``known`` and ``common`` are hashes of frequent words and of those that are common.
+    """
+    known = np.sort(known)
+    common = short_codes(common, known)
+    shared = documents.sparkSession.sparkContext.broadcast(known)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             at, groups = 0, batch.column("group").to_numpy().view(np.uint64)
-            for texts in text_slices(batch.column("text"), 6_000_000):
-                codes, lengths = word_codes(texts)
+            for texts in text_slices(batch.column("text"), 3_000_000):
+                codes, lengths = word_codes(texts, shared.value)
                 rows, counts, routes = pointers(codes, np.repeat(groups[at : at + len(texts)], lengths), common)
                 bucket = (routes % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
@@ -162,8 +179,12 @@ def count_phrases(documents: DataFrame, common: list[int], buckets: int, least:
 
     def sort(group: pd.DataFrame) -> pd.DataFrame:
         unpacker = zstandard.ZstdDecompressor()
-        table = np.concatenate([np.frombuffer(unpacker.decompress(p), np.uint64).reshape(LONGEST + 2, -1).T for p in group["pointers"]])
+        parts = (np.frombuffer(unpacker.decompress(p), np.uint64).reshape(LONGEST + 2, -1).T for p in group["pointers"])
+        table = np.concatenate(list(parts))
         phrases, counts = frequent_phrases(table[:, :-1], table[:, -1].view(np.int64), least, common)
+        places = phrases[:, 1:] - np.uint64(1)
+        numbered = places < len(shared.value)
+        phrases[:, 1:][numbered] = shared.value[places[numbered]]
         return pd.DataFrame(np.column_stack([phrases.view(np.int64), counts]), columns=["lang", "w1", "w2", "w3", "w4", "n"])
 
     texts = documents.select(language_code(F.coalesce("lang", F.lit("und"))).alias("group"), "text")
@@ -214,11 +235,13 @@ def collocations(documents: DataFrame, least: int = LEAST, top: int = TOP) -> Da
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
     total = sizes.agg(F.sum("n")).first()[0] or 0
     hashed = words.select("lang", "word", F.xxhash64("word").alias("hash"), "n")
-    common = [r.hash for r in hashed.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") * COMMON_SHARE > total).collect()]
-    phrases = count_phrases(documents, common, max(1, -(-total // POINTERS)), least)
+    frequent = hashed.where(F.col("n") >= least)
+    known = frequent.groupBy("hash").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "hash").limit(VOCABULARY).toPandas()
+    frequent_hashes = known["hash"].to_numpy(np.int64).view(np.uint64)
+    common = frequent_hashes[(known["n"] * COMMON_SHARE > total).to_numpy(bool)]
+    phrases = count_phrases(documents, frequent_hashes, common, max(1, -(-total // POINTERS)), least)
     languages = sizes.select("lang", language_code(F.col("lang")).alias("code"))
     hashes = F.filter(F.array("w1", "w2", "w3", "w4"), lambda w: w != 0)
-    frequent = hashed.where(F.col("n") >= least)
     counts = stored(
         phrases.withColumnRenamed("lang", "code").join(languages, "code").select("lang", hashes.alias("words"), "n")
         .unionByName(frequent.select("lang", F.array("hash").alias("words"), "n")),

@@ -48,9 +48,9 @@ def made_up_rows(rng):
     return rows + rows[:40]
 
 
-@pytest.mark.parametrize("least, top", [(5, 2000), (30, 7)])
-def test_collocations_equal_brute_force(spark, monkeypatch, least, top):
-    monkeypatch.setattr(collocations, "POINTERS", 1000)
+@pytest.mark.parametrize("least, top, pointers", [(5, 2000, 1000), (30, 7, 1000), (5, 2000, 10**6)])
+def test_collocations_equal_brute_force(spark, monkeypatch, least, top, pointers):
+    monkeypatch.setattr(collocations, "POINTERS", pointers)
     rows = made_up_rows(random.Random(8))
     docs = spark.createDataFrame([(lang, text, 1, "x") for lang, text in rows], "lang string, text string, n int, words string")
     found = sorted(tuple(r) for r in collocations.collocations(docs.repartition(5), least, top).collect())
@@ -58,6 +58,14 @@ def test_collocations_equal_brute_force(spark, monkeypatch, least, top):
     assert len(found) >= 10
 
 
+def test_words_beyond_the_vocabulary_keep_their_hash(monkeypatch):
+    known, hashes = np.array([5, 900], np.uint64), np.array([900, 7, 5, 10**18], np.uint64)
+    assert collocations.short_codes(hashes, known).tolist() == [2, 0, 1, 0]
+    assert collocations.short_codes(hashes, known[:0]).tolist() == [0, 0, 0, 0]
+    monkeypatch.setattr(collocations, "VOCABULARY", 2)
+    assert collocations.short_codes(hashes, known).tolist() == [2, 7, 1, 10**18]
+
+
 def test_sorting_counts_weighted_pointers():
     rng = np.random.default_rng(1)
     rows = rng.integers(1, 6, (4000, 5)).astype(np.uint64)
