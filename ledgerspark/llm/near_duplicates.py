@@ -1,22 +1,24 @@
 """Near-duplicate texts by Order MinHash and banded alignment.
 
-A text is its sequence of words, and its k-mers are all pairs of neighbouring words, start and
-end of the text included, each labelled with how often it has occurred before. A sketch takes
+A text is its sequence of words, and its k-mers are all runs of three words, with marks for the
+start and end of the text, each labelled with how often it has occurred before. A sketch takes
 the two k-mers with the smallest hashes and keeps them in the order of the text, so two texts
 share a sketch only if both k-mers stand in both texts in the same order, which follows their
 edit similarity (Marçais et al., "Locality sensitive hashing for the edit distance"). Texts that
-share one of the sketches are compared word by word: they are near duplicates if at most one
-word in five has to be changed, left out or added.
+share one of the sketches are candidates. They are near duplicates if at most one word in five
+has to be changed, left out or added.
 
-A changed word spoils two k-mers, so near duplicates have at least three in seven of all their
-k-mers in common and agree in a sketch with a chance of 0.18 or more. Of 40 sketches they share
-none in less than one case in a thousand.
+A changed word spoils three k-mers, so near duplicates with edits all over the text have about a
+third of all their k-mers in common, and agree in a sketch with a chance of 0.12 or more. Of 56
+sketches they share none in about one case in a thousand.
 
-Equal texts count once until the end. Texts that share a sketch are first compared with the
-first and the last of them, which links most groups. Of the pairs that are still in different
-classes, those are compared too whose word counts allow it, so no pair is left out.
+Before any text is read again, candidates are compared by their numbers of words and by a profile
+of them, which rules out nearly all others. Each text is first aligned with one candidate only,
+which links most classes. Of the candidates that are then still in different classes, all are
+compared, so no pair is left out. Equal texts count once until the end.
 
-Null texts stand alone. Texts without words are duplicates only of equal texts.
+Null texts stand alone. Texts without words are duplicates only of equal texts. Rows that repeat
+a doc_id each have a result.
 """
 
 from __future__ import annotations
@@ -30,15 +32,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .chunks import text_slices
-from .components import components
+from .components import components, label_rows
 from .tables import read_table, stored
 from .words import PRIME, mix, window_hashes, word_hashes
 
-SKETCHES = 40
+SKETCHES = 56
+WORDS = 3  # in a k-mer
 SIMILARITY = 0.8
-PLACE_BITS = np.uint64((1 << 24) - 1)  # the low bits of a hash give way to its place
+PLACE_BITS = 24  # the low bits of a hash give way to its place; more in texts that need more
 PROFILE = 256  # groups of words that are counted for each text
 BLOCK = 512  # texts of one sketch that are compared with as many others in one step
+DEALT = 20_000  # texts in one task of that step
+ALIGNED = 2_000  # pairs of texts that one task aligns
 
 
 def labelled_kmers(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,10 +51,11 @@ def labelled_kmers(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
 
     A text without words has none.
     """
-    # A zero before each text and after the last one marks where they start and end.
-    marked = np.insert(words, np.append(np.cumsum(lengths) - lengths, len(words)), np.uint64(0))
-    counts = np.where(lengths > 0, lengths + 1, 0)
-    kmers = window_hashes(marked, [0, 1])[np.repeat(lengths > 0, lengths + 1)]
+    # Zeros before each text and after the last one mark where they start and end.
+    pad = WORDS - 1
+    marked = np.insert(words, np.repeat(np.append(np.cumsum(lengths) - lengths, len(words)), pad), np.uint64(0))
+    counts = np.where(lengths > 0, lengths + pad, 0)
+    kmers = window_hashes(marked, list(range(WORDS)))[np.repeat(lengths > 0, lengths + pad)]
     text = np.repeat(np.arange(len(lengths)), counts)
     by_text = mix(kmers + text.astype(np.uint64) * PRIME)
     order = np.argsort(by_text, kind="stable")
@@ -67,16 +73,17 @@ def sketches(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     starts = np.cumsum(counts) - counts
     if not len(starts):
         return np.zeros((0, SKETCHES), np.int64)
-    place = (np.arange(len(kmers)) - np.repeat(starts, counts)).astype(np.uint64) & PLACE_BITS
+    place = (np.arange(len(kmers)) - np.repeat(starts, counts)).astype(np.uint64)
+    low = np.uint64((1 << max(PLACE_BITS, int(counts.max()).bit_length())) - 1)
     out = np.zeros((len(counts), SKETCHES), np.uint64)
     factors = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
     for i in range(SKETCHES):
         turned = kmers * factors[i]
-        turned &= ~PLACE_BITS
+        turned &= ~low
         turned |= place
-        first = (np.minimum.reduceat(turned, starts) & PLACE_BITS).astype(np.int64)
+        first = (np.minimum.reduceat(turned, starts) & low).astype(np.int64)
         turned[starts + first] = ~np.uint64(0)
-        second = (np.minimum.reduceat(turned, starts) & PLACE_BITS).astype(np.int64)
+        second = (np.minimum.reduceat(turned, starts) & low).astype(np.int64)
         second = np.where(counts > 1, second, first)
         a, b = kmers[starts + np.minimum(first, second)], kmers[starts + np.maximum(first, second)]
         out[:, i] = mix(mix(a + np.uint64(i)) + b)
@@ -127,9 +134,9 @@ def trimmed(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return a, b
 
 
-def shared_pairs(a: np.ndarray, b: np.ndarray) -> int:
-    """How many neighbouring word pairs the sequences have in common, repeats included."""
-    (x, n), (y, m) = (np.unique(window_hashes(s, [0, 1]), return_counts=True) for s in (a, b))
+def shared_words(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words the sequences have in common, repeats included."""
+    (x, n), (y, m) = (np.unique(s, return_counts=True) for s in (a, b))
     _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
     return int(np.minimum(n[i], m[j]).sum())
 
@@ -197,57 +204,95 @@ def edit_similarities(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
             for i, distance in zip(group, distances):
                 if distance <= min(band, limit[i]):
                     out[i] = 1 - distance / longer[i]
-                # Each edit spoils two word pairs at most.
-                elif band < limit[i] and (band > 8 or shared_pairs(*pairs[i]) >= longer[i] - 1 - 2 * limit[i]):
+                # Every word that has no partner costs an edit.
+                elif band < limit[i] and (band > 8 or shared_words(*pairs[i]) >= longer[i] - limit[i]):
                     later.append(i)
-        left, band = later, band * 4
+        left, band = later, min(band * 4, int(limit[later].max(initial=1)))
     return out
 
 
-def possible_pairs(a: pd.DataFrame, b: pd.DataFrame, nearest: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Places in ``a`` and ``b`` of texts in different classes that may be near duplicates.
+def unpacked(profiles: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, PROFILE)
+
+
+def possible_pairs(counts: np.ndarray, words: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts i and j may be near duplicates, by their profiles and numbers of words, and
+    the least edits that they need.
 
     An edit changes the counts of two words at most, so texts whose profiles differ by more
-    than the edits allowed are none. With ``nearest``, only the closest partner of each text.
+    than the edits allowed are none.
     """
-    left, right = (np.frombuffer(b"".join(x.profile), np.uint8).reshape(-1, PROFILE).astype(np.int16) for x in (a, b))
-    n, m = a.n_words.to_numpy()[:, None], b.n_words.to_numpy()[None]
-    edits = np.array([np.abs(right - row).sum(axis=1) for row in left]).reshape(len(a), len(b))
-    edits = (edits + np.abs(n - m)) / 2
-    possible = (edits <= np.maximum(n, m) * (1 - SIMILARITY) + 1e-9) & (a.component.to_numpy()[:, None] != b.component.to_numpy()[None])
-    if nearest and possible.any():
-        edits = np.where(possible, edits, np.inf)
-        closest = np.zeros_like(possible)
-        closest[np.arange(len(a)), edits.argmin(axis=1)] = True
-        closest[edits.argmin(axis=0), np.arange(len(b))] = True
-        possible &= closest
-    return np.nonzero(possible)
+    limit = np.maximum(words[i], words[j]) * (1 - SIMILARITY) + 1e-9
+    apart = np.abs(words[i] - words[j])
+    possible, edits = apart <= limit, apart.astype(float)
+    for at in np.array_split(np.flatnonzero(possible), possible.sum() // 4_000 + 1):
+        a, b = counts[i[at]], counts[j[at]]
+        differ = np.maximum(a, b) - np.minimum(a, b)
+        edits[at] = (differ.sum(axis=1, dtype=np.uint16) + apart[at]) / 2
+    return possible & (edits <= limit), edits
+
+
+def nearest_partners(shared: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each text the one it shares most sketches with, among the first texts of its sketches."""
+    partners = shared.where("digest != low").groupBy("digest", "low").agg(F.count("*").alias("n"))
+    best = partners.groupBy("digest").agg(F.max(F.struct("n", "low")).alias("best"))
+    pairs = stored(best.select(F.least("digest", "best.low").alias("a"), F.greatest("digest", "best.low").alias("b")).distinct(), "partners")
+    sides = [texts.select(F.col("digest").alias(c), F.col("n_words").alias(f"words_{c}"), F.col("profile").alias(f"profile_{c}")) for c in "ab"]
+
+    def test(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = unpacked(pd.concat([batch["profile_a"], batch["profile_b"]]))
+            words = pd.concat([batch["words_a"], batch["words_b"]]).to_numpy(np.int64)
+            at = np.arange(len(batch))
+            yield batch.loc[possible_pairs(counts, words, at, at + len(batch))[0], ["a", "b"]]
+
+    return pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(test, "a binary, b binary")
 
 
 def unlinked_pairs(shared: DataFrame, texts: DataFrame, linked: DataFrame, nearest: bool) -> DataFrame:
     """Pairs of digests (a, b) that share a sketch, are in different classes and may be similar.
 
-    The texts of a frequent sketch are dealt into blocks, and each two blocks are compared apart
-    from the others.
+    With ``nearest``, only the closest partner of each text. The texts of a frequent sketch are
+    dealt by their number of words, as near duplicates differ by a fifth at most, and then into
+    blocks, of which each two are compared.
     """
-    # Among three texts, the first and the last have met all others.
-    members = shared.where("n > 3").select("sketch", "digest", "n").join(linked.withColumnRenamed("node", "digest"), "digest", "left")
-    members = members.withColumn("component", F.coalesce("component", "digest"))
+    members = shared.select("sketch", "digest", "n").join(linked.withColumnRenamed("node", "digest"), "digest", "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "digest")), "members")
     mixed = members.groupBy("sketch").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_ = members.join(mixed.select("sketch"), "sketch").join(texts.select("digest", "n_words", "profile"), "digest")
+    size = F.floor(F.log(F.col("n_words")) / F.log(F.lit(1 / SIMILARITY)))
     blocks = F.ceil(F.col("n") / BLOCK)
-    dealt = (
-        members.join(mixed.select("sketch"), "sketch").withColumn("block", F.pmod(F.xxhash64("digest"), blocks))
+    dealt = stored(
+        open_.select("*", F.posexplode(F.when(F.col("n") > BLOCK, F.array(size, size + 1)).otherwise(F.array(F.lit(0).cast("long")))).alias("smaller", "size"))
+        .withColumn("block", F.pmod(F.xxhash64("digest"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .select("sketch", "digest", "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .join(texts.select("digest", "n_words", "profile"), "digest")
+        .withColumn("key", F.xxhash64("sketch", "size", F.least("block", "other"), F.greatest("block", "other")))
+        # Texts with the same side were compared elsewhere: two of a smaller size, or of one block.
+        .withColumn("side", F.when(F.col("block") != F.col("other"), F.col("block")))
+        .select("key", "digest", "component", "n_words", "profile", "smaller", "side"),
+        "dealt-texts",
     )
+    tasks = dealt.count() // DEALT + 1
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        a, b = group[group.block == group.i], group[group.block == group.j]
-        i, j = possible_pairs(a, b, nearest)
-        return pd.DataFrame({"a": a.digest.to_numpy()[i], "b": b.digest.to_numpy()[j]})
-
-    found = dealt.groupBy("sketch", "i", "j").applyInPandas(compare, "a binary, b binary")
+        group = group.sort_values("key", ignore_index=True)
+        key, component = group["key"].to_numpy(), pd.factorize(group["component"])[0]
+        smaller, side = group["smaller"].to_numpy(), group["side"].to_numpy()
+        counts, words = unpacked(group["profile"]), group["n_words"].to_numpy(np.int64)
+        at, lag, found = np.arange(len(key)), 1, [pd.DataFrame({"i": [], "j": [], "edits": []}, dtype=np.int64)]
+        while len(at := at[at + lag < len(key)]) and len(at := at[key[at] == key[at + lag]]):
+            apart = at[(component[at] != component[at + lag]) & (smaller[at] + smaller[at + lag] < 2) & (side[at] != side[at + lag])]
+            possible, edits = possible_pairs(counts, words, apart, apart + lag)
+            found.append(pd.DataFrame({"i": apart[possible], "j": apart[possible] + lag, "edits": edits[possible]}))
+            lag += 1
+        pairs, digests = pd.concat(found), group["digest"].to_numpy()
+        pairs = pd.DataFrame({"a": digests[pairs["i"]], "b": digests[pairs["j"]], "edits": pairs["edits"]})
+        return pairs.sort_values("edits").drop_duplicates("a") if nearest else pairs
+
+    dealt = dealt.withColumn("task", F.pmod(F.col("key"), F.lit(tasks))).repartition(tasks, "task")
+    found = dealt.groupBy("task").applyInPandas(compare, "a binary, b binary, edits double")
+    if nearest:
+        found = found.groupBy("a").agg(F.min_by("b", "edits").alias("b"))
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -258,13 +303,9 @@ def linked_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
     sketches, n_words and profile.
     """
     members = texts.select("digest", F.explode("sketches").alias("sketch"))
-    ends = members.groupBy("sketch").agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.count("*").alias("n")).where("low < high")
-    shared = stored(members.join(ends, "sketch"), "shared-sketches")
-    pairs = (
-        shared.select("digest", F.explode(F.array("low", "high")).alias("other")).where("digest != other")
-        .select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b")).distinct()
-    )
-    similar = stored(similar_texts(documents, texts, stored(pairs, "candidates")), "similar")
+    groups = members.groupBy("sketch").agg(F.min("digest").alias("low"), F.count("*").alias("n")).where("n > 1")
+    shared = stored(members.join(groups, "sketch"), "shared-sketches")
+    similar = stored(similar_texts(documents, texts, stored(nearest_partners(shared, texts), "candidates")), "similar")
     linked = components(similar)
     # Closest partners first: they join most classes, and few pairs are left for the last step.
     for nearest in (True, False):
@@ -281,6 +322,7 @@ def linked_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
 def similar_texts(documents: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those ``pairs`` of digests (a, b) whose texts are near duplicates, with their similarity."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct().join(texts.select("digest", "doc_id"), "digest")
+    wanted = stored(wanted, "wanted-texts")  # its size decides whether all documents are shuffled
     bodies = stored(
         documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
         .where(F.unhex(F.md5(F.encode("text", "utf-8"))) == F.col("digest")).select("digest", "text"),
@@ -289,18 +331,19 @@ def similar_texts(documents: DataFrame, texts: DataFrame, pairs: DataFrame) -> D
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sides = []
-            for name in ("text_a", "text_b"):
-                words, lengths = [], []
-                for part in text_slices(pa.array(batch[name], pa.large_string())):
-                    own, n = word_hashes(part)
-                    words.append(own)
-                    lengths.append(n)
-                sides.append(np.split(np.concatenate(words), np.cumsum(np.concatenate(lengths))[:-1]) if words else [])
-            yield pd.DataFrame({"a": batch.a, "b": batch.b, "similarity": edit_similarities(list(zip(*sides)))})
+            texts = pd.concat([batch.set_index("a")["text_a"], batch.set_index("b")["text_b"]])
+            texts = texts[~texts.index.duplicated()]
+            words = {}
+            for part in text_slices(pa.array(texts, pa.large_string())):
+                flat, lengths = word_hashes(part)
+                own = np.split(flat, np.cumsum(lengths)[:-1])
+                words.update(zip(texts.index[len(words) : len(words) + len(own)], own))
+            pairs = [(words[a], words[b]) for a, b in zip(batch["a"], batch["b"])]
+            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "similarity": edit_similarities(pairs)})
 
     return (
         pairs.join(bodies.select(F.col("digest").alias("a"), F.col("text").alias("text_a")), "a")
+        .repartition(pairs.count() // ALIGNED + 1, "b")
         .join(bodies.select(F.col("digest").alias("b"), F.col("text").alias("text_b")), "b")
         .mapInPandas(verify, "a binary, b binary, similarity double").where(F.col("similarity") >= SIMILARITY)
     )
@@ -320,13 +363,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         "texts",
     )
     linked = linked_texts(documents, texts)
-    labels = texts.select("digest", "doc_id", "n").join(linked.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
-        "component", F.coalesce("component", "digest")
-    )
-    classes = labels.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("n").alias("class_size"))
-    of_text = labels.select("digest", "component").join(classes, "component").select("digest", "class_id", "class_size")
+    classes = label_rows(sketched.select("doc_id", "digest"), texts.select("digest", "doc_id", "n"), linked, "digest", "class_id")
     alone = documents.where("text is null").select(F.col("doc_id").cast("long"), F.col("doc_id").cast("long").alias("class_id"), F.lit(1).cast("long").alias("class_size"))
-    return sketched.select("doc_id", "digest").join(of_text, "digest").select("doc_id", "class_id", "class_size").union(alone)
+    return classes.select("doc_id", "class_id", "class_size").union(alone)
 
 
 def classify_documents(spark: SparkSession, root: str) -> DataFrame:
