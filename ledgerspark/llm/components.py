@@ -54,18 +54,19 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes[moved], nodes[low[moved]]
 
 
-def label_rows(rows: DataFrame, distinct: DataFrame, linked: DataFrame, node: str, name: str) -> DataFrame:
+def label_rows(rows: DataFrame, distinct: DataFrame, linked: DataFrame, node: str, name: str, key: str | None = None) -> DataFrame:
     """``rows`` with the smallest doc_id of their component as column ``name``.
 
-    ``distinct`` has each value of column ``node`` once, with the smallest doc_id and the number n
-    of its rows; ``linked`` is the result of ``components``. Column class_size is the number of
+    ``distinct`` has each value of columns ``node`` and ``key`` (default: the node) once, with the
+    smallest doc_id and the number n of rows that have the key; ``linked`` is the result of ``components``. Column class_size is the number of
     rows in the component.
     """
+    key = key or node
     labels = distinct.join(linked.withColumnRenamed("node", node), node, "left").withColumn("component", F.coalesce("component", node))
     labels = stored(labels, "labels")
     least = stored(
         labels.groupBy("component").agg(F.min("doc_id").alias(name), F.sum("n").alias("class_size"), F.count("*").alias("n")), "component-labels"
     )
     members, total = least.agg(F.sum("n"), F.sum("class_size")).first()
-    of_node = stored(join_counted(labels.select("component", node, F.col("n").alias("rows")), least, "component", members or 0), "node-labels")
-    return join_counted(rows, of_node.select(node, name, "class_size", F.col("rows").alias("n")), node, total or 0)
+    of_node = stored(join_counted(labels.select("component", key, F.col("n").alias("rows")), least, "component", members or 0), "node-labels")
+    return join_counted(rows, of_node.select(key, name, "class_size", F.col("rows").alias("n")), key, total or 0)

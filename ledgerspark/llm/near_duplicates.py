@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .chunks import text_slices
@@ -99,8 +99,8 @@ def profiles(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def sketch_texts(documents: DataFrame) -> DataFrame:
-    """Columns doc_id, digest of the text, sketches (empty for a text without words), the number
-    of words, and their profile."""
+    """Columns doc_id, digest of the text, sketches (empty for a text without words), marks (32 bits
+    of each sketch), the number of words, and their profile."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,19 +108,23 @@ def sketch_texts(documents: DataFrame) -> DataFrame:
             for part in text_slices(batch.column("text")):
                 words, lengths = word_hashes(part)
                 ends = np.cumsum(np.concatenate([[0], (lengths > 0) * SKETCHES]))
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(sketches(words, lengths).ravel()))
+                own_sketches = sketches(words, lengths)
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(own_sketches.ravel()))
+                marks = np.zeros((len(part), SKETCHES), np.uint32)
+                marks[lengths > 0] = own_sketches.view(np.uint64) >> np.uint64(32)
+                marks = pa.array([m.tobytes() for m in marks], pa.binary())
                 own = batch.slice(at, len(part))
                 profile = pa.array([p.tobytes() for p in profiles(words, lengths)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [own.column("doc_id"), own.column("digest"), lists, pa.array(lengths, pa.int32()), profile],
-                    ["doc_id", "digest", "sketches", "n_words", "profile"],
+                    [own.column("doc_id"), own.column("digest"), lists, marks, pa.array(lengths, pa.int32()), profile],
+                    ["doc_id", "digest", "sketches", "marks", "n_words", "profile"],
                 )
                 at += len(part)
 
     return (
         documents.where("text is not null")
-        .select(F.col("doc_id").cast("long"), F.unhex(F.md5(F.encode("text", "utf-8"))).alias("digest"), "text")
-        .mapInArrow(run, "doc_id long, digest binary, sketches array<long>, n_words int, profile binary")
+        .select(F.col("doc_id").cast("long"), text_digest().alias("digest"), "text")
+        .mapInArrow(run, "doc_id long, digest binary, sketches array<long>, marks binary, n_words int, profile binary")
     )
 
 
@@ -211,8 +215,9 @@ def edit_similarities(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return out
 
 
-def unpacked(profiles: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, PROFILE)
+def unpacked(values: pd.Series, dtype: type) -> np.ndarray:
+    """A row of numbers for each binary value."""
+    return np.frombuffer(b"".join(values), dtype).reshape(len(values), -1) if len(values) else np.zeros((0, 1), dtype)
 
 
 def possible_pairs(counts: np.ndarray, words: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -234,119 +239,161 @@ def possible_pairs(counts: np.ndarray, words: np.ndarray, i: np.ndarray, j: np.n
 
 def nearest_partners(shared: DataFrame, texts: DataFrame) -> DataFrame:
     """For each text the one it shares most sketches with, among the first texts of its sketches."""
-    partners = shared.where("digest != low").groupBy("digest", "low").agg(F.count("*").alias("n"))
-    best = partners.groupBy("digest").agg(F.max(F.struct("n", "low")).alias("best"))
-    pairs = stored(best.select(F.least("digest", "best.low").alias("a"), F.greatest("digest", "best.low").alias("b")).distinct(), "partners")
-    sides = [texts.select(F.col("digest").alias(c), F.col("n_words").alias(f"words_{c}"), F.col("profile").alias(f"profile_{c}")) for c in "ab"]
+    partners = shared.where("id != low").groupBy("id", "low").agg(F.count("*").alias("n"))
+    pairs = partners.groupBy(F.col("id").alias("a")).agg(F.max(F.struct("n", "low"))["low"].alias("b"))
+    sides = [texts.select(F.col("id").alias(c), F.col("n_words").alias(f"words_{c}"), F.col("profile").alias(f"profile_{c}")) for c in "ab"]
 
     def test(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = unpacked(pd.concat([batch["profile_a"], batch["profile_b"]]))
+            counts = unpacked(pd.concat([batch["profile_a"], batch["profile_b"]]), np.uint8)
             words = pd.concat([batch["words_a"], batch["words_b"]]).to_numpy(np.int64)
             at = np.arange(len(batch))
             yield batch.loc[possible_pairs(counts, words, at, at + len(batch))[0], ["a", "b"]]
 
-    return pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(test, "a binary, b binary")
+    return stored(pairs, "partners").join(sides[0], "a").join(sides[1], "b").mapInPandas(test, "a long, b long")
 
 
-def unlinked_pairs(shared: DataFrame, texts: DataFrame, linked: DataFrame, nearest: bool) -> DataFrame:
-    """Pairs of digests (a, b) that share a sketch, are in different classes and may be similar.
+def with_texts(rows: DataFrame, texts: DataFrame, documents: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with the texts whose ids are in ``columns``, as columns text_<name>."""
+    ids = rows.select(F.explode(F.array(*columns)).alias("id")) if len(columns) > 1 else rows.select("id")
+    # Written first, as its size decides whether all documents have to be shuffled.
+    wanted = stored(ids.distinct().join(texts.select("id", "doc_id", "digest"), "id"), "wanted-texts")
+    bodies = stored(
+        documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
+        .where(text_digest() == F.col("digest")).select("id", "text"),
+        "candidate-texts",
+    )
+    for name in columns:
+        rows = rows.join(bodies.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}")), name)
+    return rows
+
+
+def hashed_words(ids: pd.Series, texts: pd.Series) -> dict[int, np.ndarray]:
+    """The word hashes of each text, by its id."""
+    texts = pd.Series(texts.to_numpy(), ids.to_numpy())
+    texts, words = texts[~texts.index.duplicated()], {}
+    for part in text_slices(pa.array(texts, pa.large_string())):
+        flat, lengths = word_hashes(part)
+        own = np.split(flat, np.cumsum(lengths)[:-1])
+        words.update(zip(texts.index[len(words) : len(words) + len(own)], own))
+    return words
+
 
-    With ``nearest``, only the closest partner of each text. The texts of a frequent sketch are
-    dealt by their number of words, as near duplicates differ by a fifth at most, and then into
-    blocks, of which each two are compared.
+def similar_pairs(pairs: DataFrame) -> DataFrame:
+    """Those pairs (a, b) whose texts are near duplicates."""
+
+    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = hashed_words(pd.concat([batch["a"], batch["b"]]), pd.concat([batch["text_a"], batch["text_b"]]))
+            found = edit_similarities([(words[a], words[b]) for a, b in zip(batch["a"], batch["b"])])
+            yield batch.loc[found >= SIMILARITY, ["a", "b"]]
+
+    return pairs.mapInPandas(align, "a long, b long")
+
+
+def open_members(shared: DataFrame, texts: DataFrame, linked: DataFrame) -> DataFrame:
+    """The texts of all sketches that still have several classes, dealt into groups to compare.
+
+    The texts of a frequent sketch are dealt by their number of words, as near duplicates differ
+    by a fifth at most, and then into blocks, of which each two make a group.
     """
-    members = shared.select("sketch", "digest", "n").join(linked.withColumnRenamed("node", "digest"), "digest", "left")
-    members = stored(members.withColumn("component", F.coalesce("component", "digest")), "members")
-    mixed = members.groupBy("sketch").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = members.join(mixed.select("sketch"), "sketch").join(texts.select("digest", "n_words", "profile"), "digest")
-    size = F.floor(F.log(F.col("n_words")) / F.log(F.lit(1 / SIMILARITY)))
+    classes = shared.select("sketch", "place", "id", "n").join(linked.withColumnRenamed("node", "id"), "id", "left")
+    classes = classes.withColumn("component", F.coalesce("component", "id"))
+    of_sketch = Window.partitionBy("sketch")
+    mixed = classes.withColumn("mixed", F.min("component").over(of_sketch) < F.max("component").over(of_sketch)).where("mixed")
+    size = F.floor(F.log("n_words") / F.log(F.lit(1 / SIMILARITY)))
+    sizes = F.when(F.col("n") > BLOCK, F.array(size, size + 1)).otherwise(F.array(F.lit(0).cast("long")))
     blocks = F.ceil(F.col("n") / BLOCK)
-    dealt = stored(
-        open_.select("*", F.posexplode(F.when(F.col("n") > BLOCK, F.array(size, size + 1)).otherwise(F.array(F.lit(0).cast("long")))).alias("smaller", "size"))
-        .withColumn("block", F.pmod(F.xxhash64("digest"), blocks))
+    return (
+        stored(mixed.drop("mixed"), "mixed-sketches").join(texts.select("id", "n_words", "profile", "marks"), "id")
+        .select("*", F.posexplode(sizes).alias("smaller", "size"))
+        .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .withColumn("key", F.xxhash64("sketch", "size", F.least("block", "other"), F.greatest("block", "other")))
-        # Texts with the same side were compared elsewhere: two of a smaller size, or of one block.
+        # Texts with the same side are compared elsewhere: two of a smaller size, or of one block.
         .withColumn("side", F.when(F.col("block") != F.col("other"), F.col("block")))
-        .select("key", "digest", "component", "n_words", "profile", "smaller", "side"),
-        "dealt-texts",
+        .select("key", "place", "id", "component", "n_words", "profile", "marks", "smaller", "side")
     )
-    tasks = dealt.count() // DEALT + 1
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
+
+def grouped_pairs(group: pd.DataFrame) -> pd.DataFrame:
+    """Places i and j of texts in different classes that may be similar, and the edits they need.
+
+    ``group`` is sorted by key. A pair counts only in the first of the sketches it shares.
+    """
+    key, component, place = (group[c].to_numpy() for c in ("key", "component", "place"))
+    smaller, side = group["smaller"].to_numpy(), group["side"].to_numpy(float)
+    counts, marks, words = unpacked(group["profile"], np.uint8), unpacked(group["marks"], np.uint32), group["n_words"].to_numpy(np.int64)
+    at, lag, found = np.arange(len(key)), 1, [pd.DataFrame({"i": [], "j": [], "edits": []}, dtype=np.int64)]
+    while len(at := at[at + lag < len(key)]) and len(at := at[key[at] == key[at + lag]]):
+        i = at[(component[at] != component[at + lag]) & (smaller[at] + smaller[at + lag] < 2) & (side[at] != side[at + lag])]
+        possible, edits = possible_pairs(counts, words, i, i + lag)
+        i, edits = i[possible], edits[possible]
+        first = (marks[i] == marks[i + lag]).argmax(axis=1) == place[i]
+        found.append(pd.DataFrame({"i": i[first], "j": i[first] + lag, "edits": edits[first]}))
+        lag += 1
+    return pd.concat(found, ignore_index=True)
+
+
+def remaining_links(documents: DataFrame, shared: DataFrame, texts: DataFrame, linked: DataFrame) -> DataFrame:
+    """Links (a, b) between near duplicates that share a sketch but are in different classes.
+
+    First the groups are compared by profiles. Only texts with a possible partner go on, each
+    with its text, and are aligned within their group. Pairs that others have linked by then are
+    left out, so a group returns fewer links than it has texts.
+    """
+
+    def keep(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop(columns="task").sort_values("key", ignore_index=True)
+        pairs = grouped_pairs(group)
+        return group.iloc[np.unique(pairs[["i", "j"]])]
+
+    def align(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("key", ignore_index=True)
-        key, component = group["key"].to_numpy(), pd.factorize(group["component"])[0]
-        smaller, side = group["smaller"].to_numpy(), group["side"].to_numpy()
-        counts, words = unpacked(group["profile"]), group["n_words"].to_numpy(np.int64)
-        at, lag, found = np.arange(len(key)), 1, [pd.DataFrame({"i": [], "j": [], "edits": []}, dtype=np.int64)]
-        while len(at := at[at + lag < len(key)]) and len(at := at[key[at] == key[at + lag]]):
-            apart = at[(component[at] != component[at + lag]) & (smaller[at] + smaller[at + lag] < 2) & (side[at] != side[at + lag])]
-            possible, edits = possible_pairs(counts, words, apart, apart + lag)
-            found.append(pd.DataFrame({"i": apart[possible], "j": apart[possible] + lag, "edits": edits[possible]}))
-            lag += 1
-        pairs, digests = pd.concat(found), group["digest"].to_numpy()
-        pairs = pd.DataFrame({"a": digests[pairs["i"]], "b": digests[pairs["j"]], "edits": pairs["edits"]})
-        return pairs.sort_values("edits").drop_duplicates("a") if nearest else pairs
-
-    dealt = dealt.withColumn("task", F.pmod(F.col("key"), F.lit(tasks))).repartition(tasks, "task")
-    found = dealt.groupBy("task").applyInPandas(compare, "a binary, b binary, edits double")
-    if nearest:
-        found = found.groupBy("a").agg(F.min_by("b", "edits").alias("b"))
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        words, ids = hashed_words(group["id"], group["text_id"]), group["id"].to_numpy()
+        pairs = grouped_pairs(group).sort_values("edits")
+        label, links = pd.factorize(group["component"])[0], []
+        while len(pairs):
+            i, j = pairs[["i", "j"]].to_numpy()[:ALIGNED].T
+            found = edit_similarities([(words[ids[a]], words[ids[b]]) for a, b in zip(i, j)]) >= SIMILARITY
+            for a, b in zip(i[found], j[found]):
+                if label[a] != label[b]:
+                    links.append((ids[a], ids[b]))
+                    label[label == label[b]] = label[a]
+            pairs = pairs[ALIGNED:]
+            pairs = pairs[label[pairs["i"]] != label[pairs["j"]]]
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+    def dealt(rows: DataFrame, tasks: int) -> GroupedData:
+        return rows.withColumn("task", F.pmod("key", F.lit(tasks))).repartition(tasks, "task").groupBy("task")
+
+    rows = open_members(shared, texts, linked)
+    members = rows.schema.simpleString()[len("struct<") : -1]
+    tasks = shared.count() // DEALT + 1
+    possible = stored(dealt(rows, tasks).applyInPandas(keep, members.replace(":", " ")), "possible-texts")
+    tasks = possible.count() // (ALIGNED // 10) + 1
+    return dealt(with_texts(possible, texts, documents, ["id"]), tasks).applyInPandas(align, "a long, b long")
 
 
 def linked_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
-    """The component of each text that has near duplicates: columns node and component, digests.
+    """The component of each text that has near duplicates: columns node and component, ids.
 
-    ``texts`` has a row for each different text: digest, doc_id of one of its documents,
-    sketches, n_words and profile.
+    ``texts`` has a row for each different text: id, digest, doc_id of one of its documents,
+    sketches and their marks, n_words and profile.
     """
-    members = texts.select("digest", F.explode("sketches").alias("sketch"))
-    groups = members.groupBy("sketch").agg(F.min("digest").alias("low"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(members.join(groups, "sketch"), "shared-sketches")
-    similar = stored(similar_texts(documents, texts, stored(nearest_partners(shared, texts), "candidates")), "similar")
+    of_sketch = Window.partitionBy("sketch")
+    members = texts.select("id", F.posexplode("sketches").alias("place", "sketch"))
+    members = members.withColumn("n", F.count("*").over(of_sketch)).withColumn("low", F.min("id").over(of_sketch))
+    shared = stored(members.where("n > 1"), "shared-sketches")
+    pairs = stored(nearest_partners(shared, texts), "candidates")
+    similar = stored(similar_pairs(with_texts(pairs, texts, documents, ["a", "b"])), "similar")
     linked = components(similar)
-    # Closest partners first: they join most classes, and few pairs are left for the last step.
-    for nearest in (True, False):
-        pairs = stored(unlinked_pairs(shared, texts, linked, nearest), "candidates")
-        if pairs.isEmpty():
-            break
-        more = stored(similar_texts(documents, texts, pairs), "similar")
-        if not more.isEmpty():
-            similar = similar.union(more)
-            linked = components(similar)
-    return linked
-
-
-def similar_texts(documents: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those ``pairs`` of digests (a, b) whose texts are near duplicates, with their similarity."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct().join(texts.select("digest", "doc_id"), "digest")
-    wanted = stored(wanted, "wanted-texts")  # its size decides whether all documents are shuffled
-    bodies = stored(
-        documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-        .where(F.unhex(F.md5(F.encode("text", "utf-8"))) == F.col("digest")).select("digest", "text"),
-        "candidate-texts",
-    )
+    more = stored(remaining_links(documents, shared, texts, linked), "similar")
+    return linked if more.isEmpty() else components(similar.union(more))
 
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = pd.concat([batch.set_index("a")["text_a"], batch.set_index("b")["text_b"]])
-            texts = texts[~texts.index.duplicated()]
-            words = {}
-            for part in text_slices(pa.array(texts, pa.large_string())):
-                flat, lengths = word_hashes(part)
-                own = np.split(flat, np.cumsum(lengths)[:-1])
-                words.update(zip(texts.index[len(words) : len(words) + len(own)], own))
-            pairs = [(words[a], words[b]) for a, b in zip(batch["a"], batch["b"])]
-            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "similarity": edit_similarities(pairs)})
 
-    return (
-        pairs.join(bodies.select(F.col("digest").alias("a"), F.col("text").alias("text_a")), "a")
-        .repartition(pairs.count() // ALIGNED + 1, "b")
-        .join(bodies.select(F.col("digest").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInPandas(verify, "a binary, b binary, similarity double").where(F.col("similarity") >= SIMILARITY)
-    )
+def text_digest() -> Column:
+    return F.unhex(F.md5(F.encode("text", "utf-8")))
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -356,14 +403,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     with null text are their own class.
     """
     sketched = stored(sketch_texts(documents), "sketches")
-    texts = stored(
-        sketched.groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("sketches", "n_words", "profile"))
-        ),
-        "texts",
-    )
+    own = ("sketches", "marks", "n_words", "profile")
+    distinct = sketched.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), *(F.first(c).alias(c) for c in own))
+    texts = stored(distinct.withColumn("id", F.monotonically_increasing_id()), "texts")
     linked = linked_texts(documents, texts)
-    classes = label_rows(sketched.select("doc_id", "digest"), texts.select("digest", "doc_id", "n"), linked, "digest", "class_id")
+    counted = texts.select("id", "digest", "doc_id", "n")
+    classes = label_rows(sketched.select("doc_id", "digest"), counted, linked, "id", "class_id", key="digest")
     alone = documents.where("text is null").select(F.col("doc_id").cast("long"), F.col("doc_id").cast("long").alias("class_id"), F.lit(1).cast("long").alias("class_size"))
     return classes.select("doc_id", "class_id", "class_size").union(alone)
 

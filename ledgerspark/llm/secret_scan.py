@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .spans import match_spans, replace_spans
-from .tables import read_table, stored
+from .tables import free_name, read_table, stored
 
 # Kind: pattern, group to measure, and its least length. In this order kinds are listed.
 KNOWN = {
@@ -156,9 +156,10 @@ def listed(spans: Column) -> Column:
 
 def redact(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by ``mark``; null texts stay null."""
-    scanned = stored(documents.withColumn("_spans", scan(F.col("text"))), "scanned-texts")
-    found = secrets(F.col("_spans"), needed_bits(scanned, "_spans"))
-    return scanned.withColumn("_spans", found).withColumn("text", replace_spans(F.col("text"), F.col("_spans"), mark)).drop("_spans")
+    spans = free_name(documents, "spans")
+    scanned = stored(documents.withColumn(spans, scan(F.col("text"))), "scanned-texts")
+    found = scanned.withColumn(spans, secrets(F.col(spans), needed_bits(scanned, spans)))
+    return found.withColumn("text", replace_spans(F.col("text"), F.col(spans), mark)).drop(spans)
 
 
 def find_secrets(spark: SparkSession, root: str) -> DataFrame:
