@@ -10,27 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import decontamination, language_id, near_duplicates, secret_scan, sentence_pieces
-from ledgerspark.llm.tables import read_table, stored, tokenizer_file
+from ledgerspark.llm.tables import free_name, read_table, stored, tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; those without any letters go.
+    """Documents in a language, labelled with it if they had no label; those without letters go.
 
     If no document is labelled, there are no languages to tell apart, and every document with a
-    letter stays.
+    letter stays as it is.
     """
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    language = language_id.predict(F.col("text"), model)["lang_pred"]
-    return docs.where(language != language_id.UNKNOWN)
+    language = free_name(docs, "language")
+    told = docs.withColumn(language, language_id.predict(F.col("text"), model)["lang_pred"])
+    known = told.where(F.col(language) != language_id.UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", language)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of copies and near copies: the one with the smallest id."""
-    classes = near_duplicates.near_duplicate_classes(docs)
+    """One document of each class of copies and near copies: the one with the smallest id.
+
+    Of rows that repeat an id, one stays.
+    """
+    classes = stored(near_duplicates.near_duplicate_classes(docs), "classes")
     copies = stored(classes.where("doc_id != class_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(classes.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +53,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with every secret in their texts replaced by a mark."""
     redacted = secret_scan.redact(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return redacted.select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
