@@ -524,7 +524,7 @@ FROM joined
 
 RETRIED_BLOCKS_SQL = f"""
 WITH tried AS (
-  SELECT *, 1 AS fetch FROM fetch_attempts UNION ALL SELECT *, 2 AS fetch FROM retry_attempts
+  SELECT *, 1 AS pass FROM fetch_attempts UNION ALL SELECT *, 2 AS pass FROM retry_attempts
 ),
 listed AS (
   SELECT block_number, CASE WHEN bool_or(status = 'ok') THEN 'recovered' ELSE 'failed' END AS status
@@ -550,7 +550,7 @@ stored AS (
 ),
 latest AS (
   SELECT block_number, error FROM tried
-  QUALIFY row_number() OVER (PARTITION BY block_number ORDER BY fetch DESC, attempted_at DESC, attempt_id DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY block_number ORDER BY pass DESC, attempted_at DESC, attempt_id DESC) = 1
 )
 SELECT b.block_number, b.status, coalesce(s.n, 0) AS inserted, CAST(coalesce(s.usd, 0) AS DECIMAL(30,6)) AS inserted_usd,
   CASE WHEN b.status = 'failed' THEN l.error END AS last_error
