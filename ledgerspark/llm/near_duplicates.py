@@ -44,6 +44,7 @@ PROFILE = 256  # groups of words that are counted for each text
 BLOCK = 512  # texts of one sketch that are compared with as many others in one step
 DEALT = 20_000  # texts in one task of that step
 ALIGNED = 2_000  # pairs of texts that one task aligns
+SLOTS = 1 << 25  # for the ids of texts to fetch; 4 MB of bits
 
 
 def labelled_kmers(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -253,13 +254,28 @@ def nearest_partners(shared: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(pairs, "partners").join(sides[0], "a").join(sides[1], "b").mapInPandas(test, "a long, b long")
 
 
+def possibly_wanted(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose doc_id is in ``wanted``, and some others with a doc_id of the same slot.
+
+    The slots that are in use are sent to all machines as one map of ``SLOTS`` bits, whatever the
+    number of documents, so most other texts need not be shuffled.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(SLOTS)) + 1
+    place = F.bitmap_bit_position(slot)
+    used = wanted.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return documents.join(
+        F.broadcast(used), (F.bitmap_bucket_number(slot) == F.col("part")) & (F.getbit(byte, (place % 8).cast("int")) == 1), "left_semi"
+    )
+
+
 def with_texts(rows: DataFrame, texts: DataFrame, documents: DataFrame, columns: list[str]) -> DataFrame:
     """``rows`` with the texts whose ids are in ``columns``, as columns text_<name>."""
     ids = rows.select(F.explode(F.array(*columns)).alias("id")) if len(columns) > 1 else rows.select("id")
     # Written first, as its size decides whether all documents have to be shuffled.
     wanted = stored(ids.distinct().join(texts.select("id", "doc_id", "digest"), "id"), "wanted-texts")
     bodies = stored(
-        documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
+        possibly_wanted(documents.select(F.col("doc_id").cast("long"), "text"), wanted).join(wanted, "doc_id")
         .where(text_digest() == F.col("digest")).select("id", "text"),
         "candidate-texts",
     )
