@@ -19,6 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from .pieces import SPACE, PieceTable, by_length, code_points, model_pieces
 from .tables import read_table, stored, tokenizer_file
 
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 LONGEST_WORD = 32  # longer runs of letters are scored in parts of this many letters
 SCALE = 12.0  # piece probabilities are multiplied by this for each letter, against underflow
 RARE_LETTER = 1e-7  # probability of a letter that the vocabulary lacks

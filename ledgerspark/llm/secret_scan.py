@@ -6,11 +6,13 @@ the encoding that it seems to have:
 
 * chi-squared: are the characters of the alphabet equally frequent?
 * serial correlation: is a character independent of the one before?
+* runs: do characters above and below the mean take turns as often as by chance?
 * writing: how much likelier is the string as a random draw than as writing? In writing, capitals,
   small letters and digits seldom take turns, some letters are rare, and a long row of digits
   mostly repeats a digit or counts up or down.
 
-A random string passes the first two and stands out in the third. How far it has to stand out
+The first three are combined: their squared deviations have to sum up as in a random string,
+which then stands out in the fourth. How far it has to stand out
 is set for each class of lengths such that at most one in a hundred strings found there is
 expected to be ordinary writing (Benjamini and Hochberg's rule on a grid of p-values), because
 short strings are many and tell little.
@@ -50,7 +52,7 @@ NEAR_DIGITS = 0.7  # share of digits in long rows that differ from the one befor
 LETTERS = dict(zip("abcdefghijklmnopqrstuvwxyz", (
     80, 15, 27, 42, 124, 22, 20, 60, 68, 5, 8, 39, 24, 66, 73, 19, 5, 59, 62, 89, 27, 10, 23, 5, 20, 5,
 )))
-OUTLIER = 3.3  # standard deviations that one random string in a thousand exceeds
+OUTLIER = 16.3  # sum of three squared deviations that one random string in a thousand exceeds
 FALSE_SHARE = 0.01
 MOST_BITS = 60
 
@@ -69,7 +71,7 @@ def bits_in_writing(a: Column, b: Column) -> Column:
 
 
 def surprise(text: Column) -> Column:
-    """-log2 of the p-value of the string against writing; 0 if another test fails.
+    """-log2 of the p-value of the string against writing; 0 if the other tests fail together.
 
     Writing exceeds a likelihood ratio of 2**bits with a probability of 2**-bits at most. As the
     encoding is chosen by the string, the ratio is shared among all encodings.
@@ -86,9 +88,14 @@ def surprise(text: Column) -> Column:
     following = F.arrays_zip(F.slice(codes, 1, F.size(codes) - 1).alias("a"), F.slice(codes, 2, F.size(codes) - 1).alias("b"))
     product = F.aggregate(following, F.lit(0.0), lambda s, p: s + (p["a"] - mean) * (p["b"] - mean))
     serial = F.when(spread > 0, product / spread * F.sqrt(n)).otherwise(n)
+    high = F.size(F.filter(codes, lambda c: c > mean)).cast("double")
+    turns = F.size(F.filter(following, lambda p: (p["a"] > mean) != (p["b"] > mean)))
+    mixed = 2 * high * (n - high)
+    runs = F.when(mixed > n, (turns - mixed / n) / F.sqrt(mixed * (mixed - n) / (n * n * (n - 1)))).otherwise(n)
+    deviation = F.pow(F.greatest(uniform, F.lit(0.0)), F.lit(2.0)) + serial * serial + runs * runs
     writing = F.aggregate(following, F.lit(0.0), lambda s, p: s + bits_in_writing(p["a"], p["b"]))
     bits = writing - (n - 1) * F.log2(size) - math.log2(len(ENCODINGS))
-    return F.when((uniform < OUTLIER) & (F.abs(serial) < OUTLIER) & (bits > 0), bits).otherwise(0.0)
+    return F.when((deviation < OUTLIER) & (bits > 0), bits).otherwise(0.0)
 
 
 def length_class(length: Column) -> Column:

@@ -42,7 +42,7 @@ _ENCODERS: dict[str, ChunkCodes] = {}  # by vocabulary file, one for each worker
 
 
 def text_encoder(path: str) -> ChunkCodes:
-    """Ids by the tokenizers library; special tokens' strings in a text are ordinary text.
+    """Ids by the tokenizers library, which also finds special tokens that stand in a text.
 
     A space and letters, with or without a single punctuation mark behind, are what the
     tokenizer's own splitting keeps together, so they go straight to its merging model.
@@ -52,7 +52,6 @@ def text_encoder(path: str) -> ChunkCodes:
     # A Spark task has one core, and each thread of the library would keep memory of its own.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     merge = tokenizer.model.tokenize
     as_bytes = byte_letters(pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False))
     marks = {m: tokenizer.encode(m, add_special_tokens=False).ids for m in ".,;:!?"}

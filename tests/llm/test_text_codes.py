@@ -43,8 +43,7 @@ def test_byte_level_ids_equal_the_library():
 
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
-    texts = [*ODD, "a<|endoftext|>b", *invented(400)]
+    texts = [*ODD, "a<|endoftext|>b", "a <|endoftext|> b\n<|endoftext|>", *invented(400)]
     assert per_text(token_files.text_encoder(path), texts) == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
