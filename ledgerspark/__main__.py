@@ -35,6 +35,7 @@ JOBS = {
     "new_transfers": logs.new_transfers_job,
     "backfill_transfers": ingest.backfill_transfers,
     "incremental_ingest": ingest.incremental_ingest,
+    "catch_up_ingest": ingest.catch_up_ingest,
     "idempotent_append": ingest.idempotent_append,
     "era_partitioned_write": ingest.era_partitioned_write,
     "ingest_counts": ingest.ingest_counts_job,
@@ -65,6 +66,8 @@ JOBS = {
     "request_profiles": wallets.request_profiles_job,
     "wallet_activity": wallets.wallet_activity_job,
     "wallet_net_flows": wallets.wallet_net_flows_job,
+    "wallet_velocity": wallets.wallet_velocity_job,
+    "wallet_statements": stored.wallet_statements,
     "wallet_profiles": wallets.wallet_profiles_job,
     "eligible_wallets": wallets.eligible_wallets_job,
     "total_records": wallets.total_records_job,
@@ -85,6 +88,7 @@ JOBS = {
     "model_metadata": model.model_metadata_job,
     "score_all_senders": model.score_all_senders,
     "refresh_wallet_risk": model.refresh_wallet_risk,
+    "rescore_active_wallets": model.rescore_active_wallets,
     "wallet_risk": model.wallet_risk,
     "system_stats": status.system_stats_job,
     "retrain_signal": status.retrain_signal_job,

@@ -15,6 +15,8 @@ TOKEN_DECIMALS = 6
 FIRST_BLOCK = 47_025_286
 # Blocks covered by one scheduled ingest run.
 BLOCKS_PER_RUN = 5
+# Blocks of one run when ingestion has a long way to the chain tip.
+CATCH_UP_HEIGHTS = 10_000
 # Blocks per era partition of the stored table, and the eras that get a named partition.
 BLOCKS_PER_ERA = 1_000_000
 NAMED_ERAS = (47, 48, 49, 50, 51)

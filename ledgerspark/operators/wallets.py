@@ -96,6 +96,12 @@ def sender_profiles(stored: DataFrame, min_transfers: int = 1) -> DataFrame:
     return _with_avg(profiles)
 
 
+def profiles_of_totals(totals: DataFrame, min_transfers: int = 1) -> DataFrame:
+    """``sender_profiles`` from the number and sum of each sender's rows."""
+    profiles = totals.where(F.col("tx_count") >= min_transfers).withColumnRenamed("sender_address", "wallet_address")
+    return _with_avg(profiles)
+
+
 def wallet_profiles(stored: DataFrame, min_transfers: int = MIN_TRANSFERS_PER_PROFILE) -> DataFrame:
     """Training profiles: senders with at least two stored rows."""
     return sender_profiles(stored, min_transfers)

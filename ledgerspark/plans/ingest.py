@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from .. import schemas
-from ..config import BLOCKS_PER_RUN, FIRST_BLOCK, TOKEN_CONTRACT, TRANSFER_TOPIC
+from ..config import BLOCKS_PER_RUN, CATCH_UP_HEIGHTS, FIRST_BLOCK, TOKEN_CONTRACT, TRANSFER_TOPIC
 from ..operators import decode, dedup, ingest_stats, landings
 from ..session import materialize, resolve_clock, run_dir
 from ..sources import node, tables
@@ -74,67 +74,69 @@ def ingest_logs(
     Quarantined logs go to ``<quarantine_path>/run_id=<id>/attempt=<attempt>``; the run's
     ``staged`` progress row records the attempt, and ``read_quarantine`` shows only
     recorded attempts, so a retried run neither duplicates nor deletes quarantined logs.
+    While another run writes to the store, StoreBusy is raised.
     ``logs`` is in text-landing form, optionally with a ``_src`` tie-break column. The
     validated events are checkpointed once, so the quarantine write and the append share
     one decode pass; the counts come from an observation on that checkpoint.
     """
-    run_id = run_id or uuid.uuid4().hex
-    state = store.run_state(run_id)
-    staged = "staged" in state.phases
-    first = landings.first_copy_per_log(logs)
-    seen_attempt = None
-    if remember_logs:
-        bounds = Observation("bounds")
-        first = materialize(first.observe(bounds, F.min("block_number").alias("lo"), F.max("block_number").alias("hi")))
-        b = bounds.get
-        if b["lo"] is not None:
-            seen_before = store.seen_logs(b["lo"], b["hi"], exclude_run=run_id)
-            first = first.join(seen_before, ["block_number", "log_index"], "left_anti")
+    with store.writing():
+        run_id = run_id or uuid.uuid4().hex
+        state = store.run_state(run_id)
+        staged = "staged" in state.phases
+        first = landings.first_copy_per_log(logs)
+        seen_attempt = None
+        if remember_logs:
+            bounds = Observation("bounds")
+            first = materialize(first.observe(bounds, F.min("block_number").alias("lo"), F.max("block_number").alias("hi")))
+            b = bounds.get
+            if b["lo"] is not None:
+                seen_before = store.seen_logs(b["lo"], b["hi"], exclude_run=run_id)
+                first = first.join(seen_before, ["block_number", "log_index"], "left_anti")
+            if not staged:
+                seen_attempt = new_attempt()
+                store.remember_logs(first.select("block_number", "log_index"), run_id, seen_attempt)
+        landed = Observation("logs")
+        first = first.observe(landed, F.count(F.lit(1)).alias("logs_seen"))
+        events = decode.transfer_event_filter(first, contract, topic)
+        seen = Observation("ingest")
+        checked = materialize(
+            decode.with_checks(events).observe(
+                seen,
+                F.count(F.lit(1)).alias("transfer_events"),
+                F.count_if(F.col("reject_reason").isNull()).alias("decoded"),
+                F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+                F.min("block_number").alias("lo"),
+                F.max("block_number").alias("hi"),
+            )
+        )
+        counts = seen.get
+        attempt = None
         if not staged:
-            seen_attempt = new_attempt()
-            store.remember_logs(first.select("block_number", "log_index"), run_id, seen_attempt)
-    landed = Observation("logs")
-    first = first.observe(landed, F.count(F.lit(1)).alias("logs_seen"))
-    events = decode.transfer_event_filter(first, contract, topic)
-    seen = Observation("ingest")
-    checked = materialize(
-        decode.with_checks(events).observe(
-            seen,
-            F.count(F.lit(1)).alias("transfer_events"),
-            F.count_if(F.col("reject_reason").isNull()).alias("decoded"),
-            F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-            F.min("block_number").alias("lo"),
-            F.max("block_number").alias("hi"),
+            attempt = new_attempt()
+            rejected = decode.quarantine(checked)
+            rejected.write.mode("errorifexists").parquet(f"{quarantine_path}/run_id={run_id}/attempt={attempt}")
+        batch = decode.decode_valid(checked)
+        if "log_index" not in store.key:
+            batch = dedup.dedup_first_transfer(batch)
+        appended = store.append(
+            batch,
+            clock,
+            run_id=run_id,
+            block_range=block_range,
+            bounds=(counts["lo"], counts["hi"]),
+            state=state,
+            quarantine=attempt,
+            seen_logs=seen_attempt,
+        )
+        return IngestResult(
+            appended.rows,
+            int(counts["transfer_events"]),
+            int(counts["decoded"]),
+            int(counts["rejected"]),
+            appended.count,
+            set(state.phases),
+            int(landed.get["logs_seen"]),
         )
-    )
-    counts = seen.get
-    attempt = None
-    if not staged:
-        attempt = new_attempt()
-        rejected = decode.quarantine(checked)
-        rejected.write.mode("errorifexists").parquet(f"{quarantine_path}/run_id={run_id}/attempt={attempt}")
-    batch = decode.decode_valid(checked)
-    if "log_index" not in store.key:
-        batch = dedup.dedup_first_transfer(batch)
-    appended = store.append(
-        batch,
-        clock,
-        run_id=run_id,
-        block_range=block_range,
-        bounds=(counts["lo"], counts["hi"]),
-        state=state,
-        quarantine=attempt,
-        seen_logs=seen_attempt,
-    )
-    return IngestResult(
-        appended.rows,
-        int(counts["transfer_events"]),
-        int(counts["decoded"]),
-        int(counts["rejected"]),
-        appended.count,
-        set(state.phases),
-        int(landed.get["logs_seen"]),
-    )
 
 
 def _store_for(
@@ -265,23 +267,65 @@ def incremental_ingest(
     clock = resolve_clock(spark, clock)
     work = run_dir(spark, "incremental")
     store = _store_for(spark, root, store_path, work)
-    high = store.high_block()
-    checkpoint = high if high else first_block - 1
-    tip = ingest_stats.chain_tip(tables.read_fetch_attempts(spark, root)).first()["chain_tip"]
-    span = ingest_stats.next_block_batch(checkpoint, tip, batch_size)
-    if span is None:
-        return spark.createDataFrame([], STORED).drop("era")
-    lo, hi = span
+    with store.writing():
+        high = store.high_block()
+        checkpoint = high if high else first_block - 1
+        tip = ingest_stats.chain_tip(tables.read_fetch_attempts(spark, root)).first()["chain_tip"]
+        span = ingest_stats.next_block_batch(checkpoint, tip, batch_size)
+        if span is None:
+            return spark.createDataFrame([], STORED).drop("era")
+        lo, hi = span
+        result = ingest_heights(spark, root, store, lo, hi, clock)
     in_range = F.col("block_number").between(lo, hi)
-    text = tables.read_raw_logs(spark, root).where(in_range)
-    raw = tables.read_raw_logs_bytes(spark, root).where(in_range)
-    result = ingest_logs(
-        store, landings.union_landings(text, raw), clock, f"{store.path}/_quarantine", run_id=f"{lo}-{hi}", block_range=span
-    )
+    text, raw = tables.read_raw_logs(spark, root).where(in_range), tables.read_raw_logs_bytes(spark, root).where(in_range)
     ingest_stats.ingest_counts(landings.merge_log_landings(text, raw)).write.mode("errorifexists").parquet(f"{work}/block_counts")
     return result.appended
 
 
+def ingest_heights(spark: SparkSession, root: str, store: TransferStore, lo: int, hi: int, clock: datetime) -> IngestResult:
+    """Ingest what landed for the heights lo to hi, and record them as done."""
+    in_range = F.col("block_number").between(lo, hi)
+    logs = landings.union_landings(tables.read_raw_logs(spark, root).where(in_range), tables.read_raw_logs_bytes(spark, root).where(in_range))
+    return ingest_logs(store, logs, clock, f"{store.path}/_quarantine", run_id=f"{lo}-{hi}", block_range=(lo, hi))
+
+
+def catch_up_ingest(
+    spark: SparkSession,
+    root: str,
+    heights: int = CATCH_UP_HEIGHTS,
+    store_path: str | None = None,
+    clock: datetime | None = None,
+    first_block: int = FIRST_BLOCK,
+) -> DataFrame:
+    """Ingest from the checkpoint to the chain tip, at most ``heights`` at a time.
+
+    Each run is stored before the next begins, so a job that stopped goes on after the last
+    run it recorded. Returns one row per run. Blocks that never fetched do not stop a run;
+    they are counted, and stay on the retry list of ``failed_blocks``.
+    """
+    if heights < 1:
+        raise ValueError("heights must be at least 1")
+    clock = resolve_clock(spark, clock)
+    store = _store_for(spark, root, store_path, run_dir(spark, "catch-up"))
+    attempts = tables.read_fetch_attempts(spark, root)
+    report = []
+    with store.writing():
+        start = (store.high_block() or first_block - 1) + 1
+        tip = ingest_stats.chain_tip(attempts).first()["chain_tip"]
+        nth = F.floor((F.col("block_number") - start) / heights)
+        failed = dict(
+            ingest_stats.failed_blocks(attempts).where(F.col("block_number").between(start, tip)).groupBy(nth).count().collect()
+        ) if tip is not None else {}  # one number for each run
+        for i, lo in enumerate(range(start, (tip or 0) + 1, heights)):
+            hi = min(lo + heights - 1, tip)
+            run = ingest_heights(spark, root, store, lo, hi, clock)
+            report.append((lo, hi, run.logs_seen, run.transfer_events, run.rejected, run.duplicate, run.inserted, failed.get(i, 0)))
+    return spark.createDataFrame(
+        report,
+        "from_block long, to_block long, logs_seen long, transfer_events long, rejected long, duplicate long, inserted long, blocks_failed long",
+    )
+
+
 def idempotent_append(spark: SparkSession, root: str, store_path: str | None = None, clock: datetime | None = None) -> DataFrame:
     """Append the text landing's decoded first transfers to the stored table and return the
     whole table afterwards. A replay of the same batch appends nothing."""

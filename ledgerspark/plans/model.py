@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import CONTAMINATION, MIN_TRAINING_PROFILES, RETRAIN_GROWTH
+from ..config import CONTAMINATION, MIN_TRAINING_PROFILES, MIN_TRANSFERS_PER_PROFILE, RETRAIN_GROWTH
 from ..model import forest as iforest
 from ..model import scaler
 from ..model.wallet_model import ModelUnavailable, WalletModel, metadata_frame, threshold_of, train
@@ -17,7 +17,8 @@ from ..operators import status, wallets
 from ..schemas import MODEL_METADATA
 from ..session import materialize, resolve_clock, run_dir
 from ..sources import tables
-from ..sources.store import TransferStore
+from ..sources.commits import new_attempt
+from ..sources.store import TransferStore, add_totals, totals_by_sender
 from . import ingest
 
 
@@ -192,6 +193,61 @@ def refresh_wallet_risk(
     return score_all_senders(spark, root, model_root, clock=clock, transfers=updated)
 
 
+RESCORED = (
+    "wallet_address string, transactions_before long, transactions_after long, volume_before_usd decimal(30,6), "
+    "volume_after_usd decimal(30,6), risk_before double, risk_after double, threat_before boolean, threat_after boolean, alert string"
+)
+
+
+def rescore_active_wallets(
+    spark: SparkSession, root: str, store_path: str | None = None, clock: datetime | None = None
+) -> DataFrame:
+    """Ingest everything that landed and report how the risk of each wallet that sent new
+    transfers has changed, by a model of the table as it was before.
+
+    Sender totals are published with the table. What they do not cover yet is what is new, so
+    only new transfers are counted, and a run that died before it published is made up for by
+    the next. The report is kept in ``_rescored`` with the table.
+    """
+    clock = resolve_clock(spark, clock)
+    store_path = store_path or f"{run_dir(spark, 'rescore')}/transfers"
+    store = TransferStore(spark, store_path, base=tables.read_earlier_transfers(spark, root))
+    with store.writing():
+        if store.published_totals() is None:
+            store.publish_totals()
+        known = store.published_totals()
+        ingest.backfill(spark, root, store_path, clock)
+        fresh, runs = store.unpublished_rows()
+        if not runs:
+            return spark.createDataFrame([], RESCORED)
+        features = materialize(wallets.feature_matrix(wallets.profiles_of_totals(known, MIN_TRANSFERS_PER_PROFILE)))
+        if features.count() < MIN_TRAINING_PROFILES:
+            raise ModelUnavailable("too few wallet profiles to train a model; scoring is disabled")
+        model = train(spark, features, clock).model
+
+        def state(totals: DataFrame, when: str) -> DataFrame:
+            return model.label(model.score(spark, wallets.profiles_of_totals(totals))).select(
+                "wallet_address",
+                F.col("tx_count").alias(f"transactions_{when}"),
+                F.col("total_volume_usd").alias(f"volume_{when}_usd"),
+                F.col("risk_score").alias(f"risk_{when}"),
+                F.col("threat_alert").alias(f"threat_{when}"),
+            )
+
+        sent = materialize(totals_by_sender(fresh))
+        before = known.join(sent, "sender_address", "left_semi")
+        both = state(add_totals(before, sent), "after").join(state(before, "before"), "wallet_address", "left")
+        was = F.coalesce("threat_before", F.lit(False))
+        alert = F.when(F.col("threat_after") & ~was, "raised").when(~F.col("threat_after") & was, "cleared").otherwise("unchanged")
+        columns = [c.split()[0] for c in RESCORED.split(", ")]
+        report = f"{store.path}/_rescored/{new_attempt()}"
+        both.withColumn("alert", alert).fillna(0, ["transactions_before"]).withColumn(
+            "volume_before_usd", F.coalesce("volume_before_usd", F.lit(0)).cast("decimal(30,6)")
+        ).select(*columns).write.parquet(report)
+        store.publish_totals()
+    return spark.read.schema(RESCORED).parquet(report)
+
+
 def wallet_risk(
     spark: SparkSession,
     root: str,

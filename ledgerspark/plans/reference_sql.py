@@ -568,3 +568,37 @@ WHERE NOT EXISTS (
   SELECT 1 FROM transfers t
   WHERE t.block_number = d.block_number AND t.transaction_hash = d.transaction_hash AND t.log_index = d.log_index)
 """
+
+# Every window of 1,800 blocks that starts where a sender has a transfer; the busiest one counts.
+WALLET_VELOCITY_SQL = """
+WITH per_block AS (
+  SELECT sender_address, block_number, count(*) AS n, sum(coalesce(adjusted_amount, 0)) AS usd FROM transfers GROUP BY ALL
+), windows AS (
+  SELECT *, sum(n) OVER ahead AS peak, sum(usd) OVER ahead AS peak_usd, sum(n) OVER (PARTITION BY sender_address) AS total
+  FROM per_block
+  WINDOW ahead AS (PARTITION BY sender_address ORDER BY block_number RANGE BETWEEN CURRENT ROW AND 1799 FOLLOWING)
+)
+SELECT sender_address AS wallet_address, total AS transaction_count, peak AS peak_transfers, block_number AS from_block, peak_usd
+FROM windows
+QUALIFY row_number() OVER (PARTITION BY sender_address ORDER BY peak DESC, block_number) = 1
+"""
+
+WALLET_STATEMENTS_SQL = """
+WITH once AS (
+  SELECT * FROM transfers
+  QUALIFY row_number() OVER (PARTITION BY block_number, transaction_hash ORDER BY transfer_id) = 1
+), entries AS (
+  SELECT sender_address AS wallet_address, transfer_id, block_number, log_index,
+    CASE WHEN sender_address = receiver_address THEN 'self' ELSE 'out' END AS direction,
+    receiver_address AS counterparty_address,
+    CASE WHEN sender_address = receiver_address THEN 0 ELSE -adjusted_amount END AS change_usd
+  FROM once
+  UNION ALL
+  SELECT receiver_address, transfer_id, block_number, log_index, 'in', sender_address, adjusted_amount
+  FROM once WHERE sender_address <> receiver_address
+)
+SELECT wallet_address, row_number() OVER history AS entry, transfer_id, block_number, direction, counterparty_address,
+  change_usd, sum(change_usd) OVER history AS balance_usd
+FROM entries
+WINDOW history AS (PARTITION BY wallet_address ORDER BY block_number, log_index, transfer_id ROWS UNBOUNDED PRECEDING)
+"""

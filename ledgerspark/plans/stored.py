@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ..config import LARGEST_DEFAULT_N, WHALE_DEFAULT_LIMIT, WHALE_THRESHOLD_USD
-from ..operators import dedup, transfers
+from ..config import BLOCKS_PER_ERA, LARGEST_DEFAULT_N, WHALE_DEFAULT_LIMIT, WHALE_THRESHOLD_USD
+from ..operators import dedup, history, transfers
 from ..sources import tables
 from ..session import run_dir
 from ..sources.store import STORED, TransferStore, era_label
@@ -30,9 +30,30 @@ def whale_transfers_job(spark: SparkSession, root: str, threshold=WHALE_THRESHOL
 
 
 def whale_alerts_job(spark: SparkSession, root: str, limit: int = WHALE_DEFAULT_LIMIT) -> DataFrame:
+    """The latest whale transfers; of a store (setting ``ledgerspark.store``) only the newest
+    blocks are read."""
+    path = spark.conf.get(tables.STORE_CONF, None)
+    if path:
+        return latest_whale_alerts(TransferStore(spark, path, base=tables.read_earlier_transfers(spark, root)), limit)
     return transfers.whale_alerts(tables.read_transfers(spark, root), limit)
 
 
+def latest_whale_alerts(
+    store: TransferStore, limit: int = WHALE_DEFAULT_LIMIT, threshold=WHALE_THRESHOLD_USD, blocks: int = BLOCKS_PER_ERA
+) -> DataFrame:
+    """The latest whale transfers of ``store``, looked for from the newest block downwards.
+
+    First the newest ``blocks`` heights are read, then four times as many, until they hold
+    ``limit`` whales, so older eras are read only if whales are rare.
+    """
+    wanted, newest = transfers.alert_limit(limit), store.high_block() or 0
+    while True:
+        recent = store.read_blocks(newest - blocks + 1, newest)
+        if blocks > newest or transfers.whale_transfers(recent, threshold).limit(wanted).count() == wanted:
+            return transfers.whale_alerts(recent, limit, threshold)
+        blocks *= 4
+
+
 def largest_transfers_job(spark: SparkSession, root: str, n: int = LARGEST_DEFAULT_N) -> DataFrame:
     return transfers.largest_transfers(tables.read_transfers(spark, root), n)
 
@@ -91,3 +112,17 @@ def repair_stored_transfers(spark: SparkSession, root: str, path: str | None = N
     )
     written = StructType([*STORED.fields, StructField("copies", StringType())])
     return spark.read.schema(written).parquet(path).where("copies = 'kept'").drop("copies")
+
+
+def wallet_statements(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Writes all statements to the new folder ``path``, each wallet's entries together, and
+    returns them. ``statement_of`` then looks up one wallet."""
+    path = path or f"{run_dir(spark, 'statements')}/statements"
+    entries = history.wallet_statements(tables.read_transfers(spark, root))
+    entries.repartitionByRange("wallet_address", "entry").sortWithinPartitions("wallet_address", "entry").write.mode("errorifexists").parquet(path)
+    return spark.read.schema(entries.schema).parquet(path)
+
+
+def statement_of(spark: SparkSession, path: str, wallet: str) -> DataFrame:
+    """One wallet's statement. Parquet's least and greatest addresses leave few files to read."""
+    return spark.read.parquet(path).where(F.col("wallet_address") == wallet.lower()).orderBy("entry")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import MIN_TRAINING_PROFILES
 from ..model import scaler
-from ..operators import wallets
+from ..operators import history, wallets
 from ..sources import tables
 
 
@@ -66,3 +66,7 @@ def training_guard(spark: SparkSession, root: str, minimum: int = MIN_TRAINING_P
 
 def wallet_net_flows_job(spark: SparkSession, root: str) -> DataFrame:
     return wallets.wallet_net_flows(tables.read_transfers(spark, root))
+
+
+def wallet_velocity_job(spark: SparkSession, root: str, window: int = history.HOUR_OF_BLOCKS) -> DataFrame:
+    return history.wallet_velocity(tables.read_transfers(spark, root), window)

@@ -5,6 +5,8 @@ Layout::
     <path>/era=era_47m/part-*.parquet      one folder per era label
     <path>/_staging/<run>/                 rows of one append, materialised before the append
     <path>/_progress/                      one row per finished append (block range, rows)
+    <path>/_profiles/<attempt>/            published sender totals, and the runs they cover
+    <path>/_writers/                       a file for each run that is writing
 
 Folders starting with ``_`` are ignored by Spark's Parquet reader, so they never show up
 as data. A store may also have a read-only ``base``: stored rows that live elsewhere (for
@@ -15,6 +17,7 @@ and keys in the base are never appended again.
 from __future__ import annotations
 
 import uuid
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -25,6 +28,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from .. import schemas
 from ..session import materialize
 from .commits import ensure_folder, local_folder, new_attempt
+from .writer import only_writer
 from ..config import BLOCKS_PER_ERA, DEFAULT_ERA_LABEL, NAMED_ERAS
 from ..operators.dedup import (
     KEY,
@@ -114,6 +118,28 @@ def write_era_partitioned(
     )
 
 
+SENDER_TOTALS = StructType(
+    [StructField("sender_address", StringType()), StructField("tx_count", LongType()), StructField("total_volume_usd", schemas.USD_SUM)]
+)
+
+
+def totals_by_sender(rows: DataFrame) -> DataFrame:
+    """Number and exact sum of each sender's rows. The totals of separate rows can be added."""
+    return rows.groupBy("sender_address").agg(
+        F.count(F.lit(1)).alias("tx_count"), F.sum("adjusted_amount").cast(schemas.USD_SUM).alias("total_volume_usd")
+    )
+
+
+def add_totals(*parts: DataFrame) -> DataFrame:
+    """The totals of all rows from those of its parts."""
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    return every.groupBy("sender_address").agg(
+        F.sum("tx_count").alias("tx_count"), F.sum("total_volume_usd").cast(schemas.USD_SUM).alias("total_volume_usd")
+    )
+
+
 @dataclass
 class RunState:
     """What the progress table says about one run and the store."""
@@ -163,6 +189,10 @@ class TransferStore:
             self.spark.createDataFrame([], STORED).write.mode("append").partitionBy("era").parquet(self.path)
         ensure_folder(self.spark, f"{self.path}/_progress", PROGRESS)
 
+    def writing(self) -> AbstractContextManager[None]:
+        """Keeps other runs from writing meanwhile; raises StoreBusy if one is at it."""
+        return only_writer(self.spark, self.path)
+
     # -- reading -----------------------------------------------------------------------
     def _appended(self) -> DataFrame:
         return self.spark.read.schema(STORED).parquet(self.path)
@@ -240,6 +270,55 @@ class TransferStore:
         """Recorded appends: run id, block range, rows appended, greatest id, time."""
         return self.spark.read.schema(PROGRESS).parquet(f"{self.path}/_progress")
 
+    # -- sender totals -----------------------------------------------------------------
+    def _published(self) -> str | None:
+        """Folder of the sender totals published last."""
+        newest = self.progress().where("phase = 'profiles'").agg(F.max_by("detail", "recorded_at")).first()
+        return newest[0]
+
+    def published_totals(self) -> DataFrame | None:
+        """Sender totals as published last, or None: sender_address, tx_count, total_volume_usd."""
+        folder = self._published()
+        return None if folder is None else self.spark.read.schema(SENDER_TOTALS).parquet(f"{folder}/totals")
+
+    def unpublished_rows(self) -> tuple[DataFrame, list[str]]:
+        """Rows of the runs that the published totals do not cover yet, and those runs.
+
+        They are read from where the runs staged them, so no other stored row is.
+        """
+        runs = self.progress().where("phase = 'appended' and rows_appended > 0").select("run_id").distinct()
+        folder = self._published()
+        if folder is not None:
+            runs = runs.join(self.spark.read.schema("run_id string").parquet(f"{folder}/runs"), "run_id", "left_anti")
+        staged = self.progress().where("phase = 'staged'").join(runs, "run_id", "left_semi").select("run_id", "detail").collect()
+        folders = [r["detail"] for r in staged]
+        reader = self.spark.read.schema(schemas.TRANSFERS)
+        return (reader.parquet(*folders) if folders else self.spark.createDataFrame([], schemas.TRANSFERS)), [r["run_id"] for r in staged]
+
+    def sender_totals(self) -> DataFrame:
+        """Number and sum of the rows each sender has stored, up to date.
+
+        The published totals are added to those of later runs, so only new rows are counted.
+        Until totals are published, the base is counted too.
+        """
+        known = self.published_totals()
+        if known is None:
+            known = totals_by_sender(self.base if self.base is not None else self.spark.createDataFrame([], schemas.TRANSFERS))
+        return add_totals(known, totals_by_sender(self.unpublished_rows()[0]))
+
+    def publish_totals(self) -> None:
+        """Writes the current sender totals as a new table, which then replaces the last one."""
+        with self.writing():
+            folder = f"{self.path}/_profiles/{new_attempt()}"
+            _, runs = self.unpublished_rows()
+            self.sender_totals().write.parquet(f"{folder}/totals")
+            covered = self.spark.createDataFrame([(r,) for r in runs], "run_id string")
+            before = self._published()
+            if before is not None:
+                covered = covered.union(self.spark.read.schema("run_id string").parquet(f"{before}/runs"))
+            covered.coalesce(1).write.parquet(f"{folder}/runs")
+            self.record_progress("profiles", "profiles", None, None, 0, -1, detail=folder)
+
     # -- appending ---------------------------------------------------------------------
     def new_rows(
         self,
