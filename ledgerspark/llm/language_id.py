@@ -220,7 +220,8 @@ def predict(text: Column, model: LanguageModel) -> Column:
 
     if not model.languages:
         return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return run(text)
+    # So declared, it runs once for each row, however often the result is used.
+    return run.asNondeterministic()(text)
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:

@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +37,26 @@ SLICE_BYTES = 4_000_000  # texts encoded together; more words of one length adva
 
 
 def merge_by_rank(text: str, ranks: dict[str, int]) -> tuple[list[str], tuple[str, str] | None]:
-    """Byte-pair segmentation of a short text, and the two parts that were joined last."""
-    parts, last = list(text), None
-    while True:
-        options = [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]
-        if not options:
-            return parts, last
-        _, i = min(options)
-        last = (parts[i], parts[i + 1])
-        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+    """Byte-pair segmentation of a text, and the two parts that were joined last.
+
+    Of all neighbours that make a piece, those of the lowest rank are joined first, from the left.
+    """
+    parts: list[str | None] = list(text)
+    after, before, last = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1)), None
+    waiting = [(ranks[a + b], i, a, b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]
+    heapify(waiting)
+    while waiting:
+        _, i, a, b = heappop(waiting)
+        j = after[i]
+        if parts[i] != a or j == len(parts) or parts[j] != b:
+            continue  # one of the two has been joined with another since
+        last, parts[i], parts[j], after[i] = (a, b), a + b, None, after[j]
+        if after[i] < len(parts):
+            before[after[i]] = i
+        for left, right in ((before[i], i), (i, after[i])):
+            if left >= 0 and right < len(parts) and parts[left] + parts[right] in ranks:
+                heappush(waiting, (ranks[parts[left] + parts[right]], left, parts[left], parts[right]))
+    return [p for p in parts if p is not None], last
 
 
 @dataclass(frozen=True)
@@ -240,10 +252,11 @@ class WordEncoder:
     def whole(self, text: str) -> np.ndarray:
         """Ids of a text with runs of white space: those words are merged one at a time."""
         words = WORD_PIECES.findall(SPACE + text.replace(" ", SPACE))
-        ids, lengths = self.encode(words)
+        apart = [SPACE * 2 in w and self.vocabulary.byte_pair for w in words]
+        ids, lengths = self.encode(["" if alone else w for w, alone in zip(words, apart)])
         each = np.split(ids, np.cumsum(lengths)[:-1])
         for i, word in enumerate(words):
-            if SPACE * 2 in word and self.vocabulary.byte_pair:
+            if apart[i]:
                 each[i] = np.array([
                     x for p in merge_by_rank(word, self.ranks)[0]
                     for x in ([self.numbers[p]] if p in self.numbers else self.bytes[list(p.encode())])

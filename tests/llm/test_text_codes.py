@@ -1,6 +1,7 @@
 """Encoders that work chunk by chunk against the libraries' own results, and file formats."""
 
 import os
+import time
 import random
 import zlib
 
@@ -38,6 +39,16 @@ def test_piece_ids_equal_the_library():
     assert per_text(sentence_pieces.text_encoder(sentence_pieces.load_vocabulary(path)), texts) == [library.encode(t) for t in texts]
 
 
+def test_long_rows_of_spaces_are_encoded_quickly():
+    path = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    texts = ["a" + " " * n + "b" for n in (17, 4_001, 100_000)]
+    encoder = sentence_pieces.text_encoder(sentence_pieces.load_vocabulary(path))
+    start = time.monotonic()
+    found = per_text(encoder, texts)
+    assert time.monotonic() - start < 5
+    assert found == [SentencePieceProcessor(model_file=path).encode(t) for t in texts]
+
+
 def test_byte_level_ids_equal_the_library():
     from tokenizers import Tokenizer
 
