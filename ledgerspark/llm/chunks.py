@@ -160,3 +160,17 @@ class ChunkCodes:
             return np.full(len(hashes), -1)
         at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
         return np.where(self.keys[at] == hashes, self.rows[at], -1)
+
+
+_KEPT: list = []  # name and encoder
+
+
+def kept(name: object, make: Callable[[], ChunkCodes]) -> ChunkCodes:
+    """The encoder that this worker has used last, if it is ``name``, or else a new one.
+
+    Workers serve one job after another, and encoders remember much, so only one is kept.
+    """
+    if not _KEPT or _KEPT[0] != name:
+        _KEPT.clear()
+        _KEPT.extend((name, make()))
+    return _KEPT[1]

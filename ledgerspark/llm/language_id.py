@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .chunks import ChunkCodes, segment_sums, text_slices
+from .chunks import ChunkCodes, kept, segment_sums, text_slices
 from .pieces import SPACE, PieceTable, by_length, code_points, model_pieces
 from .tables import read_table, stored, tokenizer_file
 
@@ -170,9 +170,6 @@ def train(
     return LanguageModel(languages, chances, path)
 
 
-_CODES: dict[int, ChunkCodes] = {}  # one for each model that this worker has seen last
-
-
 def text_scores(texts: pa.Array, scorer: ChunkCodes, size: int) -> np.ndarray:
     """Summed word scores of each text, and in the last column its number of words."""
     codes, lengths = scorer(texts)
@@ -203,14 +200,12 @@ def predict(text: Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        if key not in _CODES:
-            _CODES.clear()
-            _CODES[key] = chunk_scorer(model)
+        scorer = kept(key, lambda: chunk_scorer(model))
         size = len(model.languages)
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
             texts = pa.Array.from_pandas(batch, type=pa.large_string())
-            logs = [text_scores(part, _CODES[key], size) for part in text_slices(texts)]
+            logs = [text_scores(part, scorer, size) for part in text_slices(texts)]
             logs = np.concatenate(logs) if logs else np.zeros((0, size + 1))
             lettered = logs[:, -1] > 0
             logs = logs[:, :-1]

@@ -27,13 +27,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .chunks import WHITE_RUN, ChunkCodes, ragged_take, segment_sums, text_slices
+from .chunks import WHITE_RUN, ChunkCodes, kept, ragged_take, segment_sums, text_slices
 from .pieces import PRIME, SPACE, PieceTable, by_length, code_points, model_pieces
 from .tables import read_table, tokenizer_file
 
 WORD_PIECES = re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NEVER = np.int64(1) << 60
-SLICE_BYTES = 4_000_000  # texts encoded together; more words of one length advance at once
+SLICE_BYTES = 2_000_000  # texts encoded together; more words of one length advance at once
 
 
 def merge_by_rank(text: str, ranks: dict[str, int]) -> tuple[list[str], tuple[str, str] | None]:
@@ -264,9 +264,6 @@ class WordEncoder:
         return np.concatenate(each)
 
 
-_ENCODERS: dict[str, ChunkCodes] = {}  # by model file, one for each worker
-
-
 def text_encoder(vocabulary: Vocabulary) -> ChunkCodes:
     words = WordEncoder(vocabulary)
     return ChunkCodes(words.encode, words.whole, lead=" ", odd=rf"^ |{SPACE}|{WHITE_RUN}", dtype=np.int32)
@@ -277,9 +274,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        if vocabulary.path not in _ENCODERS:
-            _ENCODERS[vocabulary.path] = text_encoder(vocabulary)
-        parts = [_ENCODERS[vocabulary.path](part) for part in text_slices(texts, SLICE_BYTES)]
+        encoder = kept(vocabulary.path, lambda: text_encoder(vocabulary))
+        parts = [encoder(part) for part in text_slices(texts, SLICE_BYTES)]
         codes = np.concatenate([np.zeros(0, np.int32), *(c for c, _ in parts)])
         ends = np.cumsum(np.concatenate([np.zeros(1, np.int64), *(n for _, n in parts)]))
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes, pa.int32()))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 from . import elias_fano
-from .chunks import ChunkCodes, text_slices
+from .chunks import ChunkCodes, kept, text_slices
 from .tables import read_table, stored, tokenizer_file
 
 HEADER = struct.Struct("<4sQQQQB")
@@ -38,8 +38,6 @@ MAGIC = b"TOKF"
 BLOCK_IDS = 250_000  # ids after which a block is closed; a longer document has its own
 BLOCKS_PER_FILE = 256
 
-_ENCODERS: dict[str, ChunkCodes] = {}  # by vocabulary file, one for each worker
-
 
 def text_encoder(path: str) -> ChunkCodes:
     """Ids by the tokenizers library, which also finds special tokens that stand in a text.
@@ -126,15 +124,14 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
     """Write the ids of the columns doc_id and text to the new folder ``path``."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if vocabulary not in _ENCODERS:
-            _ENCODERS[vocabulary] = text_encoder(vocabulary)
+        encoder = kept(vocabulary, lambda: text_encoder(vocabulary))
         doc_ids: list[int | None] = []
         ids: list[np.ndarray] = []
         held = 0
         for batch in batches:
             names = iter(batch.column(0).to_pylist())
             for part in text_slices(batch.column(1)):
-                codes, lengths = _ENCODERS[vocabulary](part)
+                codes, lengths = encoder(part)
                 ends = np.cumsum(lengths)
                 # The end id follows the last id of each document.
                 codes = np.insert(codes, ends, end_id)

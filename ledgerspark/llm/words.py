@@ -8,13 +8,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from .chunks import ChunkCodes
+from .chunks import ChunkCodes, kept
 
 WORD = re.compile(r"\w+")
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
-_CODES: list[ChunkCodes] = []  # one for each worker
-
 
 def _encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
     words = [WORD.findall(c.lower()) for c in chunks]
@@ -25,9 +23,7 @@ def _encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-case words of all texts, and the number of words of each text."""
-    if not _CODES:
-        _CODES.append(ChunkCodes(_encode, dtype=np.uint64))
-    return _CODES[0](texts)
+    return kept("words", lambda: ChunkCodes(_encode, dtype=np.uint64))(texts)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
