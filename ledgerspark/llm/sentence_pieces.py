@@ -17,6 +17,7 @@ vocabulary become byte pieces, so that decoding returns every text unchanged.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -269,17 +270,22 @@ def text_encoder(vocabulary: Vocabulary) -> ChunkCodes:
     return ChunkCodes(words.encode, words.whole, lead=" ", odd=rf"^ |{SPACE}|{WHITE_RUN}", dtype=np.int32)
 
 
+def encoded_slices(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    """The ids of texts. Each slice is handed on at once, so those of a batch are never held together."""
+    encoder = kept(vocabulary.path, lambda: text_encoder(vocabulary))
+    for texts in batches:
+        for part in text_slices(texts, SLICE_BYTES):
+            codes, lengths = encoder(part)
+            ends = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
+            yield pa.ListArray.from_arrays(ends, pa.array(codes, pa.int32()), mask=pc.is_null(part))
+
+
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """The ids of a text column, as array<int>."""
 
     @F.arrow_udf("array<int>")
-    def run(texts: pa.Array) -> pa.Array:
-        encoder = kept(vocabulary.path, lambda: text_encoder(vocabulary))
-        parts = [encoder(part) for part in text_slices(texts, SLICE_BYTES)]
-        codes = np.concatenate([np.zeros(0, np.int32), *(c for c, _ in parts)])
-        ends = np.cumsum(np.concatenate([np.zeros(1, np.int64), *(n for _, n in parts)]))
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes, pa.int32()))
-        return pc.if_else(pc.is_valid(texts), lists, None)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return encoded_slices(batches, vocabulary)
 
     return run(text)
 

@@ -123,3 +123,13 @@ def test_merged_pairs_stay_apart(text):
     vocabulary = sentence_pieces.load_vocabulary(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
     number = {p: i for i, p in enumerate(vocabulary.pieces)}
     assert not vocabulary.apart(np.array([number["t"]]), np.array([number["h"]]))[0]
+
+
+def test_ids_are_handed_on_slice_by_slice(monkeypatch):
+    vocabulary = sentence_pieces.load_vocabulary(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    texts = ["one text of many", None, "", "two  spaces", "another text"] * 40
+    whole = pa.concat_arrays(list(sentence_pieces.encoded_slices(iter([pa.array(texts)]), vocabulary)))
+    monkeypatch.setattr(sentence_pieces, "SLICE_BYTES", 100)
+    slices = list(sentence_pieces.encoded_slices(iter([pa.array(texts)]), vocabulary))
+    assert max(map(len, slices)) < 20
+    assert pa.concat_arrays(slices).equals(whole) and whole[:3].to_pylist()[1:] == [None, []]
