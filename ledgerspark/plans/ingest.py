@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from .. import schemas
-from ..config import BLOCKS_PER_RUN, CATCH_UP_HEIGHTS, FIRST_BLOCK, TOKEN_CONTRACT, TRANSFER_TOPIC
+from ..config import BLOCKS_PER_RUN, CATCH_UP_HEIGHTS, FIRST_BLOCK, RUNS_AHEAD, TOKEN_CONTRACT, TRANSFER_TOPIC
 from ..operators import decode, dedup, ingest_stats, landings
 from ..session import materialize, resolve_clock, run_dir
 from ..sources import node, tables
 from ..sources.commits import new_attempt
-from ..sources.store import STORED, TransferStore, write_era_partitioned
+from ..sources.store import STORED, StagedRun, TransferStore, run_number, write_era_partitioned
 
 QUARANTINE_READ = StructType(
     list(schemas.QUARANTINE.fields) + [StructField("run_id", StringType()), StructField("attempt", StringType())]
@@ -282,11 +282,72 @@ def incremental_ingest(
     return result.appended
 
 
-def ingest_heights(spark: SparkSession, root: str, store: TransferStore, lo: int, hi: int, clock: datetime) -> IngestResult:
-    """Ingest what landed for the heights lo to hi, and record them as done."""
+def _landed(spark: SparkSession, root: str, lo: int, hi: int) -> DataFrame:
     in_range = F.col("block_number").between(lo, hi)
-    logs = landings.union_landings(tables.read_raw_logs(spark, root).where(in_range), tables.read_raw_logs_bytes(spark, root).where(in_range))
-    return ingest_logs(store, logs, clock, f"{store.path}/_quarantine", run_id=f"{lo}-{hi}", block_range=(lo, hi))
+    return landings.union_landings(tables.read_raw_logs(spark, root).where(in_range), tables.read_raw_logs_bytes(spark, root).where(in_range))
+
+
+@dataclass
+class PreparedRun:
+    """A run whose logs are decoded and whose new rows are staged, and its counts."""
+
+    staged: StagedRun
+    quarantine: str
+    logs_seen: int = 0
+    transfer_events: int = 0
+    rejected: int = 0
+
+
+def ingest_heights(
+    spark: SparkSession, root: str, store: TransferStore, lo: int, hi: int, clock: datetime, prepared: PreparedRun | None = None
+) -> IngestResult:
+    """Ingest what landed for the heights lo to hi, and record them as done."""
+    run_id = f"{lo}-{hi}"
+    if prepared is None:
+        return ingest_logs(store, _landed(spark, root, lo, hi), clock, f"{store.path}/_quarantine", run_id=run_id, block_range=(lo, hi))
+    appended = store.append_staged(run_id, lo, hi, prepared.staged, prepared.quarantine)
+    events, rejected = prepared.transfer_events, prepared.rejected
+    return IngestResult(appended.rows, events, events - rejected, rejected, appended.count, logs_seen=prepared.logs_seen)
+
+
+def prepare_runs(
+    spark: SparkSession, root: str, store: TransferStore, first: int, last: int, heights: int, clock: datetime
+) -> dict[int, PreparedRun]:
+    """Decode what landed for the heights first to last, for runs of ``heights`` each.
+
+    All rules apply within a block, so the runs get the rows that they would get one by one.
+    Nothing is stored yet: what is staged and quarantined here counts only once its run is
+    recorded. The result is keyed by each run's first height. A first run that broke off
+    while it was being stored is left out; it has staged rows of its own.
+    """
+    state = store.run_state(f"{first}-{min(first + heights - 1, last)}")
+    nth = run_number(first, heights)
+    logs = _landed(spark, root, first, last)
+    seen = dict(logs.select(nth.alias("run"), "block_number", "log_index").distinct().groupBy("run").count().collect())
+    # One shuffle by ranges of blocks serves both deduplications and keeps each run's rows together.
+    copies = landings.first_copy_per_log(logs.repartitionByRange("block_number"), by_block=False)
+    checked = materialize(decode.with_checks(decode.transfer_event_filter(copies)))
+    events = {
+        r["run"]: r for r in checked.groupBy(nth.alias("run"))
+        .agg(F.count(F.lit(1)).alias("events"), F.count("reject_reason").alias("rejected")).collect()
+    }
+    attempt = new_attempt()
+    lo = nth * heights + first
+    run_id = F.concat_ws("-", lo, F.least(lo + heights - 1, F.lit(last)))
+    decode.quarantine(checked).select("*", run_id.alias("run_id"), F.lit(attempt).alias("attempt")).write.mode("append").partitionBy(
+        "run_id", "attempt"
+    ).parquet(f"{store.path}/_quarantine")
+    batch = dedup.dedup_first_transfer(decode.decode_valid(checked))
+    staged = store.stage_runs(batch, clock, first, last, heights, state.max_transfer_id + 1)
+    top, out = state.max_transfer_id, {}
+    for n, start in enumerate(range(first, last + 1, heights)):
+        run = staged.get(n) or StagedRun(f"{store.path}/_staging/{start}/{attempt}", 0, top)
+        top = run.max_transfer_id
+        counts = (events[n]["events"], events[n]["rejected"]) if n in events else (0, 0)
+        out[start] = PreparedRun(run, attempt, seen.get(n, 0), *counts)
+    if state.phases:
+        del out[first]
+    return out
 
 
 def catch_up_ingest(
@@ -300,7 +361,7 @@ def catch_up_ingest(
     """Ingest from the checkpoint to the chain tip, at most ``heights`` at a time.
 
     Each run is stored before the next begins, so a job that stopped goes on after the last
-    run it recorded. Returns one row per run. Blocks that never fetched do not stop a run;
+    run it recorded. Logs are decoded for many runs at once, as a run alone is mostly waiting. Returns one row per run. Blocks that never fetched do not stop a run;
     they are counted, and stay on the retry list of ``failed_blocks``.
     """
     if heights < 1:
@@ -312,13 +373,15 @@ def catch_up_ingest(
     with store.writing():
         start = (store.high_block() or first_block - 1) + 1
         tip = ingest_stats.chain_tip(attempts).first()["chain_tip"]
-        nth = F.floor((F.col("block_number") - start) / heights)
+        nth = run_number(start, heights)
         failed = dict(
             ingest_stats.failed_blocks(attempts).where(F.col("block_number").between(start, tip)).groupBy(nth).count().collect()
         ) if tip is not None else {}  # one number for each run
         for i, lo in enumerate(range(start, (tip or 0) + 1, heights)):
             hi = min(lo + heights - 1, tip)
-            run = ingest_heights(spark, root, store, lo, hi, clock)
+            if i % RUNS_AHEAD == 0:
+                prepared = prepare_runs(spark, root, store, lo, min(lo + RUNS_AHEAD * heights - 1, tip), heights, clock)
+            run = ingest_heights(spark, root, store, lo, hi, clock, prepared.get(lo))
             report.append((lo, hi, run.logs_seen, run.transfer_events, run.rejected, run.duplicate, run.inserted, failed.get(i, 0)))
     return spark.createDataFrame(
         report,

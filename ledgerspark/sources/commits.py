@@ -41,6 +41,18 @@ def ensure_folder(spark: SparkSession, path: str, schema) -> None:
     spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 
+def put_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Write a small file that readers see whole or not at all: it gets its name at the end."""
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    hidden, final = Path(f"{folder}/.{name}"), Path(f"{folder}/{name}")
+    files = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = files.create(hidden)
+    out.write(bytearray(content))
+    out.close()
+    if not files.rename(hidden, final):
+        raise OSError(f"could not write {folder}/{name}")
+
+
 class CommitLog:
     """Commit rows (key, attempt) kept as a small Parquet table at ``path``."""
 

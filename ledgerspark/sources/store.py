@@ -21,13 +21,15 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from .. import schemas
 from ..session import materialize
-from .commits import ensure_folder, local_folder, new_attempt
+from .commits import ensure_folder, local_folder, new_attempt, put_file
 from .writer import only_writer
 from ..config import BLOCKS_PER_ERA, DEFAULT_ERA_LABEL, NAMED_ERAS
 from ..operators.dedup import (
@@ -54,6 +56,9 @@ PROGRESS = StructType(
         StructField("recorded_at", TimestampType()),
     ]
 )
+PROGRESS_FILE = pa.schema(
+    [(f.name, {LongType: pa.int64(), StringType: pa.string(), TimestampType: pa.timestamp("us", "UTC")}[type(f.dataType)]) for f in PROGRESS]
+)
 SEEN_LOGS = "block_number long, log_index int, era string, run_id string, attempt string"
 # Rows per output file of an append; bounds file size independently of the batch size.
 ROWS_PER_FILE = 2_000_000
@@ -157,6 +162,20 @@ class Appended:
     count: int
 
 
+@dataclass
+class StagedRun:
+    """New rows of one run, written but not appended yet."""
+
+    folder: str
+    count: int
+    max_transfer_id: int
+
+
+def run_number(first: int, heights: int) -> Column:
+    """Which run a block belongs to, when each covers ``heights`` blocks from ``first`` on."""
+    return F.floor((F.col("block_number") - first) / heights)
+
+
 class TransferStore:
     """An era-partitioned transfer table at ``path`` with an optional read-only base.
 
@@ -453,6 +472,37 @@ class TransferStore:
         self.record_progress(run_id, "appended", rec_lo, rec_hi, n, top)
         return Appended(staged, n)
 
+    def stage_runs(
+        self, batch: DataFrame, clock: datetime, first: int, last: int, heights: int, next_free_id: int
+    ) -> dict[int, StagedRun]:
+        """Stage the new rows of many runs at once: run n covers ``heights`` blocks from
+        ``first + n * heights``, none past ``last``. ``append_staged`` then appends run by run.
+
+        ``batch`` should come in ranges of blocks, so that a run's rows lie in few files.
+        Runs without new rows are left out.
+        """
+        stored = self.read_blocks(first, last)
+        if not stored.isEmpty():
+            batch = new_transfers(batch, stored, self.key).repartitionByRange("block_number")
+        folder = f"{self.path}/_staging/{first}-{last}/{new_attempt()}"
+        rows = stamp_transfers(batch, clock, max(0, next_free_id - (first << LOG_INDEX_BITS)))
+        nth = run_number(first, heights)
+        rows.withColumn("run", nth).write.mode("errorifexists").partitionBy("run").parquet(folder)
+        staged = self.spark.read.schema(schemas.TRANSFERS).parquet(folder).groupBy(nth.alias("run"))
+        found = staged.agg(F.count(F.lit(1)).alias("n"), F.max("transfer_id").alias("top")).collect()
+        return {r["run"]: StagedRun(f"{folder}/run={r['run']}", r["n"], r["top"]) for r in found}
+
+    def append_staged(self, run_id: str, lo: int, hi: int, run: StagedRun, quarantine: str | None = None) -> Appended:
+        """Append a run of ``stage_runs``, recorded in the same two phases as by ``append``."""
+        if not run.count:
+            ensure_folder(self.spark, run.folder, schemas.TRANSFERS)
+        self.record_progress(run_id, "staged", lo, hi, run.count, run.max_transfer_id, detail=run.folder, quarantine=quarantine)
+        rows = self.spark.read.schema(schemas.TRANSFERS).parquet(run.folder)
+        if run.count:
+            write_era_partitioned(rows, self.path, n_rows=run.count, growing_eras=self.growing_eras)
+        self.record_progress(run_id, "appended", lo, hi, run.count, run.max_transfer_id)
+        return Appended(rows, run.count)
+
     def phases(self, run_id: str) -> dict:
         """Recorded phases of ``run_id``: {phase: progress row}."""
         return self.run_state(run_id).phases
@@ -469,8 +519,11 @@ class TransferStore:
         quarantine: str | None = None,
         seen_logs: str | None = None,
     ) -> None:
-        row = [(run_id, phase, lo, hi, int(rows), int(max_id), detail, quarantine, seen_logs, datetime.now(timezone.utc))]
-        self.spark.createDataFrame(row, PROGRESS).coalesce(1).write.mode("append").parquet(f"{self.path}/_progress")
+        """Add one row to the progress table. It is written without a Spark job, as runs can be many."""
+        row = (run_id, phase, lo, hi, int(rows), int(max_id), detail, quarantine, seen_logs, datetime.now(timezone.utc))
+        out = pa.BufferOutputStream()
+        pq.write_table(pa.Table.from_pylist([dict(zip(PROGRESS.fieldNames(), row))], PROGRESS_FILE), out)
+        put_file(self.spark, f"{self.path}/_progress", f"part-{uuid.uuid4().hex}.parquet", out.getvalue().to_pybytes())
 
 
 __all__ = ["KEY", "STORED", "Appended", "RunState", "TransferStore", "era_label", "era_labels_for_range", "write_era_partitioned"]

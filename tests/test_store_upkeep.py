@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from frames import explain_text
 from ledgerspark.operators import transfers
 from ledgerspark.plans import ingest, model, stored
+from ledgerspark.sources import store as store_module
 from ledgerspark.sources import tables
 from ledgerspark.sources.store import TransferStore, totals_by_sender
 from ledgerspark.sources.writer import StoreBusy, only_writer
@@ -91,6 +92,38 @@ def test_catching_up_goes_on_after_a_stop(spark, sf0001, scratch, monkeypatch):
     assert whole.first().inserted == TransferStore(spark, f"{scratch}/t").appended().count()
 
 
+def test_catching_up_takes_few_jobs_for_each_run(spark, sf0001, scratch):
+    spark.sparkContext.setJobGroup("many-runs", "catching up in many runs")
+    try:
+        runs = ingest.catch_up_ingest(spark, sf0001, 100, f"{scratch}/t", CLOCK).count()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert runs > 50
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many-runs")) < 2 * runs
+
+
+def test_catching_up_goes_on_after_a_run_broke_off(spark, sf0001, scratch, monkeypatch):
+    real, writes = store_module.write_era_partitioned, []
+
+    def breaks(*args, **options):
+        writes.append(real(*args, **options))
+        if len(writes) == 2:
+            raise OSError("made up for the test: the run dies when its rows are written but not recorded")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store_module, "write_era_partitioned", breaks)
+        with pytest.raises(OSError):
+            ingest.catch_up_ingest(spark, sf0001, 200, f"{scratch}/t", CLOCK)
+    rest = ingest.catch_up_ingest(spark, sf0001, 200, f"{scratch}/t", CLOCK).orderBy("from_block").collect()
+    whole = ingest.catch_up_ingest(spark, sf0001, 200, f"{scratch}/whole", CLOCK).orderBy("from_block").collect()
+    assert rest == whole[-len(rest):] and rest[0].inserted > 0
+    stores = [TransferStore(spark, f"{scratch}/{n}") for n in ("t", "whole")]
+    assert same(*(s.appended().drop("transfer_id") for s in stores))
+    assert stores[0].appended().select("transfer_id").distinct().count() == stores[0].appended().count()
+    quarantined = [ingest.read_quarantine(spark, f"{s.path}/_quarantine", s) for s in stores]
+    assert same(*quarantined) and quarantined[0].count() == sum(r.rejected for r in whole)
+
+
 def test_rescored_wallets_and_totals_survive_a_crash(spark, sf0001, scratch, monkeypatch):
     base = tables.read_earlier_transfers(spark, sf0001)
     with monkeypatch.context() as patch:
