@@ -3,40 +3,40 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .hot_keys import join_counted
 from .tables import stored
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node linked with each node: columns ``node`` and ``component``.
 
     ``edges`` has the columns a and b, of one type that can be ordered. Each round first links
     every node's larger neighbours, then its smaller ones, with the smallest node next to it
-    (Kiveris et al., "Connected Components in MapReduce and Beyond"), until nothing changes.
-    The number of rounds grows with the logarithm of the longest path. Nodes without an edge
-    to another node are not returned.
+    (Kiveris et al., "Connected Components in MapReduce and Beyond"), until every node has one
+    smaller neighbour and no larger one, or only larger ones. The number of rounds grows with the
+    logarithm of the longest path. Nodes without an edge to another node are not returned.
+
+    What a round reads more than once is written first. In one plan, it would be computed again
+    for each use, and the driver would keep track of several times as many tasks.
     """
     links = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    before = _fingerprint(links)
+    of_larger = Window.partitionBy("a")
     while True:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        # The smallest node of a large component is next to most of the others.
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count_if(F.col("b") > F.col("a")).alias("n"))
-        large = join_counted(both.where("b > a"), least, "a", before[0]).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b")
-        links = stored(small.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
-        after = _fingerprint(links)
-        if after == before:
+        larger = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
+        counts = F.count_if(F.col("b") > F.col("a")).alias("n"), F.count_if(F.col("b") < F.col("a")).alias("smaller")
+        nodes = stored(links.union(larger).groupBy("a").agg(F.least("a", F.min("b")).alias("m"), *counts), "nodes")
+        total, unsettled = nodes.agg(F.sum("n"), F.expr("count_if(smaller > 1 or smaller = 1 and n > 0)")).first()
+        if not unsettled:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = after
+        # The smallest node of a large component is next to most of the others.
+        large = join_counted(larger, nodes.where("n > 0").select("a", "m", "n"), "a", total).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = large.withColumn("m", F.min("b").over(of_larger))
+        # Each node goes to the smallest one, and so do its other smaller neighbours.
+        moved = F.explode(F.array("a", "b")).alias("a")
+        links = stored(least.select(moved, F.col("m").alias("b")).where("a > b").distinct(), "links")
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

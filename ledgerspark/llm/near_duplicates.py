@@ -405,7 +405,7 @@ def linked_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
     similar = stored(similar_pairs(with_texts(pairs, texts, documents, ["a", "b"])), "similar")
     linked = components(similar)
     more = stored(remaining_links(documents, shared, texts, linked), "similar")
-    return linked if more.isEmpty() else components(similar.union(more))
+    return linked if more.isEmpty() else components(linked.toDF("a", "b").union(more))
 
 
 def text_digest() -> Column:
